@@ -1,0 +1,18 @@
+-- needs: dim_product
+-- Raw rows that the fact load leaves out, with the first reason that applies.
+SELECT raw_row_id, source_file, source_row_number, reason
+FROM (
+    SELECT
+        r.raw_row_id, r.source_file, r.source_row_number,
+        CASE
+            WHEN r.id IS NULL OR r.id = '' THEN 'blank_sale_id'
+            WHEN r.sale_customer_id IS NULL THEN 'blank_customer_id'
+            WHEN r.sale_seller_id IS NULL THEN 'blank_seller_id'
+            WHEN r.sale_product_id IS NULL THEN 'blank_product_id'
+            WHEN p.product_key IS NULL THEN 'product_not_loaded'
+        END AS reason
+    FROM raw r
+    LEFT JOIN dim_product p
+        ON p.source_file = r.source_file AND p.source_product_id = TRY_CAST(r.sale_product_id AS INTEGER)
+)
+WHERE reason IS NOT NULL

@@ -1,0 +1,7 @@
+-- needs: fact_sales
+-- Raw and fact row counts compared after a fresh build.
+SELECT
+    'raw_to_fact_row_count' AS check_name,
+    CASE WHEN n = m THEN 'PASS' ELSE 'FAIL' END AS status,
+    'raw=' || n || ', fact=' || m AS details
+FROM (SELECT (SELECT count(*) FROM raw) AS n, (SELECT count(*) FROM fact_sales) AS m)

@@ -1,0 +1,5 @@
+-- needs: fact_sales
+-- Row counts of the raw table and the fact table.
+SELECT 'raw.mock_data' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM raw
+UNION ALL
+SELECT 'dw.fact_sales', CAST(count(*) AS BIGINT) FROM fact_sales

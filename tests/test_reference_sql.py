@@ -1,0 +1,25 @@
+"""Every job equals its independently written DuckDB reference query."""
+
+from __future__ import annotations
+
+import pytest
+
+from starloom.plans import jobs
+from starloom.plans.sql import names, reference_sql
+from tests.compare import assert_same, duck
+
+
+@pytest.mark.parametrize("name", names())
+@pytest.mark.parametrize("scale", ["sf_small", "sf_medium"])
+def test_job_matches_reference(spark, request, scale, name):
+    folder = request.getfixturevalue(scale)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same(df, duck(folder), reference_sql(name))
+
+
+def test_raw_stage_matches_reference(spark, sf_medium):
+    df = jobs.raw_stage(spark, sf_medium)
+    con = duck(sf_medium)
+    sql = "SELECT raw_row_id, source_file, source_row_number, NULL AS imported_at, * EXCLUDE (raw_row_id, source_file, source_row_number) FROM (" + reference_sql("rows_per_file").split("\n)\n", 1)[0].split("(\n", 1)[1] + ")"
+    assert_same(df, con, sql, ignore=("imported_at",))
+    assert df.select("imported_at").distinct().count() == 1

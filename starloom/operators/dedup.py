@@ -15,12 +15,15 @@ def first_per_key(
     keys: Sequence[str | Column],
     order_col: str,
     attributes: Mapping[str, str | Column],
+    extra_aggs: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per key, every attribute taken from its row with the lowest ``order_col``.
 
     ``keys`` are column names or named expressions; ``attributes`` maps output
     names to columns or expressions on the input. NULLs of the winning row are
     kept. ``order_col`` must be unique so that the winner is well defined.
+    ``extra_aggs`` are further aggregates over all rows of each key, computed
+    in the same pass (for example counters of malformed values).
 
     Written as ``min(struct(order_col, attributes...))`` grouped by the key:
     the aggregate runs partially before the shuffle, so a key that holds a
@@ -32,10 +35,14 @@ def first_per_key(
         (F.col(v) if isinstance(v, str) else v).alias(name)
         for name, v in attributes.items()
     ]
-    grouped = df.groupBy(*key_cols).agg(F.min(F.struct(*fields)).alias(_WINNER))
-    key_names = [c for c in grouped.columns if c != _WINNER]
+    extras = dict(extra_aggs or {})
+    grouped = df.groupBy(*key_cols).agg(
+        F.min(F.struct(*fields)).alias(_WINNER), *[agg.alias(name) for name, agg in extras.items()]
+    )
+    key_names = [c for c in grouped.columns if c != _WINNER and c not in extras]
     return grouped.select(
         *key_names,
         F.col(f"{_WINNER}.{order_col}").alias(order_col),
         *[F.col(f"{_WINNER}.{name}").alias(name) for name in attributes],
+        *extras,
     )

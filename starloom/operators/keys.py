@@ -1,94 +1,123 @@
-"""Dense surrogate keys and running offsets over a global order, at scale.
+"""Dense surrogate keys over a global order, at scale and without sampling.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task. Instead the rows are range-partitioned on the order columns, sorted
-within each partition and given their local position. That numbered layout
-is staged once (range bounds are sampled and may differ if recomputed),
-then the per-partition totals, one row per partition, give each partition
-its offset. Only those totals reach the driver; their number is the
-partition count, not the data size.
+task. Instead each row gets a *bucket*: a value that never decreases along
+the order, such as ``id >> 18`` for an integer id or the first characters of
+a string. Then
+
+1. one aggregate job counts the rows per (group, bucket); only those counts,
+   one row per bucket, reach the driver, which turns them into running
+   offsets;
+2. the key of a row is its bucket's offset plus its ``row_number`` within
+   the bucket, a window partitioned by (group, bucket).
+
+Buckets bound the work of each window partition (an integer bucket holds at
+most 2**18 distinct ids) and spread one huge group, such as a file that holds
+a third of all rows, over many tasks. The key is a pure function of the data,
+so a lost executor recomputes the same keys and nothing needs to be staged.
+Rows tied in the order get distinct keys; for identical copies any
+assignment yields the same rows.
+
+The same count job can evaluate extra aggregates (validation counters), so a
+load is keyed and checked in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.operators.staging import Scratch
+INT_MAX = 2**31 - 1
+
+# Integer ids share a bucket when they agree above their low 18 bits.
+ID_BUCKET_BITS = 18
 
-_PART = "__part"
-_POS = "__pos"
+# The offset table (one row per bucket) is broadcast up to this many rows.
+OFFSET_BROADCAST_ROWS = 200_000
+
+_BUCKET = "__bucket"
 _OFFSET = "__offset"
 
-INT_MAX = 2**31 - 1
 
+def id_bucket(col: str | Column) -> Column:
+    """Monotone bucket of an integer column: ids that agree above the low 18 bits."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.shiftright(c.cast("long"), ID_BUCKET_BITS)
 
-def _ranged(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
-    local = F.monotonically_increasing_id() - F.shiftleft(
-        F.spark_partition_id().cast("long"), 33
-    )
-    return (
-        df.repartitionByRange(*order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, local)
-    )
 
+def prefix_bucket(col: str | Column, length: int) -> Column:
+    """Monotone bucket of a string column: its first ``length`` characters.
 
-def _partition_offsets(staged: DataFrame, weight: str | None) -> DataFrame:
-    """One row per partition with the total weight of all earlier partitions."""
-    spark = staged.sparkSession
-    total = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
-    rows = staged.groupBy(_PART).agg(total.alias("t")).collect()
-    offsets, running = [], 0
-    for row in sorted(rows, key=lambda r: r[_PART]):
-        offsets.append((row[_PART], running))
-        running += int(row["t"] or 0)
-    schema = f"{_PART} int, {_OFFSET} long"
-    return spark.createDataFrame(offsets, schema), running
+    Binary (code point) order of strings is consistent with the order of
+    their prefixes, so the bucket never decreases along the order.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.substring(c, 1, length)
 
 
-def dense_keys(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    key_col: str,
-    scratch: Scratch,
-    key_type: str = "int",
-) -> DataFrame:
-    """Add ``key_col`` numbering the rows 1..N in ``order_cols`` order.
+@dataclass
+class Keyed:
+    """A keyed DataFrame plus the totals the counting job computed."""
 
-    Ties in ``order_cols`` get distinct consecutive keys in an arbitrary
-    order; give a unique order for a deterministic result. The key column
-    comes first, followed by the input columns.
-    """
-    staged = scratch.stage(_ranged(df, order_cols), f"keys-{key_col}")
-    offsets, total = _partition_offsets(staged, None)
-    if key_type == "int" and total > INT_MAX:
-        raise OverflowError(f"{total} rows do not fit an int key {key_col}; use bigint")
-    key = (F.col(_OFFSET) + F.col(_POS) + F.lit(1)).cast(key_type).alias(key_col)
-    return staged.join(F.broadcast(offsets), _PART).select(key, *df.columns)
+    df: DataFrame
+    rows: int
+    totals: dict[str, int] = field(default_factory=dict)
 
 
-def running_offsets(
+def bucketed_keys(
     df: DataFrame,
     order_cols: Sequence[str],
-    weight_col: str,
-    offset_col: str,
-    scratch: Scratch,
-) -> DataFrame:
-    """Add ``offset_col``: the sum of ``weight_col`` over all earlier rows.
-
-    Rows are ordered by ``order_cols``, which must be unique. The sum within
-    each range partition is a window partitioned by that partition.
+    bucket: Column,
+    key_col: str,
+    key_type: str = "int",
+    group_cols: Sequence[str] = (),
+    extra_aggs: Mapping[str, Column] | None = None,
+    restart_cols: Sequence[str] = (),
+) -> Keyed:
+    """Number the rows 1..N in (group_cols, order_cols) order as ``key_col``.
+
+    ``bucket`` must never decrease along ``order_cols`` within a group.
+    ``restart_cols``, a leading part of ``group_cols``, restart the numbering
+    at 1 for each of their values (one warehouse per folder, say).
+    ``extra_aggs`` are evaluated in the counting job and summed over all
+    buckets into ``Keyed.totals``. The key column comes first in the result.
     """
-    staged = scratch.stage(_ranged(df, order_cols), f"offsets-{offset_col}")
-    offsets, _ = _partition_offsets(staged, weight_col)
-    within = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(
-        Window.unboundedPreceding, -1
+    groups = list(group_cols)
+    with_bucket = df.withColumn(_BUCKET, bucket)
+    extras = dict(extra_aggs or {})
+    counts = (
+        with_bucket.groupBy(*groups, _BUCKET)
+        .agg(F.count(F.lit(1)).alias("__n"), *[agg.alias(name) for name, agg in extras.items()])
+        .collect()
     )
-    earlier = F.coalesce(F.sum(F.col(weight_col)).over(within), F.lit(0))
-    return staged.join(F.broadcast(offsets), _PART).select(
-        *df.columns, (F.col(_OFFSET) + earlier).cast("long").alias(offset_col)
+    part_keys = [*groups, _BUCKET]
+    offsets, running, largest = [], 0, 0
+    totals = {name: 0 for name in extras}
+    ordered = sorted(counts, key=lambda r: tuple((r[k] is not None, r[k]) for k in part_keys))
+    restart, current = list(restart_cols), None
+    for row in ordered:
+        scope = tuple(row[k] for k in restart)
+        if scope != current:
+            current, running = scope, 0
+        offsets.append((*[row[k] for k in part_keys], running))
+        running += int(row["__n"])
+        largest = max(largest, running)
+        for name in extras:
+            totals[name] += int(row[name] or 0)
+    if key_type == "int" and largest > INT_MAX:
+        raise OverflowError(f"{largest} rows do not fit an int key {key_col}; use bigint")
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in with_bucket.select(*part_keys).schema.fields]
+        + [T.StructField(_OFFSET, T.LongType(), True)]
     )
+    offset_df = df.sparkSession.createDataFrame(offsets, schema)
+    if len(offsets) <= OFFSET_BROADCAST_ROWS:
+        offset_df = F.broadcast(offset_df)
+    within = Window.partitionBy(*part_keys).orderBy(*order_cols)
+    joined = with_bucket.join(offset_df, part_keys, "inner")
+    key = (F.col(_OFFSET) + F.row_number().over(within)).cast(key_type).alias(key_col)
+    return Keyed(joined.select(key, *df.columns), sum(int(r["__n"]) for r in counts), totals)

@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows. Lookup
-# sides are projected to their join keys and one surrogate key, so this
-# bounds the broadcast to some tens of megabytes.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint when its row count is within ``row_limit``.
-
-    Counting costs one job; on a staged Parquet table it reads only footers.
-    Beyond the limit the plain side is returned and the join shuffles, with
-    adaptive execution splitting skewed partitions of the large side.
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= row_limit else dim
-
 
 def lookup_key(
     rows: DataFrame,
@@ -30,17 +14,21 @@ def lookup_key(
     on: Sequence[tuple[str | Column, str]],
     key_col: str,
     how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``key_col`` from ``dim`` where row expressions equal dim columns.
 
     ``on`` pairs an expression on ``rows`` with a column of ``dim``. With
     ``how='inner'`` rows without a match are dropped, as a star-schema load
     with no unknown member does.
+
+    The dimension is projected to its join columns and key before the join.
+    No broadcast is forced: the planner broadcasts a side whose measured size
+    is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
+    measures it at run time), and otherwise both sides shuffle on the key,
+    with adaptive skew handling splitting the partitions of hot keys.
     """
     names = [f"__lk{i}" for i in range(len(on))]
     side = dim.select(*[F.col(d).alias(n) for (_, d), n in zip(on, names)], F.col(key_col))
-    side = bounded_broadcast(side, row_limit)
     cond = None
     for (expr, _), n in zip(on, names):
         left = F.col(expr) if isinstance(expr, str) else expr

@@ -19,18 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` and then the SparkContext's checkpoint
-    folder. Raises when neither is set: a machine-local folder is not safe
-    on a cluster, so the library never picks one itself.
+    Reads ``spark.checkpoint.dir``, then the SparkContext's checkpoint
+    folder, then falls back to a folder under ``spark.sql.warehouse.dir``,
+    which holds managed tables and so is shared by every executor too. A
+    machine-local folder is never picked.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can read and write"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starloom_scratch"
     return root.rstrip("/")
 
 

@@ -21,22 +21,38 @@ from pyspark.sql import functions as F
 from starloom.functions.casts import bad_date, bad_decimal, bad_int, parse_date, parse_decimal, parse_int
 from starloom.functions.dates import calendar_parts, date_key
 from starloom.functions.text import content_hash, not_blank
-from starloom.operators.checks import require_none
+from starloom.operators.checks import LoadRejected, require_none
 from starloom.operators.dedup import first_per_key
-from starloom.operators.keys import dense_keys
-from starloom.operators.lookups import bounded_broadcast, lookup_key
-from starloom.operators.staging import Scratch
+from starloom.operators.keys import Keyed, bucketed_keys, id_bucket, prefix_bucket
+from starloom.operators.lookups import lookup_key
 from starloom.plans.staging import RAW_ORDER
 from starloom.schema import STORE_HASH_COLUMNS, SUPPLIER_HASH_COLUMNS
 
 _ORDER = "__raw_order"
 
+# Bucket widths of the key assignment: content hashes by their first three
+# hex digits, category names by their first two characters.
+HASH_BUCKET_CHARS = 3
+NAME_BUCKET_CHARS = 2
+
 
 def _raw_order() -> F.Column:
     """Raw load order as one comparable value."""
     return F.struct(*[F.col(c) for c in RAW_ORDER])
 
 
+def reject_if_any(keyed: Keyed, load: str) -> DataFrame:
+    """The keyed DataFrame, or ``LoadRejected`` when a counter of its pass is non-zero."""
+    bad = {k: v for k, v in keyed.totals.items() if v}
+    if bad:
+        raise LoadRejected(load, bad)
+    return keyed.df
+
+
+def _count_bad(cond: F.Column) -> F.Column:
+    return F.count_if(cond).cast("long")
+
+
 def dim_date(raw: DataFrame) -> DataFrame:
     """Distinct non-blank sale dates with key and calendar parts.
 
@@ -54,19 +70,20 @@ def dim_date(raw: DataFrame) -> DataFrame:
     )
 
 
-def _value_dimension(raw: DataFrame, column: str, key_col: str, scratch: Scratch) -> DataFrame:
+def _value_dimension(raw: DataFrame, column: str, key_col: str) -> DataFrame:
     values = raw.where(not_blank(column)).select(F.col(column).alias("category_name")).distinct()
-    return dense_keys(values, ["category_name"], key_col, scratch)
+    keyed = bucketed_keys(values, ["category_name"], prefix_bucket("category_name", NAME_BUCKET_CHARS), key_col)
+    return keyed.df
 
 
-def dim_product_category(raw: DataFrame, scratch: Scratch) -> DataFrame:
+def dim_product_category(raw: DataFrame) -> DataFrame:
     """One member per distinct non-blank product_category, keyed in binary name order."""
-    return _value_dimension(raw, "product_category", "product_category_key", scratch)
+    return _value_dimension(raw, "product_category", "product_category_key")
 
 
-def dim_pet_category(raw: DataFrame, scratch: Scratch) -> DataFrame:
+def dim_pet_category(raw: DataFrame) -> DataFrame:
     """One member per distinct non-blank pet_category, keyed in binary name order."""
-    return _value_dimension(raw, "pet_category", "pet_category_key", scratch)
+    return _value_dimension(raw, "pet_category", "pet_category_key")
 
 
 CUSTOMER_ATTRIBUTES = {
@@ -90,43 +107,69 @@ SELLER_ATTRIBUTES = {
 }
 
 
-def dim_customer(raw: DataFrame, scratch: Scratch) -> DataFrame:
+def _scoped_dimension(
+    raw: DataFrame,
+    id_column: str,
+    id_name: str,
+    key_col: str,
+    attrs: dict,
+    candidate_rules: dict[str, F.Column],
+    member_rules: dict[str, F.Column],
+    load: str,
+) -> DataFrame:
+    """First raw row per (source_file, integer id), keyed by file then id.
+
+    Malformed candidate values are counted in the deduplicating aggregate and
+    member rules in the key-counting job, so the load takes two passes.
+    """
+    cand = raw.where(not_blank(id_column)).withColumn(_ORDER, _raw_order())
+    members = first_per_key(
+        cand,
+        ["source_file", parse_int(id_column).alias(id_name)],
+        _ORDER,
+        attrs,
+        extra_aggs={name: _count_bad(rule) for name, rule in candidate_rules.items()},
+    ).drop(_ORDER)
+    checks = {name: F.sum(name) for name in candidate_rules}
+    checks.update({name: _count_bad(rule) for name, rule in member_rules.items()})
+    keyed = bucketed_keys(
+        members, [id_name], id_bucket(id_name), key_col, group_cols=["source_file"], extra_aggs=checks
+    )
+    return reject_if_any(keyed, load).select(key_col, "source_file", id_name, *attrs)
+
+
+def dim_customer(raw: DataFrame) -> DataFrame:
     """First raw row per (source_file, integer sale_customer_id).
 
     Rejects a candidate whose id or age is not an integer, and a member whose
     age is negative.
     """
-    cand = raw.where(not_blank("sale_customer_id"))
-    require_none(
-        cand,
-        [("sale_customer_id", bad_int("sale_customer_id")), ("customer_age", bad_int("customer_age"))],
-        "dim_customer",
-    )
     attrs = dict(CUSTOMER_ATTRIBUTES)
     attrs["age"] = parse_int("customer_age")
-    members = first_per_key(
-        cand.withColumn(_ORDER, _raw_order()),
-        ["source_file", parse_int("sale_customer_id").alias("source_customer_id")],
-        _ORDER,
+    return _scoped_dimension(
+        raw,
+        "sale_customer_id",
+        "source_customer_id",
+        "customer_key",
         attrs,
-    ).drop(_ORDER)
-    keyed = dense_keys(members, ["source_file", "source_customer_id"], "customer_key", scratch)
-    require_none(keyed, [("age", F.col("age") < 0)], "dim_customer")
-    return keyed.select("customer_key", "source_file", "source_customer_id", *CUSTOMER_ATTRIBUTES)
+        {"bad_customer_id": bad_int("sale_customer_id"), "bad_customer_age": bad_int("customer_age")},
+        {"negative_age": F.col("age") < 0},
+        "dim_customer",
+    )
 
 
-def dim_seller(raw: DataFrame, scratch: Scratch) -> DataFrame:
+def dim_seller(raw: DataFrame) -> DataFrame:
     """First raw row per (source_file, integer sale_seller_id)."""
-    cand = raw.where(not_blank("sale_seller_id"))
-    require_none(cand, [("sale_seller_id", bad_int("sale_seller_id"))], "dim_seller")
-    members = first_per_key(
-        cand.withColumn(_ORDER, _raw_order()),
-        ["source_file", parse_int("sale_seller_id").alias("source_seller_id")],
-        _ORDER,
-        SELLER_ATTRIBUTES,
-    ).drop(_ORDER)
-    keyed = dense_keys(members, ["source_file", "source_seller_id"], "seller_key", scratch)
-    return keyed.select("seller_key", "source_file", "source_seller_id", *SELLER_ATTRIBUTES)
+    return _scoped_dimension(
+        raw,
+        "sale_seller_id",
+        "source_seller_id",
+        "seller_key",
+        dict(SELLER_ATTRIBUTES),
+        {"bad_seller_id": bad_int("sale_seller_id")},
+        {},
+        "dim_seller",
+    )
 
 
 STORE_ATTRIBUTES = dict(
@@ -147,27 +190,25 @@ def supplier_natural_key() -> F.Column:
     return content_hash(SUPPLIER_HASH_COLUMNS)
 
 
-def _hash_dimension(raw: DataFrame, hash_expr, key_name: str, key_col: str, attrs, scratch: Scratch) -> DataFrame:
+def _hash_dimension(raw: DataFrame, hash_expr: F.Column, key_name: str, key_col: str, attrs: dict) -> DataFrame:
     members = first_per_key(
         raw.withColumn(_ORDER, _raw_order()),
         [hash_expr.alias(key_name)],
         _ORDER,
         attrs,
     ).drop(_ORDER)
-    keyed = dense_keys(members, [key_name], key_col, scratch)
-    return keyed.select(key_col, key_name, *attrs)
+    keyed = bucketed_keys(members, [key_name], prefix_bucket(key_name, HASH_BUCKET_CHARS), key_col)
+    return keyed.df.select(key_col, key_name, *attrs)
 
 
-def dim_store(raw: DataFrame, scratch: Scratch) -> DataFrame:
+def dim_store(raw: DataFrame) -> DataFrame:
     """One member per distinct store hash across files, from its first raw row."""
-    return _hash_dimension(raw, store_natural_key(), "store_natural_key", "store_key", STORE_ATTRIBUTES, scratch)
+    return _hash_dimension(raw, store_natural_key(), "store_natural_key", "store_key", STORE_ATTRIBUTES)
 
 
-def dim_supplier(raw: DataFrame, scratch: Scratch) -> DataFrame:
+def dim_supplier(raw: DataFrame) -> DataFrame:
     """One member per distinct supplier hash across files, from its first raw row."""
-    return _hash_dimension(
-        raw, supplier_natural_key(), "supplier_natural_key", "supplier_key", SUPPLIER_ATTRIBUTES, scratch
-    )
+    return _hash_dimension(raw, supplier_natural_key(), "supplier_natural_key", "supplier_key", SUPPLIER_ATTRIBUTES)
 
 
 PRODUCT_COLUMNS = (
@@ -192,18 +233,40 @@ PRODUCT_COLUMNS = (
     "expiry_date",
 )
 
+# Malformed values that reject a product candidate.
+PRODUCT_CANDIDATE_RULES = {
+    "bad_product_id": lambda: bad_int("sale_product_id"),
+    "bad_price": lambda: bad_decimal("product_price", 12, 2),
+    "bad_stock": lambda: bad_int("product_quantity"),
+    "bad_weight": lambda: bad_decimal("product_weight", 10, 2),
+    "bad_rating": lambda: bad_decimal("product_rating", 3, 1),
+    "bad_reviews": lambda: bad_int("product_reviews"),
+    "bad_release_date": lambda: bad_date("product_release_date"),
+    "bad_expiry_date": lambda: bad_date("product_expiry_date"),
+}
+
+# Range rules that reject a product member.
+PRODUCT_MEMBER_RULES = {
+    "rating_out_of_range": lambda: (F.col("rating") < 0) | (F.col("rating") > 5),
+    "negative_price": lambda: F.col("price") < 0,
+    "negative_stock": lambda: F.col("stock_quantity") < 0,
+    "negative_weight": lambda: F.col("weight") < 0,
+    "negative_reviews": lambda: F.col("reviews") < 0,
+}
+
 
 def product_candidates(raw: DataFrame, product_categories: DataFrame, pet_categories: DataFrame) -> DataFrame:
     """Raw rows that may define a product: a non-blank id and two member categories.
 
     A category is a member exactly when it equals a category_name of the
-    dimension. The semi joins run against the small category dimensions.
+    dimension; the semi joins run against the small category dimensions,
+    which adaptive execution broadcasts.
     """
     cand = raw.where(not_blank("sale_product_id"))
     pc = product_categories.select(F.col("category_name").alias("product_category"))
     pet = pet_categories.select(F.col("category_name").alias("pet_category"))
-    cand = cand.join(bounded_broadcast(pc), "product_category", "left_semi")
-    return cand.join(bounded_broadcast(pet), "pet_category", "left_semi")
+    cand = cand.join(pc, "product_category", "left_semi")
+    return cand.join(pet, "pet_category", "left_semi")
 
 
 def dim_product(
@@ -211,31 +274,16 @@ def dim_product(
     product_categories: DataFrame,
     pet_categories: DataFrame,
     suppliers: DataFrame,
-    scratch: Scratch,
 ) -> DataFrame:
     """First candidate row per (source_file, integer sale_product_id), typed.
 
-    Candidates carry both categories (R7: the winner is the first row that
-    has both). Category and supplier keys are looked up for the winners only;
+    Candidates carry both categories, so the winner is the first row that
+    has both. Category and supplier keys are looked up for the winners only;
     every raw row's supplier hash is a supplier member, so that lookup drops
     nothing. Rejects candidates whose typed values do not parse, and members
     with a rating outside 0..5 or a negative price, stock, weight or reviews.
     """
-    cand = product_candidates(raw, product_categories, pet_categories)
-    require_none(
-        cand,
-        [
-            ("sale_product_id", bad_int("sale_product_id")),
-            ("product_price", bad_decimal("product_price", 12, 2)),
-            ("product_quantity", bad_int("product_quantity")),
-            ("product_weight", bad_decimal("product_weight", 10, 2)),
-            ("product_rating", bad_decimal("product_rating", 3, 1)),
-            ("product_reviews", bad_int("product_reviews")),
-            ("product_release_date", bad_date("product_release_date")),
-            ("product_expiry_date", bad_date("product_expiry_date")),
-        ],
-        "dim_product",
-    )
+    cand = product_candidates(raw, product_categories, pet_categories).withColumn(_ORDER, _raw_order())
     attrs = {
         "product_name": "product_name",
         "product_category": "product_category",
@@ -255,24 +303,24 @@ def dim_product(
         "expiry_date": parse_date("product_expiry_date"),
     }
     members = first_per_key(
-        cand.withColumn(_ORDER, _raw_order()),
+        cand,
         ["source_file", parse_int("sale_product_id").alias("source_product_id")],
         _ORDER,
         attrs,
+        extra_aggs={name: _count_bad(rule()) for name, rule in PRODUCT_CANDIDATE_RULES.items()},
     ).drop(_ORDER)
-    keyed = dense_keys(members, ["source_file", "source_product_id"], "product_key", scratch)
-    require_none(
-        keyed,
-        [
-            ("rating", (F.col("rating") < 0) | (F.col("rating") > 5)),
-            ("price", F.col("price") < 0),
-            ("stock_quantity", F.col("stock_quantity") < 0),
-            ("weight", F.col("weight") < 0),
-            ("reviews", F.col("reviews") < 0),
-        ],
-        "dim_product",
+    checks = {name: F.sum(name) for name in PRODUCT_CANDIDATE_RULES}
+    checks.update({name: _count_bad(rule()) for name, rule in PRODUCT_MEMBER_RULES.items()})
+    keyed = bucketed_keys(
+        members,
+        ["source_product_id"],
+        id_bucket("source_product_id"),
+        "product_key",
+        group_cols=["source_file"],
+        extra_aggs=checks,
     )
-    keyed = lookup_key(keyed, product_categories, [("product_category", "category_name")], "product_category_key")
-    keyed = lookup_key(keyed, pet_categories, [("pet_category", "category_name")], "pet_category_key")
-    keyed = lookup_key(keyed, suppliers, [("supplier_natural_key", "supplier_natural_key")], "supplier_key")
-    return keyed.select(*PRODUCT_COLUMNS)
+    products = reject_if_any(keyed, "dim_product")
+    products = lookup_key(products, product_categories, [("product_category", "category_name")], "product_category_key")
+    products = lookup_key(products, pet_categories, [("pet_category", "category_name")], "pet_category_key")
+    products = lookup_key(products, suppliers, [("supplier_natural_key", "supplier_natural_key")], "supplier_key")
+    return products.select(*PRODUCT_COLUMNS)

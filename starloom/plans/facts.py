@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from starloom.functions.casts import bad_date, bad_decimal, bad_int, parse_date, parse_decimal, parse_int
 from starloom.functions.dates import date_key
 from starloom.functions.text import is_blank, not_blank
-from starloom.operators.checks import LoadRejected, repeated_key_count, require_none
-from starloom.operators.keys import dense_keys
+from starloom.operators.keys import bucketed_keys, id_bucket
 from starloom.operators.lookups import lookup_key
-from starloom.operators.staging import Scratch
-from starloom.plans.dimensions import store_natural_key
+from starloom.plans.dimensions import reject_if_any, store_natural_key
 
 FACT_COLUMNS = (
     "sale_key",
@@ -29,24 +27,16 @@ FACT_COLUMNS = (
 )
 
 
-def fact_sales(
+def resolved_sales(
     raw: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
     products: DataFrame,
     stores: DataFrame,
-    scratch: Scratch,
 ) -> DataFrame:
-    """One fact row per raw sale that resolves its customer, seller, product and store.
-
-    Rows with a blank id, or whose scoped ids find no member, are dropped
-    silently; there is no unknown member. ``unit_price`` is the row's own
-    price and the total is copied, never recomputed. ``sale_key`` numbers
-    the facts by (source_file, source_sale_id).
+    """Raw sales with a non-blank id joined to their four dimension keys, typed.
 
-    Rejects the load when a kept row has a malformed id, a blank or invalid
-    date, quantity or total, an invalid price, a negative quantity, price or
-    total, or when (source_file, source_sale_id) repeats.
+    The text of the typed columns is kept for validation.
     """
     sales = raw.where(not_blank("id")).select(
         "source_file",
@@ -64,37 +54,71 @@ def fact_sales(
     sales = lookup_key(sales, sellers, [("source_file", "source_file"), ("sell_id", "source_seller_id")], "seller_key")
     sales = lookup_key(sales, products, [("source_file", "source_file"), ("prod_id", "source_product_id")], "product_key")
     sales = lookup_key(sales, stores, [("store_hash", "store_natural_key")], "store_key")
-    typed = sales.select(
+    return sales.select(
         "*",
         parse_int("id").alias("source_sale_id"),
-        parse_date("sale_date").alias("sale_day"),
+        date_key(parse_date("sale_date")).alias("date_key"),
         parse_int("sale_quantity").alias("qty"),
         parse_decimal("product_price", 12, 2).alias("unit_price"),
         parse_decimal("sale_total_price", 12, 2).alias("sale_total_amount"),
     )
-    keyed = dense_keys(typed, ["source_file", "source_sale_id"], "sale_key", scratch, "long")
-    require_none(
-        keyed,
-        [
-            ("id", bad_int("id")),
-            ("sale_date", is_blank("sale_date") | bad_date("sale_date")),
-            ("sale_quantity", is_blank("sale_quantity") | bad_int("sale_quantity")),
-            ("sale_total_price", is_blank("sale_total_price") | bad_decimal("sale_total_price", 12, 2)),
-            ("product_price", bad_decimal("product_price", 12, 2)),
-            ("negative_quantity", F.col("qty") < 0),
-            ("negative_price", F.col("unit_price") < 0),
-            ("negative_total", F.col("sale_total_amount") < 0),
-        ],
-        "fact_sales",
+
+
+def _fact_rules() -> dict[str, F.Column]:
+    def bad(cond: F.Column) -> F.Column:
+        return F.count_if(cond).cast("long")
+
+    return {
+        "bad_sale_id": bad(bad_int("id")),
+        "bad_sale_date": bad(is_blank("sale_date") | bad_date("sale_date")),
+        "bad_quantity": bad(is_blank("sale_quantity") | bad_int("sale_quantity")),
+        "bad_total": bad(is_blank("sale_total_price") | bad_decimal("sale_total_price", 12, 2)),
+        "bad_price": bad(bad_decimal("product_price", 12, 2)),
+        "negative_quantity": bad(F.col("qty") < 0),
+        "negative_price": bad(F.col("unit_price") < 0),
+        "negative_total": bad(F.col("sale_total_amount") < 0),
+        "__distinct_ids": F.count_distinct("source_sale_id").cast("long"),
+    }
+
+
+def fact_sales(
+    raw: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+) -> DataFrame:
+    """One fact row per raw sale that resolves its customer, seller, product and store.
+
+    Rows with a blank id, or whose scoped ids find no member, are dropped
+    silently; there is no unknown member. ``unit_price`` is the row's own
+    price and the total is copied, never recomputed. ``sale_key`` numbers
+    the facts by (source_file, source_sale_id).
+
+    Rejects the load when a kept row has a malformed id, a blank or invalid
+    date, quantity or total, an invalid price, a negative quantity, price or
+    total, or when (source_file, source_sale_id) repeats. All of it is counted
+    in the job that counts the key buckets: an id always falls in the same
+    bucket, so distinct ids per bucket add up to the distinct keys.
+    """
+    typed = resolved_sales(raw, customers, sellers, products, stores)
+    keyed = bucketed_keys(
+        typed,
+        ["source_sale_id"],
+        id_bucket("source_sale_id"),
+        "sale_key",
+        key_type="long",
+        group_cols=["source_file"],
+        extra_aggs=_fact_rules(),
     )
-    dup = repeated_key_count(keyed, ["source_file", "source_sale_id"]).first()["n"]
-    if dup:
-        raise LoadRejected("fact_sales", {"repeated_source_sale_id": int(dup)})
-    return keyed.select(
+    distinct = keyed.totals.pop("__distinct_ids")
+    keyed.totals["repeated_source_sale_id"] = keyed.rows - distinct - keyed.totals["bad_sale_id"]
+    facts = reject_if_any(keyed, "fact_sales")
+    return facts.select(
         "sale_key",
         "source_file",
         "source_sale_id",
-        date_key("sale_day").alias("date_key"),
+        "date_key",
         "customer_key",
         "seller_key",
         "product_key",

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.staging import Scratch
 from starloom.plans import dimensions as D
 from starloom.plans import marts, quality, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import fact_sales as _fact_sales
 from starloom.plans.staging import blank_numeric_to_null, number_raw_rows, raw_rows, stage_raw
-from starloom.plans.warehouse import build_dimensions, build_warehouse
+from starloom.operators.staging import Scratch
+from starloom.plans.warehouse import build_dimensions, parquet_stage, stage_warehouse
 from starloom.sources.export import export_records, stored_warehouse
 from starloom.functions.text import content_hash
 from starloom.schema import STORE_HASH_COLUMNS, SUPPLIER_HASH_COLUMNS
@@ -26,8 +26,9 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return raw_rows(export_records(spark, folder))
 
 
-def _scratch(spark: SparkSession, name: str) -> Scratch:
-    return Scratch(spark, name=name)
+def _run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared scratch root for one job's staged tables."""
+    return Scratch(spark, name=name).root
 
 
 # --- staging -----------------------------------------------------------------
@@ -35,7 +36,7 @@ def _scratch(spark: SparkSession, name: str) -> Scratch:
 
 def raw_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table of the export drop: CSV files only, lineage, load order, blanks nulled."""
-    return stage_raw(export_records(spark, folder), _scratch(spark, "raw-stage"))
+    return stage_raw(export_records(spark, folder))
 
 
 def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Store and supplier content-hash keys of every raw row, by raw_row_id."""
-    rows = number_raw_rows(_raw(spark, folder), _scratch(spark, "natural-keys"))
+    rows = number_raw_rows(_raw(spark, folder))
     return rows.select(
         "raw_row_id",
         content_hash(STORE_HASH_COLUMNS).alias("store_natural_key"),
@@ -63,61 +64,52 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_product_category(spark: SparkSession, folder: str) -> DataFrame:
     """Product category members keyed in name order."""
-    return D.dim_product_category(_raw(spark, folder), _scratch(spark, "dim-product-category"))
+    return D.dim_product_category(_raw(spark, folder))
 
 
 def dim_pet_category(spark: SparkSession, folder: str) -> DataFrame:
     """Pet category members keyed in name order."""
-    return D.dim_pet_category(_raw(spark, folder), _scratch(spark, "dim-pet-category"))
+    return D.dim_pet_category(_raw(spark, folder))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customers: first raw row per file-scoped customer id."""
-    return D.dim_customer(_raw(spark, folder), _scratch(spark, "dim-customer"))
+    return D.dim_customer(_raw(spark, folder))
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers: first raw row per file-scoped seller id."""
-    return D.dim_seller(_raw(spark, folder), _scratch(spark, "dim-seller"))
+    return D.dim_seller(_raw(spark, folder))
 
 
 def dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stores: first raw row per content hash, across files."""
-    return D.dim_store(_raw(spark, folder), _scratch(spark, "dim-store"))
+    return D.dim_store(_raw(spark, folder))
 
 
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers: first raw row per content hash, across files."""
-    return D.dim_supplier(_raw(spark, folder), _scratch(spark, "dim-supplier"))
+    return D.dim_supplier(_raw(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Products: first raw row with both categories per file-scoped product id."""
     raw = _raw(spark, folder)
-    scratch = _scratch(spark, "dim-product")
-    return D.dim_product(
-        raw,
-        D.dim_product_category(raw, scratch),
-        D.dim_pet_category(raw, scratch),
-        D.dim_supplier(raw, scratch),
-        scratch,
-    )
+    return D.dim_product(raw, D.dim_product_category(raw), D.dim_pet_category(raw), D.dim_supplier(raw))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact of a fresh build."""
     raw = _raw(spark, folder)
-    scratch = _scratch(spark, "fact-sales")
-    wh = build_dimensions(raw, scratch)
-    return _fact_sales(raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"], scratch)
+    wh = build_dimensions(raw, parquet_stage(_run_dir(spark, "fact-sales")))
+    return _fact_sales(raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"])
 
 
 def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales the fact load leaves out, with the first reason that applies."""
-    scratch = _scratch(spark, "dropped-sales")
     raw = _raw(spark, folder)
-    wh = build_dimensions(raw, scratch)
-    return _dropped_sales(number_raw_rows(raw, scratch), wh["dim_product"])
+    wh = build_dimensions(raw, parquet_stage(_run_dir(spark, "dropped-sales")))
+    return _dropped_sales(number_raw_rows(raw), wh["dim_product"])
 
 
 # --- marts and reports of a fresh build ---------------------------------------
@@ -125,7 +117,7 @@ def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def _built(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     raw = _raw(spark, folder)
-    return raw, build_warehouse(raw, _scratch(spark, name))
+    return raw, stage_warehouse(raw, _run_dir(spark, name))
 
 
 def _category_mart(wh: dict[str, DataFrame]) -> DataFrame:

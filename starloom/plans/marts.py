@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import bounded_broadcast
 
 MART_COLUMNS_MONTH = ("year", "month", "sales_count", "units_sold", "total_sales_amount")
 MART_COLUMNS_CATEGORY = ("product_category", "pet_category", "sales_count", "units_sold", "total_sales_amount")
@@ -74,8 +73,8 @@ def sales_by_category(
     pet = dim_pet_category.select("pet_category_key", F.col("category_name").alias("pet_category"))
     joined = (
         per_product.join(products, "product_key")
-        .join(bounded_broadcast(pc), "product_category_key")
-        .join(bounded_broadcast(pet), "pet_category_key")
+        .join(pc, "product_category_key")
+        .join(pet, "pet_category_key")
     )
     out = joined.groupBy("product_category", "pet_category").agg(*_totals(joined))
     return out.orderBy("product_category", "pet_category")

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import blank_to_null, is_csv_name
-from starloom.operators.keys import dense_keys, running_offsets
-from starloom.operators.staging import Scratch
+from starloom.operators.keys import bucketed_keys, id_bucket
 from starloom.schema import BLANK_TO_NULL_COLUMNS, EXPORT_COLUMNS, RAW_COLUMNS
 
 # Raw load order: file name in binary code-point order, then record position.
@@ -47,54 +46,28 @@ def raw_rows(records: DataFrame) -> DataFrame:
     return blank_numeric_to_null(kept)
 
 
-def number_raw_rows(rows: DataFrame, scratch: Scratch, group_col: str | None = None) -> DataFrame:
+def number_raw_rows(rows: DataFrame, group_col: str | None = None) -> DataFrame:
     """Add ``raw_row_id`` 1..N in (source_file, source_row_number) order.
 
     With ``group_col`` (a folder) the numbering restarts at 1 in each group.
-
-    When every file's record numbers run without gaps or repeats from their
-    minimum, the id is the file's offset plus the record's position: per-file
-    counts, a running sum over the (small) file list and a join, with no
-    shuffle of the records. Otherwise the records themselves are numbered by a
-    range-partitioned sort, which also splits a very large file over tasks.
+    Record numbers are bucketed by their high bits, so one very large file
+    is numbered by many tasks; repeated copies of a record get consecutive ids.
     """
     groups = [group_col] if group_col else []
-    files = rows.groupBy(*groups, "source_file").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("source_row_number").alias("lo"),
-        F.max("source_row_number").alias("hi"),
-        F.count_distinct("source_row_number").alias("distinct_n"),
-    )
-    files = running_offsets(files, [*groups, "source_file"], "n", "file_offset", scratch)
-    if group_col:
-        first = files.groupBy(group_col).agg(F.min("file_offset").alias("group_offset"))
-        files = files.join(first, group_col).withColumn(
-            "file_offset", F.col("file_offset") - F.col("group_offset")
-        ).drop("group_offset")
-    gapped = files.where(
-        (F.col("n") != F.col("hi") - F.col("lo") + 1) | (F.col("n") != F.col("distinct_n"))
+    keyed = bucketed_keys(
+        rows,
+        ["source_row_number"],
+        id_bucket("source_row_number"),
+        "raw_row_id",
+        key_type="long",
+        group_cols=[*groups, "source_file"],
+        restart_cols=groups,
     )
-    if gapped.limit(1).count() == 0:
-        position = F.col("source_row_number") - F.col("lo") + 1
-        numbered = rows.join(files.select(*groups, "source_file", "file_offset", "lo"), [*groups, "source_file"])
-        return numbered.withColumn(
-            "raw_row_id", (F.col("file_offset") + position).cast("long")
-        ).drop("file_offset", "lo")
-    if group_col:
-        keyed = dense_keys(rows, [group_col, *RAW_ORDER], "raw_row_id", scratch, "long")
-        first = keyed.groupBy(group_col).agg(F.min("raw_row_id").alias("group_first"))
-        return keyed.join(first, group_col).withColumn(
-            "raw_row_id", F.col("raw_row_id") - F.col("group_first") + 1
-        ).drop("group_first")
-    return dense_keys(rows, list(RAW_ORDER), "raw_row_id", scratch, "long")
-
-
-def stage_raw(
-    records: DataFrame,
-    scratch: Scratch,
-    imported_at: dt.datetime | None = None,
-) -> DataFrame:
+    return keyed.df
+
+
+def stage_raw(records: DataFrame, imported_at: dt.datetime | None = None) -> DataFrame:
     """The raw table from parsed export records, in raw table column order."""
     ts = imported_at or run_timestamp()
-    numbered = number_raw_rows(raw_rows(records), scratch)
+    numbered = number_raw_rows(raw_rows(records))
     return numbered.withColumn("imported_at", F.lit(ts).cast("timestamp")).select(*RAW_COLUMNS)

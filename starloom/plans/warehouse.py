@@ -2,15 +2,22 @@
 
 Three dependency levels: seven independent dimensions, then products (which
 need both category dimensions and suppliers), then facts (which need
-customers, sellers, products and stores). Every keyed dimension is staged by
-its key assignment before anything joins to it, so each is computed once.
+customers, sellers, products and stores).
+
+``build_warehouse`` returns the nine tables as lazy DataFrames.
+``stage_warehouse`` writes each table to a run folder as soon as it is
+built and lets the later loads read the written Parquet: every table is
+computed once, the lineage is cut at each level, and a lost executor
+recomputes at most one load.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
-from starloom.operators.staging import Scratch
 from starloom.plans import dimensions as D
 from starloom.plans.facts import fact_sales
 
@@ -27,31 +34,75 @@ TABLE_ORDER = (
     "fact_sales",
 )
 
+Stage = Callable[[str, DataFrame], DataFrame]
+
+
+def _lazy(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+# The seven loads that read raw rows only, and so can run side by side.
+INDEPENDENT_LOADS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "dim_date": D.dim_date,
+    "dim_product_category": D.dim_product_category,
+    "dim_pet_category": D.dim_pet_category,
+    "dim_customer": D.dim_customer,
+    "dim_seller": D.dim_seller,
+    "dim_store": D.dim_store,
+    "dim_supplier": D.dim_supplier,
+}
+
+
+def build_dimensions(raw: DataFrame, stage: Stage = _lazy, parallel: int = 4) -> dict[str, DataFrame]:
+    """The seven dimensions that depend on raw rows only, plus products.
+
+    ``stage(name, df)`` is applied to each table as it is built and its
+    result is what later loads read. The independent loads submit their
+    Spark jobs from ``parallel`` driver threads, so the cluster works on
+    several of them at once; any rejection is raised after all have finished.
+    """
 
-def build_dimensions(raw: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
-    """The seven dimensions that depend on raw rows only, plus products."""
-    wh = {
-        "dim_date": D.dim_date(raw),
-        "dim_product_category": D.dim_product_category(raw, scratch),
-        "dim_pet_category": D.dim_pet_category(raw, scratch),
-        "dim_customer": D.dim_customer(raw, scratch),
-        "dim_seller": D.dim_seller(raw, scratch),
-        "dim_store": D.dim_store(raw, scratch),
-        "dim_supplier": D.dim_supplier(raw, scratch),
-    }
-    wh["dim_product"] = D.dim_product(
-        raw, wh["dim_product_category"], wh["dim_pet_category"], wh["dim_supplier"], scratch
+    def load(name: str) -> DataFrame:
+        return stage(name, INDEPENDENT_LOADS[name](raw))
+
+    if parallel > 1:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = {name: pool.submit(load, name) for name in INDEPENDENT_LOADS}
+            wh = {name: f.result() for name, f in futures.items()}
+    else:
+        wh = {name: load(name) for name in INDEPENDENT_LOADS}
+    wh["dim_product"] = stage(
+        "dim_product", D.dim_product(raw, wh["dim_product_category"], wh["dim_pet_category"], wh["dim_supplier"])
     )
     return wh
 
 
-def build_warehouse(raw: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+def build_warehouse(raw: DataFrame, stage: Stage = _lazy) -> dict[str, DataFrame]:
     """All nine warehouse tables from raw rows, in ``TABLE_ORDER``.
 
     Raises ``LoadRejected`` as soon as one load breaks a rule.
     """
-    wh = build_dimensions(raw, scratch)
-    wh["fact_sales"] = fact_sales(
-        raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"], scratch
+    wh = build_dimensions(raw, stage)
+    wh["fact_sales"] = stage(
+        "fact_sales", fact_sales(raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"])
     )
     return {name: wh[name] for name in TABLE_ORDER}
+
+
+def parquet_stage(run_dir: str) -> Stage:
+    """A stage that writes each table to ``<run_dir>/<name>`` and reads it back.
+
+    The folders must not exist yet; nothing is overwritten.
+    """
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        path = f"{run_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    return stage
+
+
+def stage_warehouse(raw: DataFrame, run_dir: str) -> dict[str, DataFrame]:
+    """Build all nine tables, writing each to ``run_dir`` before its dependants."""
+    return build_warehouse(raw, parquet_stage(run_dir))

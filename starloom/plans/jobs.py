@@ -8,18 +8,23 @@ the shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans import dimensions as D
 from starloom.plans import marts, quality, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import fact_sales as _fact_sales
-from starloom.plans.staging import blank_numeric_to_null, number_raw_rows, raw_rows, stage_raw
+from starloom.plans.staging import blank_numeric_to_null, number_raw_rows, raw_rows, run_timestamp, stage_raw
 from starloom.operators.staging import Scratch
 from starloom.plans.warehouse import build_dimensions, parquet_stage, stage_warehouse
-from starloom.sources.export import export_records, stored_warehouse
+from starloom.plans import publish
+from starloom.sources import csv_text
+from starloom.sources.export import export_blobs, export_files, export_records, stored_warehouse
 from starloom.functions.text import content_hash
-from starloom.schema import STORE_HASH_COLUMNS, SUPPLIER_HASH_COLUMNS
+from starloom.schema import RAW_COLUMNS, STORE_HASH_COLUMNS, SUPPLIER_HASH_COLUMNS
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +59,63 @@ def natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def csv_discover(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files each blob drop folder takes, with their load position."""
+    return csv_text.discover(export_blobs(spark, folder))
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every taken CSV blob parsed into positional text records."""
+    return csv_text.scan(export_blobs(spark, folder))
+
+
+def stage_folder_raw(blobs: DataFrame, imported_at=None) -> DataFrame:
+    """Raw rows of each blob folder: numbering restarts per folder, blanks nulled."""
+    ts = imported_at or run_timestamp()
+    rows = blank_numeric_to_null(csv_text.scan(blobs))
+    numbered = number_raw_rows(rows, group_col="folder")
+    return numbered.withColumn("imported_at", F.lit(ts).cast("timestamp")).select("folder", *RAW_COLUMNS)
+
+
+def raw_stage_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage each blob folder's CSV files into its own raw table.
+
+    The tables are published under ``<warehouse root>/raw_by_folder``, one
+    per folder; a rerun replaces exactly the folders it stages. The result
+    is read back from what was written.
+    """
+    staged = stage_folder_raw(export_blobs(spark, folder))
+    target = f"{publish.warehouse_root(spark)}/raw_by_folder"
+    return publish.publish_per_partition(staged, target, "folder")
+
+
+# --- whole warehouse builds -----------------------------------------------------
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish the whole warehouse from the export drop; ten row counts."""
+    done = publish.build_and_publish(spark, export_records(spark, folder))
+    return publish.published_row_counts(spark, done)
+
+
+def warehouse_build_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun the warehouse build after a stop: a fresh run, published only when complete.
+
+    Folders of stopped runs are never named by a manifest, so they are
+    ignored; the new run ends with the tables of an uninterrupted build.
+    """
+    done = publish.build_and_publish(spark, export_records(spark, folder))
+    return publish.published_row_counts(spark, done)
+
+
+def nightly_full_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Rebuild the warehouse from every file received up to ``cutoff`` (default: now)."""
+    when = cutoff or run_timestamp()
+    records = publish.records_received_by(export_records(spark, folder), export_files(spark, folder), when)
+    done = publish.build_and_publish(spark, records)
+    return publish.published_row_counts(spark, done)
+
+
 # --- dimensions and facts ----------------------------------------------------
 
 

@@ -61,11 +61,15 @@ def prefix_bucket(col: str | Column, length: int) -> Column:
 
 @dataclass
 class Keyed:
-    """A keyed DataFrame plus the totals the counting job computed."""
+    """A keyed DataFrame plus the totals the counting job computed.
+
+    ``scope_totals`` holds the same totals per value of the restart columns.
+    """
 
     df: DataFrame
     rows: int
     totals: dict[str, int] = field(default_factory=dict)
+    scope_totals: dict[tuple, dict[str, int]] = field(default_factory=dict)
 
 
 def bucketed_keys(
@@ -99,6 +103,7 @@ def bucketed_keys(
     totals = {name: 0 for name in extras}
     ordered = sorted(counts, key=lambda r: tuple((r[k] is not None, r[k]) for k in part_keys))
     restart, current = list(restart_cols), None
+    scope_totals: dict[tuple, dict[str, int]] = {}
     for row in ordered:
         scope = tuple(row[k] for k in restart)
         if scope != current:
@@ -106,8 +111,10 @@ def bucketed_keys(
         offsets.append((*[row[k] for k in part_keys], running))
         running += int(row["__n"])
         largest = max(largest, running)
+        per_scope = scope_totals.setdefault(scope, {name: 0 for name in extras})
         for name in extras:
             totals[name] += int(row[name] or 0)
+            per_scope[name] += int(row[name] or 0)
     if key_type == "int" and largest > INT_MAX:
         raise OverflowError(f"{largest} rows do not fit an int key {key_col}; use bigint")
     schema = T.StructType(
@@ -120,4 +127,4 @@ def bucketed_keys(
     within = Window.partitionBy(*part_keys).orderBy(*order_cols)
     joined = with_bucket.join(offset_df, part_keys, "inner")
     key = (F.col(_OFFSET) + F.row_number().over(within)).cast(key_type).alias(key_col)
-    return Keyed(joined.select(key, *df.columns), sum(int(r["__n"]) for r in counts), totals)
+    return Keyed(joined.select(key, *df.columns), sum(int(r["__n"]) for r in counts), totals, scope_totals)

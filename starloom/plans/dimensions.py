@@ -11,10 +11,17 @@ the dimension in its published column order. Four key families occur:
 
 A builder raises ``LoadRejected``, before anything is written, when a value
 it must type does not parse or a member breaks a range rule.
+
+Every builder also takes an optional ``scope`` column (a drop folder, say):
+the warehouse is then built for each scope value at once, keys restart at 1
+in each, and with a ``Rejections`` collector a scope that breaks a rule is
+recorded and left out instead of failing the others.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +48,39 @@ def _raw_order() -> F.Column:
     return F.struct(*[F.col(c) for c in RAW_ORDER])
 
 
-def reject_if_any(keyed: Keyed, load: str) -> DataFrame:
-    """The keyed DataFrame, or ``LoadRejected`` when a counter of its pass is non-zero."""
+@dataclass
+class Rejections:
+    """Scope values whose loads broke a rule, with the broken counters."""
+
+    scope: str
+    failed: dict = field(default_factory=dict)
+
+    def record(self, load: str, per_scope: dict) -> None:
+        for value, counters in per_scope.items():
+            bad = {f"{load}.{k}": v for k, v in counters.items() if v}
+            if bad:
+                self.failed.setdefault(value, {}).update(bad)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` without the rows of failed scope values."""
+        if not self.failed:
+            return df
+        return df.where(~F.col(self.scope).isin(list(self.failed)))
+
+
+def _scope_cols(scope: str | None) -> list[str]:
+    return [scope] if scope else []
+
+
+def reject_if_any(keyed: Keyed, load: str, rejections: Rejections | None = None) -> DataFrame:
+    """The keyed DataFrame, or ``LoadRejected`` when a counter of its pass is non-zero.
+
+    With ``rejections`` the failing scope values are recorded and their rows
+    dropped instead.
+    """
+    if rejections is not None:
+        rejections.record(load, {k[0]: v for k, v in keyed.scope_totals.items()})
+        return rejections.keep(keyed.df)
     bad = {k: v for k, v in keyed.totals.items() if v}
     if bad:
         raise LoadRejected(load, bad)
@@ -53,37 +91,52 @@ def _count_bad(cond: F.Column) -> F.Column:
     return F.count_if(cond).cast("long")
 
 
-def dim_date(raw: DataFrame) -> DataFrame:
+def dim_date(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
     """Distinct non-blank sale dates with key and calendar parts.
 
     Only observed dates: no gaps are filled and product dates are not used.
     Distinct texts are found first, so each spelling is parsed once.
     """
-    texts = raw.where(not_blank("sale_date")).select("sale_date").distinct()
-    require_none(texts, [("sale_date", bad_date("sale_date"))], "dim_date")
-    dates = texts.select(parse_date("sale_date").alias("full_date")).distinct()
+    sc = _scope_cols(scope)
+    texts = raw.where(not_blank("sale_date")).select(*sc, "sale_date").distinct()
+    if rejections is not None and scope:
+        bad = texts.groupBy(scope).agg(_count_bad(bad_date("sale_date")).alias("bad_sale_date")).collect()
+        rejections.record("dim_date", {r[scope]: {"bad_sale_date": r["bad_sale_date"]} for r in bad})
+        texts = rejections.keep(texts)
+    else:
+        require_none(texts, [("sale_date", bad_date("sale_date"))], "dim_date")
+    dates = texts.select(*sc, parse_date("sale_date").alias("full_date")).distinct()
     parts = calendar_parts("full_date")
     return dates.select(
+        *sc,
         date_key("full_date").alias("date_key"),
         "full_date",
         *[parts[p].alias(p) for p in ("year", "quarter", "month", "day", "day_of_week")],
     )
 
 
-def _value_dimension(raw: DataFrame, column: str, key_col: str) -> DataFrame:
-    values = raw.where(not_blank(column)).select(F.col(column).alias("category_name")).distinct()
-    keyed = bucketed_keys(values, ["category_name"], prefix_bucket("category_name", NAME_BUCKET_CHARS), key_col)
-    return keyed.df
+def _value_dimension(raw: DataFrame, column: str, key_col: str, scope: str | None) -> DataFrame:
+    sc = _scope_cols(scope)
+    values = raw.where(not_blank(column)).select(*sc, F.col(column).alias("category_name")).distinct()
+    keyed = bucketed_keys(
+        values,
+        ["category_name"],
+        prefix_bucket("category_name", NAME_BUCKET_CHARS),
+        key_col,
+        group_cols=sc,
+        restart_cols=sc,
+    )
+    return keyed.df.select(*sc, key_col, "category_name")
 
 
-def dim_product_category(raw: DataFrame) -> DataFrame:
+def dim_product_category(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
     """One member per distinct non-blank product_category, keyed in binary name order."""
-    return _value_dimension(raw, "product_category", "product_category_key")
+    return _value_dimension(raw, "product_category", "product_category_key", scope)
 
 
-def dim_pet_category(raw: DataFrame) -> DataFrame:
+def dim_pet_category(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
     """One member per distinct non-blank pet_category, keyed in binary name order."""
-    return _value_dimension(raw, "pet_category", "pet_category_key")
+    return _value_dimension(raw, "pet_category", "pet_category_key", scope)
 
 
 CUSTOMER_ATTRIBUTES = {
@@ -116,16 +169,19 @@ def _scoped_dimension(
     candidate_rules: dict[str, F.Column],
     member_rules: dict[str, F.Column],
     load: str,
+    scope: str | None = None,
+    rejections: Rejections | None = None,
 ) -> DataFrame:
     """First raw row per (source_file, integer id), keyed by file then id.
 
     Malformed candidate values are counted in the deduplicating aggregate and
     member rules in the key-counting job, so the load takes two passes.
     """
+    sc = _scope_cols(scope)
     cand = raw.where(not_blank(id_column)).withColumn(_ORDER, _raw_order())
     members = first_per_key(
         cand,
-        ["source_file", parse_int(id_column).alias(id_name)],
+        [*sc, "source_file", parse_int(id_column).alias(id_name)],
         _ORDER,
         attrs,
         extra_aggs={name: _count_bad(rule) for name, rule in candidate_rules.items()},
@@ -133,12 +189,18 @@ def _scoped_dimension(
     checks = {name: F.sum(name) for name in candidate_rules}
     checks.update({name: _count_bad(rule) for name, rule in member_rules.items()})
     keyed = bucketed_keys(
-        members, [id_name], id_bucket(id_name), key_col, group_cols=["source_file"], extra_aggs=checks
+        members,
+        [id_name],
+        id_bucket(id_name),
+        key_col,
+        group_cols=[*sc, "source_file"],
+        extra_aggs=checks,
+        restart_cols=sc,
     )
-    return reject_if_any(keyed, load).select(key_col, "source_file", id_name, *attrs)
+    return reject_if_any(keyed, load, rejections).select(*sc, key_col, "source_file", id_name, *attrs)
 
 
-def dim_customer(raw: DataFrame) -> DataFrame:
+def dim_customer(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
     """First raw row per (source_file, integer sale_customer_id).
 
     Rejects a candidate whose id or age is not an integer, and a member whose
@@ -155,10 +217,12 @@ def dim_customer(raw: DataFrame) -> DataFrame:
         {"bad_customer_id": bad_int("sale_customer_id"), "bad_customer_age": bad_int("customer_age")},
         {"negative_age": F.col("age") < 0},
         "dim_customer",
+        scope,
+        rejections,
     )
 
 
-def dim_seller(raw: DataFrame) -> DataFrame:
+def dim_seller(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
     """First raw row per (source_file, integer sale_seller_id)."""
     return _scoped_dimension(
         raw,
@@ -169,6 +233,8 @@ def dim_seller(raw: DataFrame) -> DataFrame:
         {"bad_seller_id": bad_int("sale_seller_id")},
         {},
         "dim_seller",
+        scope,
+        rejections,
     )
 
 
@@ -190,25 +256,37 @@ def supplier_natural_key() -> F.Column:
     return content_hash(SUPPLIER_HASH_COLUMNS)
 
 
-def _hash_dimension(raw: DataFrame, hash_expr: F.Column, key_name: str, key_col: str, attrs: dict) -> DataFrame:
+def _hash_dimension(
+    raw: DataFrame, hash_expr: F.Column, key_name: str, key_col: str, attrs: dict, scope: str | None
+) -> DataFrame:
+    sc = _scope_cols(scope)
     members = first_per_key(
         raw.withColumn(_ORDER, _raw_order()),
-        [hash_expr.alias(key_name)],
+        [*sc, hash_expr.alias(key_name)],
         _ORDER,
         attrs,
     ).drop(_ORDER)
-    keyed = bucketed_keys(members, [key_name], prefix_bucket(key_name, HASH_BUCKET_CHARS), key_col)
-    return keyed.df.select(key_col, key_name, *attrs)
+    keyed = bucketed_keys(
+        members,
+        [key_name],
+        prefix_bucket(key_name, HASH_BUCKET_CHARS),
+        key_col,
+        group_cols=sc,
+        restart_cols=sc,
+    )
+    return keyed.df.select(*sc, key_col, key_name, *attrs)
 
 
-def dim_store(raw: DataFrame) -> DataFrame:
+def dim_store(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
     """One member per distinct store hash across files, from its first raw row."""
-    return _hash_dimension(raw, store_natural_key(), "store_natural_key", "store_key", STORE_ATTRIBUTES)
+    return _hash_dimension(raw, store_natural_key(), "store_natural_key", "store_key", STORE_ATTRIBUTES, scope)
 
 
-def dim_supplier(raw: DataFrame) -> DataFrame:
+def dim_supplier(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
     """One member per distinct supplier hash across files, from its first raw row."""
-    return _hash_dimension(raw, supplier_natural_key(), "supplier_natural_key", "supplier_key", SUPPLIER_ATTRIBUTES)
+    return _hash_dimension(
+        raw, supplier_natural_key(), "supplier_natural_key", "supplier_key", SUPPLIER_ATTRIBUTES, scope
+    )
 
 
 PRODUCT_COLUMNS = (
@@ -255,18 +333,21 @@ PRODUCT_MEMBER_RULES = {
 }
 
 
-def product_candidates(raw: DataFrame, product_categories: DataFrame, pet_categories: DataFrame) -> DataFrame:
+def product_candidates(
+    raw: DataFrame, product_categories: DataFrame, pet_categories: DataFrame, scope: str | None = None
+) -> DataFrame:
     """Raw rows that may define a product: a non-blank id and two member categories.
 
     A category is a member exactly when it equals a category_name of the
     dimension; the semi joins run against the small category dimensions,
     which adaptive execution broadcasts.
     """
+    sc = _scope_cols(scope)
     cand = raw.where(not_blank("sale_product_id"))
-    pc = product_categories.select(F.col("category_name").alias("product_category"))
-    pet = pet_categories.select(F.col("category_name").alias("pet_category"))
-    cand = cand.join(pc, "product_category", "left_semi")
-    return cand.join(pet, "pet_category", "left_semi")
+    pc = product_categories.select(*sc, F.col("category_name").alias("product_category"))
+    pet = pet_categories.select(*sc, F.col("category_name").alias("pet_category"))
+    cand = cand.join(pc, [*sc, "product_category"], "left_semi")
+    return cand.join(pet, [*sc, "pet_category"], "left_semi")
 
 
 def dim_product(
@@ -274,6 +355,8 @@ def dim_product(
     product_categories: DataFrame,
     pet_categories: DataFrame,
     suppliers: DataFrame,
+    scope: str | None = None,
+    rejections: Rejections | None = None,
 ) -> DataFrame:
     """First candidate row per (source_file, integer sale_product_id), typed.
 
@@ -283,7 +366,8 @@ def dim_product(
     nothing. Rejects candidates whose typed values do not parse, and members
     with a rating outside 0..5 or a negative price, stock, weight or reviews.
     """
-    cand = product_candidates(raw, product_categories, pet_categories).withColumn(_ORDER, _raw_order())
+    sc = _scope_cols(scope)
+    cand = product_candidates(raw, product_categories, pet_categories, scope).withColumn(_ORDER, _raw_order())
     attrs = {
         "product_name": "product_name",
         "product_category": "product_category",
@@ -304,7 +388,7 @@ def dim_product(
     }
     members = first_per_key(
         cand,
-        ["source_file", parse_int("sale_product_id").alias("source_product_id")],
+        [*sc, "source_file", parse_int("sale_product_id").alias("source_product_id")],
         _ORDER,
         attrs,
         extra_aggs={name: _count_bad(rule()) for name, rule in PRODUCT_CANDIDATE_RULES.items()},
@@ -316,11 +400,17 @@ def dim_product(
         ["source_product_id"],
         id_bucket("source_product_id"),
         "product_key",
-        group_cols=["source_file"],
+        group_cols=[*sc, "source_file"],
         extra_aggs=checks,
+        restart_cols=sc,
+    )
+    products = reject_if_any(keyed, "dim_product", rejections)
+    on_scope = [(c, c) for c in sc]
+    products = lookup_key(
+        products, product_categories, [*on_scope, ("product_category", "category_name")], "product_category_key"
+    )
+    products = lookup_key(products, pet_categories, [*on_scope, ("pet_category", "category_name")], "pet_category_key")
+    products = lookup_key(
+        products, suppliers, [*on_scope, ("supplier_natural_key", "supplier_natural_key")], "supplier_key"
     )
-    products = reject_if_any(keyed, "dim_product")
-    products = lookup_key(products, product_categories, [("product_category", "category_name")], "product_category_key")
-    products = lookup_key(products, pet_categories, [("pet_category", "category_name")], "pet_category_key")
-    products = lookup_key(products, suppliers, [("supplier_natural_key", "supplier_natural_key")], "supplier_key")
-    return products.select(*PRODUCT_COLUMNS)
+    return products.select(*sc, *PRODUCT_COLUMNS)

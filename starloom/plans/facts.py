@@ -10,7 +10,7 @@ from starloom.functions.dates import date_key
 from starloom.functions.text import is_blank, not_blank
 from starloom.operators.keys import bucketed_keys, id_bucket
 from starloom.operators.lookups import lookup_key
-from starloom.plans.dimensions import reject_if_any, store_natural_key
+from starloom.plans.dimensions import Rejections, reject_if_any, store_natural_key
 
 FACT_COLUMNS = (
     "sale_key",
@@ -33,12 +33,16 @@ def resolved_sales(
     sellers: DataFrame,
     products: DataFrame,
     stores: DataFrame,
+    scope: str | None = None,
 ) -> DataFrame:
     """Raw sales with a non-blank id joined to their four dimension keys, typed.
 
     The text of the typed columns is kept for validation.
     """
+    sc = [scope] if scope else []
+    on_scope = [(c, c) for c in sc]
     sales = raw.where(not_blank("id")).select(
+        *sc,
         "source_file",
         "id",
         "sale_date",
@@ -50,10 +54,11 @@ def resolved_sales(
         parse_int("sale_product_id").alias("prod_id"),
         store_natural_key().alias("store_hash"),
     )
-    sales = lookup_key(sales, customers, [("source_file", "source_file"), ("cust_id", "source_customer_id")], "customer_key")
-    sales = lookup_key(sales, sellers, [("source_file", "source_file"), ("sell_id", "source_seller_id")], "seller_key")
-    sales = lookup_key(sales, products, [("source_file", "source_file"), ("prod_id", "source_product_id")], "product_key")
-    sales = lookup_key(sales, stores, [("store_hash", "store_natural_key")], "store_key")
+    scoped_file = [*on_scope, ("source_file", "source_file")]
+    sales = lookup_key(sales, customers, [*scoped_file, ("cust_id", "source_customer_id")], "customer_key")
+    sales = lookup_key(sales, sellers, [*scoped_file, ("sell_id", "source_seller_id")], "seller_key")
+    sales = lookup_key(sales, products, [*scoped_file, ("prod_id", "source_product_id")], "product_key")
+    sales = lookup_key(sales, stores, [*on_scope, ("store_hash", "store_natural_key")], "store_key")
     return sales.select(
         "*",
         parse_int("id").alias("source_sale_id"),
@@ -77,16 +82,27 @@ def _fact_rules() -> dict[str, F.Column]:
         "negative_quantity": bad(F.col("qty") < 0),
         "negative_price": bad(F.col("unit_price") < 0),
         "negative_total": bad(F.col("sale_total_amount") < 0),
+        "__rows": F.count(F.lit(1)).cast("long"),
         "__distinct_ids": F.count_distinct("source_sale_id").cast("long"),
     }
 
 
+def _repeats(counters: dict[str, int]) -> dict[str, int]:
+    """Replace the row and distinct-id counts by the number of repeated ids."""
+    rows = counters.pop("__rows")
+    distinct = counters.pop("__distinct_ids")
+    counters["repeated_source_sale_id"] = rows - distinct - counters["bad_sale_id"]
+    return counters
+
+
 def fact_sales(
     raw: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
     products: DataFrame,
     stores: DataFrame,
+    scope: str | None = None,
+    rejections: Rejections | None = None,
 ) -> DataFrame:
     """One fact row per raw sale that resolves its customer, seller, product and store.
 
@@ -101,20 +117,23 @@ def fact_sales(
     in the job that counts the key buckets: an id always falls in the same
     bucket, so distinct ids per bucket add up to the distinct keys.
     """
-    typed = resolved_sales(raw, customers, sellers, products, stores)
+    sc = [scope] if scope else []
+    typed = resolved_sales(raw, customers, sellers, products, stores, scope)
     keyed = bucketed_keys(
         typed,
         ["source_sale_id"],
         id_bucket("source_sale_id"),
         "sale_key",
         key_type="long",
-        group_cols=["source_file"],
+        group_cols=[*sc, "source_file"],
         extra_aggs=_fact_rules(),
+        restart_cols=sc,
     )
-    distinct = keyed.totals.pop("__distinct_ids")
-    keyed.totals["repeated_source_sale_id"] = keyed.rows - distinct - keyed.totals["bad_sale_id"]
-    facts = reject_if_any(keyed, "fact_sales")
+    keyed.totals = _repeats(keyed.totals)
+    keyed.scope_totals = {k: _repeats(v) for k, v in keyed.scope_totals.items()}
+    facts = reject_if_any(keyed, "fact_sales", rejections)
     return facts.select(
+        *sc,
         "sale_key",
         "source_file",
         "source_sale_id",

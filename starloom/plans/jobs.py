@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import dimensions as D
+from starloom.plans.dimensions import Rejections
 from starloom.plans import marts, quality, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import fact_sales as _fact_sales
@@ -69,10 +70,10 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return csv_text.scan(export_blobs(spark, folder))
 
 
-def stage_folder_raw(blobs: DataFrame, imported_at=None) -> DataFrame:
+def stage_folder_raw(blobs: DataFrame, imported_at=None, rejections=None) -> DataFrame:
     """Raw rows of each blob folder: numbering restarts per folder, blanks nulled."""
     ts = imported_at or run_timestamp()
-    rows = blank_numeric_to_null(csv_text.scan(blobs))
+    rows = blank_numeric_to_null(csv_text.scan(blobs, rejections=rejections))
     numbered = number_raw_rows(rows, group_col="folder")
     return numbered.withColumn("imported_at", F.lit(ts).cast("timestamp")).select("folder", *RAW_COLUMNS)
 
@@ -92,6 +93,21 @@ def raw_stage_csv(spark: SparkSession, folder: str) -> DataFrame:
 # --- whole warehouse builds -----------------------------------------------------
 
 
+def folder_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build one warehouse per blob drop folder, all folders in one pass.
+
+    Every load is scoped by folder, so keys restart in each folder's
+    warehouse; a folder whose load breaks a rule is left out while the others
+    publish. Output: (folder, table_name, row_count) for the ten tables.
+    """
+    blobs = export_blobs(spark, folder)
+    rejections = Rejections("folder")
+    root = f"{publish.warehouse_root(spark)}/folder_warehouses"
+    built = publish.build_per_scope(spark, stage_folder_raw(blobs, rejections=rejections), "folder", root, rejections)
+    folders = csv_text.discover(blobs).select("folder").distinct()
+    return publish.scoped_row_counts(built, folders, "folder", rejections)
+
+
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish the whole warehouse from the export drop; ten row counts."""
     done = publish.build_and_publish(spark, export_records(spark, folder))

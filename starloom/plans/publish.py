@@ -37,6 +37,7 @@ from starloom.plans import quality, validation
 from starloom.plans.staging import number_raw_rows, raw_rows, run_timestamp
 from starloom.plans.warehouse import build_warehouse
 from starloom.schema import PUBLISHED_TABLES, RAW_COLUMNS, RAW_TABLE
+from starloom.sources.filesystem import create_text, list_names, read_text
 
 WAREHOUSE_DIR_CONF = "starloom.warehouse.dir"
 
@@ -73,39 +74,6 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new file holding ``text``; fails if the file exists."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    jvm = spark.sparkContext._jvm
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def _list(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
-
-
 def table_path(run_dir: str, table: str) -> str:
     """Folder of a published table name such as 'dw.dim_date' within a run."""
     namespace, name = table.split(".")
@@ -125,10 +93,10 @@ class Published:
 def latest_published(spark: SparkSession, root: str | None = None) -> Published | None:
     """The most recently published run, or None before the first publish."""
     root = root or warehouse_root(spark)
-    names = [n for n in _list(spark, f"{root}/manifests") if n.endswith(".json")]
+    names = [n for n in list_names(spark, f"{root}/manifests") if n.endswith(".json")]
     if not names:
         return None
-    doc = json.loads(_read_text(spark, f"{root}/manifests/{names[-1]}"))
+    doc = json.loads(read_text(spark, f"{root}/manifests/{names[-1]}"))
     return Published(doc["run_id"], doc["run_dir"], doc["tables"], doc["published_at"])
 
 
@@ -172,14 +140,14 @@ def publish_per_partition(df: DataFrame, root: str, partition_col: str) -> DataF
     back = spark.read.schema(df.schema).parquet(run_dir).select(*df.columns)
     values = sorted(r[0] for r in back.select(partition_col).distinct().collect())
     doc = {"run_id": run_id, "run_dir": run_dir, "partition_column": partition_col, "values": values}
-    _write_text(spark, f"{root}/manifests/{_stamp()}-{run_id}.json", json.dumps(doc, indent=2))
+    create_text(spark, f"{root}/manifests/{_stamp()}-{run_id}.json", json.dumps(doc, indent=2))
     return back
 
 
 def current_partition_table(spark: SparkSession, root: str, value: str) -> DataFrame | None:
     """The published table of one partition value, or None if never published."""
-    for name in reversed([n for n in _list(spark, f"{root}/manifests") if n.endswith(".json")]):
-        doc = json.loads(_read_text(spark, f"{root}/manifests/{name}"))
+    for name in reversed([n for n in list_names(spark, f"{root}/manifests") if n.endswith(".json")]):
+        doc = json.loads(read_text(spark, f"{root}/manifests/{name}"))
         if value in doc["values"]:
             run = spark.read.parquet(doc["run_dir"])
             return run.where(F.col(doc["partition_column"]) == value)
@@ -266,13 +234,60 @@ def build_and_publish(
     tables["mart.quality_report"] = report_path
     published_at = _stamp()
     doc = {"run_id": run_id, "run_dir": run_dir, "tables": tables, "published_at": published_at}
-    _write_text(spark, f"{root}/manifests/{published_at}-{run_id}.json", json.dumps(doc, indent=2))
+    create_text(spark, f"{root}/manifests/{published_at}-{run_id}.json", json.dumps(doc, indent=2))
     notify("published")
     if register:
         _register(spark, tables)
     return Published(run_id, run_dir, tables, published_at)
 
 
+def build_per_scope(
+    spark: SparkSession,
+    raw: DataFrame,
+    scope: str,
+    root: str,
+    rejections,
+) -> dict[str, DataFrame]:
+    """Build and write one warehouse per value of ``scope``, all in one pass.
+
+    Each table is written to a fresh run folder partitioned by the scope
+    column and read back before the loads that depend on it. A manifest then
+    names the run for every scope value that passed all its loads; values
+    recorded in ``rejections`` are left out of the manifest.
+    """
+    run_id = _new_run_id()
+    run_dir = f"{root}/runs/{run_id}"
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        path = f"{run_dir}/{name}"
+        df.write.mode("errorifexists").partitionBy(scope).parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    built = {RAW_TABLE: stage("mock_data", raw)}
+    wh = build_warehouse(built[RAW_TABLE], stage, scope=scope, rejections=rejections)
+    built.update({f"dw.{name}": df for name, df in wh.items()})
+    passed = sorted(
+        r[0] for r in rejections.keep(built[RAW_TABLE]).select(scope).distinct().collect()
+    )
+    doc = {"run_id": run_id, "run_dir": run_dir, "partition_column": scope, "values": passed}
+    create_text(spark, f"{root}/manifests/{_stamp()}-{run_id}.json", json.dumps(doc, indent=2))
+    return built
+
+
+def scoped_row_counts(built: dict[str, DataFrame], scopes: DataFrame, scope: str, rejections) -> DataFrame:
+    """(scope, table_name, row_count) for every scope value that passed, 0 for empty tables."""
+    names = list(PUBLISHED_TABLES)
+    grid = rejections.keep(scopes).select(scope, F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"))
+    counts = None
+    for name in names:
+        part = built[name].groupBy(scope).agg(F.count(F.lit(1)).alias("row_count")).withColumn(
+            "table_name", F.lit(name)
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    joined = grid.join(counts, [scope, "table_name"], "left")
+    return joined.select(scope, "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
+
+
 def published_row_counts(spark: SparkSession, published: Published) -> DataFrame:
     """(table_name, row_count) of the ten published tables, in load order."""
     parts = [

@@ -53,17 +53,25 @@ INDEPENDENT_LOADS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def build_dimensions(raw: DataFrame, stage: Stage = _lazy, parallel: int = 4) -> dict[str, DataFrame]:
+def build_dimensions(
+    raw: DataFrame,
+    stage: Stage = _lazy,
+    parallel: int = 4,
+    scope: str | None = None,
+    rejections: D.Rejections | None = None,
+) -> dict[str, DataFrame]:
     """The seven dimensions that depend on raw rows only, plus products.
 
     ``stage(name, df)`` is applied to each table as it is built and its
     result is what later loads read. The independent loads submit their
     Spark jobs from ``parallel`` driver threads, so the cluster works on
     several of them at once; any rejection is raised after all have finished.
+    With ``scope`` one warehouse is built per scope value (see
+    ``starloom.plans.dimensions``).
     """
 
     def load(name: str) -> DataFrame:
-        return stage(name, INDEPENDENT_LOADS[name](raw))
+        return stage(name, INDEPENDENT_LOADS[name](raw, scope, rejections))
 
     if parallel > 1:
         with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -72,19 +80,31 @@ def build_dimensions(raw: DataFrame, stage: Stage = _lazy, parallel: int = 4) ->
     else:
         wh = {name: load(name) for name in INDEPENDENT_LOADS}
     wh["dim_product"] = stage(
-        "dim_product", D.dim_product(raw, wh["dim_product_category"], wh["dim_pet_category"], wh["dim_supplier"])
+        "dim_product",
+        D.dim_product(
+            raw, wh["dim_product_category"], wh["dim_pet_category"], wh["dim_supplier"], scope, rejections
+        ),
     )
     return wh
 
 
-def build_warehouse(raw: DataFrame, stage: Stage = _lazy) -> dict[str, DataFrame]:
+def build_warehouse(
+    raw: DataFrame,
+    stage: Stage = _lazy,
+    scope: str | None = None,
+    rejections: D.Rejections | None = None,
+) -> dict[str, DataFrame]:
     """All nine warehouse tables from raw rows, in ``TABLE_ORDER``.
 
-    Raises ``LoadRejected`` as soon as one load breaks a rule.
+    Raises ``LoadRejected`` as soon as one load breaks a rule, unless a
+    ``rejections`` collector is given for a scoped build.
     """
-    wh = build_dimensions(raw, stage)
+    wh = build_dimensions(raw, stage, scope=scope, rejections=rejections)
     wh["fact_sales"] = stage(
-        "fact_sales", fact_sales(raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"])
+        "fact_sales",
+        fact_sales(
+            raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"], scope, rejections
+        ),
     )
     return {name: wh[name] for name in TABLE_ORDER}
 

@@ -20,6 +20,13 @@ assignment yields the same rows.
 
 The same count job can evaluate extra aggregates (validation counters), so a
 load is keyed and checked in one pass.
+
+When the order within a group is one integer column (record numbers, say),
+the count job also checks each bucket for contiguous, unique values. In such
+a bucket the position of a row is its value minus the bucket's minimum, so
+its key is computed in place with no shuffle; only irregular buckets go
+through the window. For a raw table whose record numbers run 1..n per file
+this keys every row without moving it.
 """
 
 from __future__ import annotations
@@ -41,6 +48,8 @@ OFFSET_BROADCAST_ROWS = 200_000
 
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
+_LOW = "__low"
+_DENSE = "__dense"
 
 
 def id_bucket(col: str | Column) -> Column:
@@ -81,21 +90,32 @@ def bucketed_keys(
     group_cols: Sequence[str] = (),
     extra_aggs: Mapping[str, Column] | None = None,
     restart_cols: Sequence[str] = (),
+    positional: bool = False,
 ) -> Keyed:
     """Number the rows 1..N in (group_cols, order_cols) order as ``key_col``.
 
     ``bucket`` must never decrease along ``order_cols`` within a group.
     ``restart_cols``, a leading part of ``group_cols``, restart the numbering
     at 1 for each of their values (one warehouse per folder, say).
+    ``positional`` says that ``order_cols`` is one integer column whose
+    contiguous, unique buckets may be keyed in place.
     ``extra_aggs`` are evaluated in the counting job and summed over all
     buckets into ``Keyed.totals``. The key column comes first in the result.
     """
     groups = list(group_cols)
     with_bucket = df.withColumn(_BUCKET, bucket)
     extras = dict(extra_aggs or {})
+    shape = []
+    if positional:
+        (order,) = order_cols
+        shape = [
+            F.min(order).cast("long").alias(_LOW),
+            F.max(order).cast("long").alias("__high"),
+            F.count_distinct(order).alias("__distinct"),
+        ]
     counts = (
         with_bucket.groupBy(*groups, _BUCKET)
-        .agg(F.count(F.lit(1)).alias("__n"), *[agg.alias(name) for name, agg in extras.items()])
+        .agg(F.count(F.lit(1)).alias("__n"), *shape, *[agg.alias(name) for name, agg in extras.items()])
         .collect()
     )
     part_keys = [*groups, _BUCKET]
@@ -108,7 +128,9 @@ def bucketed_keys(
         scope = tuple(row[k] for k in restart)
         if scope != current:
             current, running = scope, 0
-        offsets.append((*[row[k] for k in part_keys], running))
+        dense = positional and row[_LOW] is not None and row["__n"] == row["__distinct"] == row["__high"] - row[_LOW] + 1
+        low = row[_LOW] if positional else None
+        offsets.append((*[row[k] for k in part_keys], running, low, bool(dense)))
         running += int(row["__n"])
         largest = max(largest, running)
         per_scope = scope_totals.setdefault(scope, {name: 0 for name in extras})
@@ -119,12 +141,25 @@ def bucketed_keys(
         raise OverflowError(f"{largest} rows do not fit an int key {key_col}; use bigint")
     schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in with_bucket.select(*part_keys).schema.fields]
-        + [T.StructField(_OFFSET, T.LongType(), True)]
+        + [
+            T.StructField(_OFFSET, T.LongType(), True),
+            T.StructField(_LOW, T.LongType(), True),
+            T.StructField(_DENSE, T.BooleanType(), True),
+        ]
     )
     offset_df = df.sparkSession.createDataFrame(offsets, schema)
     if len(offsets) <= OFFSET_BROADCAST_ROWS:
         offset_df = F.broadcast(offset_df)
-    within = Window.partitionBy(*part_keys).orderBy(*order_cols)
     joined = with_bucket.join(offset_df, part_keys, "inner")
-    key = (F.col(_OFFSET) + F.row_number().over(within)).cast(key_type).alias(key_col)
-    return Keyed(joined.select(key, *df.columns), sum(int(r["__n"]) for r in counts), totals, scope_totals)
+    within = Window.partitionBy(*part_keys).orderBy(*order_cols)
+    ranked = (F.col(_OFFSET) + F.row_number().over(within)).cast(key_type).alias(key_col)
+    total_rows = sum(int(r["__n"]) for r in counts)
+    dense_rows = [o for o in offsets if o[-1]]
+    if not dense_rows:
+        return Keyed(joined.select(ranked, *df.columns), total_rows, totals, scope_totals)
+    (order,) = order_cols
+    in_place = (F.col(_OFFSET) + F.col(order).cast("long") - F.col(_LOW) + 1).cast(key_type).alias(key_col)
+    keyed = joined.where(F.col(_DENSE)).select(in_place, *df.columns)
+    if len(dense_rows) < len(offsets):
+        keyed = keyed.unionByName(joined.where(~F.col(_DENSE)).select(ranked, *df.columns))
+    return Keyed(keyed, total_rows, totals, scope_totals)

@@ -196,6 +196,7 @@ def _scoped_dimension(
         group_cols=[*sc, "source_file"],
         extra_aggs=checks,
         restart_cols=sc,
+        positional=True,
     )
     return reject_if_any(keyed, load, rejections).select(*sc, key_col, "source_file", id_name, *attrs)
 
@@ -403,6 +404,7 @@ def dim_product(
         group_cols=[*sc, "source_file"],
         extra_aggs=checks,
         restart_cols=sc,
+        positional=True,
     )
     products = reject_if_any(keyed, "dim_product", rejections)
     on_scope = [(c, c) for c in sc]

@@ -128,6 +128,7 @@ def fact_sales(
         group_cols=[*sc, "source_file"],
         extra_aggs=_fact_rules(),
         restart_cols=sc,
+        positional=True,
     )
     keyed.totals = _repeats(keyed.totals)
     keyed.scope_totals = {k: _repeats(v) for k, v in keyed.scope_totals.items()}

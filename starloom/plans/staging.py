@@ -51,7 +51,9 @@ def number_raw_rows(rows: DataFrame, group_col: str | None = None) -> DataFrame:
 
     With ``group_col`` (a folder) the numbering restarts at 1 in each group.
     Record numbers are bucketed by their high bits, so one very large file
-    is numbered by many tasks; repeated copies of a record get consecutive ids.
+    is numbered by many tasks; where a file's record numbers run without gaps
+    or repeats (the usual case) each id is computed in place with no shuffle.
+    Repeated copies of a record get consecutive ids.
     """
     groups = [group_col] if group_col else []
     keyed = bucketed_keys(
@@ -62,6 +64,7 @@ def number_raw_rows(rows: DataFrame, group_col: str | None = None) -> DataFrame:
         key_type="long",
         group_cols=[*groups, "source_file"],
         restart_cols=groups,
+        positional=True,
     )
     return keyed.df
 

@@ -57,3 +57,18 @@ def test_first_per_key_keeps_the_whole_earliest_row(spark):
     df = spark.createDataFrame(rows, "key string, ord int, a string, b string")
     got = first_per_key(df, ["key"], "ord", {"a": "a", "b": "b"}).orderBy("key").collect()
     assert [tuple(r) for r in got] == [("j", 2, "only", "y"), ("k", 1, "early", None)]
+
+
+@pytest.mark.parametrize("gaps", [False, True])
+def test_positional_keys_equal_global_row_number(spark, gaps):
+    # Contiguous record numbers per file are keyed in place; a gap or a
+    # repeated number sends that bucket through the window instead.
+    rows = [(f, n) for f in ("a", "b", "hot") for n in range(1, (700_000 if f == "hot" else 50))]
+    if gaps:
+        rows = [r for r in rows if r[1] != 7] + [("b", 3)]
+    df = spark.createDataFrame(rows, "f string, n int")
+    keyed = bucketed_keys(df, ["n"], id_bucket("n"), "k", key_type="long", group_cols=["f"], positional=True).df
+    got = sorted((r.f, r.n, r.k) for r in keyed.collect())
+    ordered = sorted(rows)
+    assert [k for _, _, k in got] == list(range(1, len(rows) + 1))
+    assert [(f, n) for f, n, _ in got] == ordered

@@ -27,6 +27,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,16 +112,13 @@ def read_published(spark: SparkSession, table: str, root: str | None = None) ->
 def write_raw(raw: DataFrame, path: str) -> DataFrame:
     """Write the raw table laid out by source file, and read it back.
 
-    Range partitioning on (source_file, source_row_number) keeps each file's
-    records together and in order, so Parquet statistics prune by file,
-    while a very large file still spreads over several output files.
+    Each output file is sorted by (source_file, source_row_number), so its
+    row groups hold runs of one source file and Parquet min/max statistics
+    prune reads by file. Records reach the writer a file at a time (a CSV
+    file is one scan task), so no shuffle is needed for this layout, and a
+    very large file still spreads over the tasks that read it.
     """
-    (
-        raw.repartitionByRange("source_file", "source_row_number")
-        .sortWithinPartitions("source_file", "source_row_number")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    raw.sortWithinPartitions("source_file", "source_row_number").write.mode("errorifexists").parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 
@@ -162,17 +160,21 @@ def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def _constraint_violations(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Non-zero counters of the not-null, unique, range and foreign-key jobs."""
-    found: dict[str, int] = {}
+def _constraint_violations(tables: dict[str, DataFrame], pool: ThreadPoolExecutor) -> dict[str, int]:
+    """Non-zero counters of the not-null, unique, range and foreign-key jobs.
+
+    The four jobs only read written tables, so they run side by side.
+    """
     checks = (
         (validation.validate_not_null(tables), ("table_name", "column_name")),
         (validation.validate_unique(tables), ("table_name", "key_columns")),
         (validation.validate_check(tables), ("table_name", "column_name")),
         (validation.validate_foreign_key(tables), ("child_table", "child_column")),
     )
-    for df, labels in checks:
-        for row in df.where(F.col("violations") > 0).collect():
+    futures = [(pool.submit(df.where(F.col("violations") > 0).collect), labels) for df, labels in checks]
+    found: dict[str, int] = {}
+    for future, labels in futures:
+        for row in future.result():
             found[".".join(str(row[c]) for c in labels)] = int(row["violations"])
     return found
 
@@ -223,11 +225,15 @@ def build_and_publish(
         return spark.read.parquet(path)
 
     wh = build_warehouse(raw, stage)
-    broken = _constraint_violations(wh)
+    report_path = f"{run_dir}/mart/quality_report"
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        # The report is written while the constraints are counted; it is
+        # published only if they all hold.
+        report = pool.submit(quality.quality_report(raw, wh).coalesce(1).write.mode("errorifexists").parquet, report_path)
+        broken = _constraint_violations(wh, pool)
+        report.result()
     if broken:
         raise LoadRejected("warehouse constraints", broken)
-    report_path = f"{run_dir}/mart/quality_report"
-    quality.quality_report(raw, wh).coalesce(1).write.mode("errorifexists").parquet(report_path)
     notify("mart.quality_report")
 
     tables = {name: table_path(run_dir, name) for name in PUBLISHED_TABLES}

@@ -183,3 +183,15 @@ def dropped_sales(raw_numbered: DataFrame, products: DataFrame) -> DataFrame:
         joined.select("raw_row_id", "source_file", "source_row_number", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def dropped_sales_by_reason(dropped: DataFrame) -> DataFrame:
+    """(source_file, reason, dropped): how many sales each file loses and why.
+
+    A partial aggregate over the dropped rows; ordered by file, then reason.
+    """
+    return (
+        dropped.groupBy("source_file", "reason")
+        .agg(F.count(F.lit(1)).alias("dropped"))
+        .orderBy("source_file", "reason")
+    )

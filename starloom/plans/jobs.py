@@ -17,6 +17,7 @@ from starloom.plans import dimensions as D
 from starloom.plans.dimensions import Rejections
 from starloom.plans import marts, quality, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
+from starloom.plans.facts import dropped_sales_by_reason as _dropped_by_reason
 from starloom.plans.facts import fact_sales as _fact_sales
 from starloom.plans.staging import blank_numeric_to_null, number_raw_rows, raw_rows, run_timestamp, stage_raw
 from starloom.operators.staging import Scratch
@@ -190,6 +191,13 @@ def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _dropped_sales(number_raw_rows(raw), wh["dim_product"])
 
 
+def dropped_sales_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file and reason, the number of raw sales the fact load leaves out."""
+    raw = _raw(spark, folder)
+    wh = build_dimensions(raw, parquet_stage(_run_dir(spark, "dropped-by-reason")))
+    return _dropped_by_reason(_dropped_sales(number_raw_rows(raw), wh["dim_product"]))
+
+
 # --- marts and reports of a fresh build ---------------------------------------
 
 

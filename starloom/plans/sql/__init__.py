@@ -74,6 +74,17 @@ def names() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != "raw_rows")
 
 
+def with_tables(tables: list[str]) -> str:
+    """A WITH clause defining ``raw`` and the given built tables, for ad hoc queries."""
+    deps: list[str] = []
+    for t in tables:
+        _needs(t, deps)
+        if t not in deps:
+            deps.append(t)
+    ctes = [("raw", _read("raw_rows")[1])] + [(d, _body(d)) for d in deps]
+    return "WITH " + ",\n".join(f"{n} AS (\n{sql}\n)" for n, sql in ctes)
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for job ``name``."""
     headers, _ = _read(name)

@@ -1,0 +1,20 @@
+-- needs: dim_product
+-- Dropped raw sales counted per source file and reason.
+SELECT source_file, reason, CAST(count(*) AS BIGINT) AS dropped
+FROM (
+    SELECT
+        r.source_file,
+        CASE
+            WHEN r.id IS NULL OR r.id = '' THEN 'blank_sale_id'
+            WHEN r.sale_customer_id IS NULL THEN 'blank_customer_id'
+            WHEN r.sale_seller_id IS NULL THEN 'blank_seller_id'
+            WHEN r.sale_product_id IS NULL THEN 'blank_product_id'
+            WHEN p.product_key IS NULL THEN 'product_not_loaded'
+        END AS reason
+    FROM raw r
+    LEFT JOIN dim_product p
+        ON p.source_file = r.source_file AND p.source_product_id = TRY_CAST(r.sale_product_id AS INTEGER)
+)
+WHERE reason IS NOT NULL
+GROUP BY source_file, reason
+ORDER BY source_file, reason

@@ -50,3 +50,8 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_medium() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_odd() -> str:
+    return os.path.join(data_root(), "odd")

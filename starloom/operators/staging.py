@@ -1,19 +1,16 @@
-"""Staged intermediates: where a job writes what it must read back unchanged.
-
-Some results must be computed exactly once, for example rows numbered after
-a sampled range partitioning, whose bounds can differ between two
-evaluations. Such a DataFrame is written as Parquet to a fresh folder and
-read back; the folder lives under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``) unless the caller gives another shared folder.
-Reading Parquet back also cuts the lineage, so a lost executor never
-recomputes the numbering.
+"""Scratch folders for tables a job writes and reads back within one run.
+
+A job that stages tables (a fresh warehouse built for one report, say) writes
+them under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
+in a folder of its own. Reading the written Parquet back cuts the lineage, so
+a lost executor recomputes at most the table being written.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_scratch_root(spark: SparkSession) -> str:
@@ -33,27 +30,8 @@ def shared_scratch_root(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A fresh folder, unique to one job run, for staged intermediates."""
+    """A fresh folder, unique to one job run; nothing in it is overwritten."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str = "job"):
         base = (root or shared_scratch_root(spark)).rstrip("/")
-        self.spark = spark
         self.root = f"{base}/starloom-{name}-{uuid.uuid4().hex}"
-        self._count = 0
-
-    def path(self, label: str) -> str:
-        self._count += 1
-        return f"{self.root}/{self._count:03d}-{label}"
-
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` once to a new folder and return it read back."""
-        return materialize(df, self.path(label))
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and read it back.
-
-    The folder must not exist yet; nothing is ever overwritten or removed.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -12,21 +12,6 @@ from starloom.operators.keys import bucketed_keys, id_bucket
 from starloom.operators.lookups import lookup_key
 from starloom.plans.dimensions import Rejections, reject_if_any, store_natural_key
 
-FACT_COLUMNS = (
-    "sale_key",
-    "source_file",
-    "source_sale_id",
-    "date_key",
-    "customer_key",
-    "seller_key",
-    "product_key",
-    "store_key",
-    "sale_quantity",
-    "unit_price",
-    "sale_total_amount",
-)
-
-
 def resolved_sales(
     raw: DataFrame,
     customers: DataFrame,

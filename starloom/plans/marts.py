@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-MART_COLUMNS_MONTH = ("year", "month", "sales_count", "units_sold", "total_sales_amount")
-MART_COLUMNS_CATEGORY = ("product_category", "pet_category", "sales_count", "units_sold", "total_sales_amount")
-
-
 def _per_key(fact: DataFrame, key: str) -> DataFrame:
     return (
         fact.where(F.col(key).isNotNull())
@@ -28,7 +24,7 @@ def _per_key(fact: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _totals(grouped) -> list:
+def _totals() -> list:
     return [
         F.sum("n").cast("long").alias("sales_count"),
         F.sum("units").cast("long").alias("units_sold"),
@@ -46,7 +42,7 @@ def sales_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     daily = _per_key(fact, "date_key")
     calendar = dim_date.select("date_key", "year", "month")
     joined = daily.join(calendar, "date_key")
-    out = joined.groupBy("year", "month").agg(*_totals(joined))
+    out = joined.groupBy("year", "month").agg(*_totals())
     return out.select(
         F.col("year").cast("smallint").alias("year"),
         F.col("month").cast("smallint").alias("month"),
@@ -76,7 +72,7 @@ def sales_by_category(
         .join(pc, "product_category_key")
         .join(pet, "pet_category_key")
     )
-    out = joined.groupBy("product_category", "pet_category").agg(*_totals(joined))
+    out = joined.groupBy("product_category", "pet_category").agg(*_totals())
     return out.orderBy("product_category", "pet_category")
 
 

@@ -163,5 +163,3 @@ WAREHOUSE_TABLES: tuple[str, ...] = (
     "dw.fact_sales",
 )
 PUBLISHED_TABLES: tuple[str, ...] = (RAW_TABLE,) + WAREHOUSE_TABLES
-
-MART_VIEWS: tuple[str, ...] = ("mart.sales_by_month", "mart.sales_by_category")

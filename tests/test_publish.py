@@ -79,3 +79,19 @@ def test_nightly_cutoff_takes_files_received_by_then(spark, sf_small, scratch_di
     some = publish.records_received_by(recs, files, times[len(times) // 2])
     names = {r.file_name for r in files.where(files.received_at <= times[len(times) // 2]).collect()}
     assert {r.file_name for r in some.select("file_name").distinct().collect()} <= names
+
+
+def test_readers_resolve_the_latest_published_tables(spark, sf_small, scratch_dir):
+    done = publish.build_and_publish(spark, export_records(spark, sf_small), root=scratch_dir, register=False)
+    facts = publish.read_published(spark, "dw.fact_sales", root=scratch_dir)
+    assert facts.count() == spark.read.parquet(done.tables["dw.fact_sales"]).count()
+
+
+def test_per_folder_tables_are_replaced_by_a_rerun(spark, scratch_dir):
+    first = spark.createDataFrame([("x", 1), ("y", 2)], "folder string, v int")
+    publish.publish_per_partition(first, scratch_dir, "folder")
+    again = spark.createDataFrame([("x", 3)], "folder string, v int")
+    publish.publish_per_partition(again, scratch_dir, "folder")
+    assert [r.v for r in publish.current_partition_table(spark, scratch_dir, "x").collect()] == [3]
+    assert [r.v for r in publish.current_partition_table(spark, scratch_dir, "y").collect()] == [2]
+    assert publish.current_partition_table(spark, scratch_dir, "z") is None

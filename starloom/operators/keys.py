@@ -91,6 +91,7 @@ def bucketed_keys(
     extra_aggs: Mapping[str, Column] | None = None,
     restart_cols: Sequence[str] = (),
     positional: bool = False,
+    staging=None,
 ) -> Keyed:
     """Number the rows 1..N in (group_cols, order_cols) order as ``key_col``.
 
@@ -98,12 +99,16 @@ def bucketed_keys(
     ``restart_cols``, a leading part of ``group_cols``, restart the numbering
     at 1 for each of their values (one warehouse per folder, say).
     ``positional`` says that ``order_cols`` is one integer column whose
-    contiguous, unique buckets may be keyed in place.
+    contiguous, unique buckets may be keyed in place. With ``staging`` (a
+    ``starloom.operators.staging.Staging``) the input is written once and
+    both the counting job and the keyed result read it back.
     ``extra_aggs`` are evaluated in the counting job and summed over all
     buckets into ``Keyed.totals``. The key column comes first in the result.
     """
     groups = list(group_cols)
     with_bucket = df.withColumn(_BUCKET, bucket)
+    if staging is not None:
+        with_bucket = staging.stage(with_bucket, key_col)
     extras = dict(extra_aggs or {})
     shape = []
     if positional:

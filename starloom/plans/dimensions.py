@@ -91,7 +91,9 @@ def _count_bad(cond: F.Column) -> F.Column:
     return F.count_if(cond).cast("long")
 
 
-def dim_date(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
+def dim_date(
+    raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None, staging=None
+) -> DataFrame:
     """Distinct non-blank sale dates with key and calendar parts.
 
     Only observed dates: no gaps are filled and product dates are not used.
@@ -115,7 +117,7 @@ def dim_date(raw: DataFrame, scope: str | None = None, rejections: Rejections |
     )
 
 
-def _value_dimension(raw: DataFrame, column: str, key_col: str, scope: str | None) -> DataFrame:
+def _value_dimension(raw: DataFrame, column: str, key_col: str, scope: str | None, staging=None) -> DataFrame:
     sc = _scope_cols(scope)
     values = raw.where(not_blank(column)).select(*sc, F.col(column).alias("category_name")).distinct()
     keyed = bucketed_keys(
@@ -125,18 +127,23 @@ def _value_dimension(raw: DataFrame, column: str, key_col: str, scope: str | Non
         key_col,
         group_cols=sc,
         restart_cols=sc,
+        staging=staging,
     )
     return keyed.df.select(*sc, key_col, "category_name")
 
 
-def dim_product_category(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
+def dim_product_category(
+    raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None, staging=None
+) -> DataFrame:
     """One member per distinct non-blank product_category, keyed in binary name order."""
-    return _value_dimension(raw, "product_category", "product_category_key", scope)
+    return _value_dimension(raw, "product_category", "product_category_key", scope, staging)
 
 
-def dim_pet_category(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
+def dim_pet_category(
+    raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None, staging=None
+) -> DataFrame:
     """One member per distinct non-blank pet_category, keyed in binary name order."""
-    return _value_dimension(raw, "pet_category", "pet_category_key", scope)
+    return _value_dimension(raw, "pet_category", "pet_category_key", scope, staging)
 
 
 CUSTOMER_ATTRIBUTES = {
@@ -171,6 +178,7 @@ def _scoped_dimension(
     load: str,
     scope: str | None = None,
     rejections: Rejections | None = None,
+    staging=None,
 ) -> DataFrame:
     """First raw row per (source_file, integer id), keyed by file then id.
 
@@ -197,11 +205,14 @@ def _scoped_dimension(
         extra_aggs=checks,
         restart_cols=sc,
         positional=True,
+        staging=staging,
     )
     return reject_if_any(keyed, load, rejections).select(*sc, key_col, "source_file", id_name, *attrs)
 
 
-def dim_customer(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
+def dim_customer(
+    raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None, staging=None
+) -> DataFrame:
     """First raw row per (source_file, integer sale_customer_id).
 
     Rejects a candidate whose id or age is not an integer, and a member whose
@@ -220,10 +231,13 @@ def dim_customer(raw: DataFrame, scope: str | None = None, rejections: Rejection
         "dim_customer",
         scope,
         rejections,
+        staging,
     )
 
 
-def dim_seller(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
+def dim_seller(
+    raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None, staging=None
+) -> DataFrame:
     """First raw row per (source_file, integer sale_seller_id)."""
     return _scoped_dimension(
         raw,
@@ -236,6 +250,7 @@ def dim_seller(raw: DataFrame, scope: str | None = None, rejections: Rejections
         "dim_seller",
         scope,
         rejections,
+        staging,
     )
 
 
@@ -258,7 +273,7 @@ def supplier_natural_key() -> F.Column:
 
 
 def _hash_dimension(
-    raw: DataFrame, hash_expr: F.Column, key_name: str, key_col: str, attrs: dict, scope: str | None
+    raw: DataFrame, hash_expr: F.Column, key_name: str, key_col: str, attrs: dict, scope: str | None, staging=None
 ) -> DataFrame:
     sc = _scope_cols(scope)
     members = first_per_key(
@@ -274,19 +289,26 @@ def _hash_dimension(
         key_col,
         group_cols=sc,
         restart_cols=sc,
+        staging=staging,
     )
     return keyed.df.select(*sc, key_col, key_name, *attrs)
 
 
-def dim_store(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
+def dim_store(
+    raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None, staging=None
+) -> DataFrame:
     """One member per distinct store hash across files, from its first raw row."""
-    return _hash_dimension(raw, store_natural_key(), "store_natural_key", "store_key", STORE_ATTRIBUTES, scope)
+    return _hash_dimension(
+        raw, store_natural_key(), "store_natural_key", "store_key", STORE_ATTRIBUTES, scope, staging
+    )
 
 
-def dim_supplier(raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None) -> DataFrame:
+def dim_supplier(
+    raw: DataFrame, scope: str | None = None, rejections: Rejections | None = None, staging=None
+) -> DataFrame:
     """One member per distinct supplier hash across files, from its first raw row."""
     return _hash_dimension(
-        raw, supplier_natural_key(), "supplier_natural_key", "supplier_key", SUPPLIER_ATTRIBUTES, scope
+        raw, supplier_natural_key(), "supplier_natural_key", "supplier_key", SUPPLIER_ATTRIBUTES, scope, staging
     )
 
 
@@ -358,6 +380,7 @@ def dim_product(
     suppliers: DataFrame,
     scope: str | None = None,
     rejections: Rejections | None = None,
+    staging=None,
 ) -> DataFrame:
     """First candidate row per (source_file, integer sale_product_id), typed.
 
@@ -405,6 +428,7 @@ def dim_product(
         extra_aggs=checks,
         restart_cols=sc,
         positional=True,
+        staging=staging,
     )
     products = reject_if_any(keyed, "dim_product", rejections)
     on_scope = [(c, c) for c in sc]

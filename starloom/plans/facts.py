@@ -88,6 +88,7 @@ def fact_sales(
     stores: DataFrame,
     scope: str | None = None,
     rejections: Rejections | None = None,
+    staging=None,
 ) -> DataFrame:
     """One fact row per raw sale that resolves its customer, seller, product and store.
 
@@ -114,6 +115,7 @@ def fact_sales(
         extra_aggs=_fact_rules(),
         restart_cols=sc,
         positional=True,
+        staging=staging,
     )
     keyed.totals = _repeats(keyed.totals)
     keyed.scope_totals = {k: _repeats(v) for k, v in keyed.scope_totals.items()}

@@ -20,7 +20,7 @@ from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import dropped_sales_by_reason as _dropped_by_reason
 from starloom.plans.facts import fact_sales as _fact_sales
 from starloom.plans.staging import blank_numeric_to_null, number_raw_rows, raw_rows, run_timestamp, stage_raw
-from starloom.operators.staging import Scratch
+from starloom.operators.staging import Scratch, staging_for
 from starloom.plans.warehouse import build_dimensions, parquet_stage, stage_warehouse
 from starloom.plans import publish
 from starloom.sources import csv_text
@@ -38,6 +38,10 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return Scratch(spark, name=name).root
 
 
+def _staging(spark: SparkSession, folder: str, run: str):
+    return staging_for(spark, [f"{folder.rstrip('/')}/export_rows.parquet"], f"{run}/_work")
+
+
 # --- staging -----------------------------------------------------------------
 
 
@@ -180,8 +184,12 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact of a fresh build."""
     raw = _raw(spark, folder)
-    wh = build_dimensions(raw, parquet_stage(_run_dir(spark, "fact-sales")))
-    return _fact_sales(raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"])
+    run = _run_dir(spark, "fact-sales")
+    staging = _staging(spark, folder, run)
+    wh = build_dimensions(raw, parquet_stage(run), staging=staging)
+    return _fact_sales(
+        raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"], staging=staging
+    )
 
 
 def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +211,8 @@ def dropped_sales_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 def _built(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     raw = _raw(spark, folder)
-    return raw, stage_warehouse(raw, _run_dir(spark, name))
+    run = _run_dir(spark, name)
+    return raw, stage_warehouse(raw, run, _staging(spark, folder, run))
 
 
 def _category_mart(wh: dict[str, DataFrame]) -> DataFrame:

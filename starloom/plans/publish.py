@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import LoadRejected
+from starloom.operators.staging import staging_for
 from starloom.plans import quality, validation
 from starloom.plans.staging import number_raw_rows, raw_rows, run_timestamp
 from starloom.plans.warehouse import build_warehouse
@@ -215,8 +216,10 @@ def build_and_publish(
     notify = on_stage or (lambda name: None)
 
     raw = number_raw_rows(raw_rows(records)).withColumn("imported_at", F.lit(ts).cast("timestamp"))
-    raw = write_raw(raw.select(*RAW_COLUMNS), table_path(run_dir, RAW_TABLE))
+    raw_path = table_path(run_dir, RAW_TABLE)
+    raw = write_raw(raw.select(*RAW_COLUMNS), raw_path)
     notify(RAW_TABLE)
+    staging = staging_for(spark, [raw_path], f"{run_dir}/_work")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         path = table_path(run_dir, f"dw.{name}")
@@ -224,7 +227,7 @@ def build_and_publish(
         notify(f"dw.{name}")
         return spark.read.parquet(path)
 
-    wh = build_warehouse(raw, stage)
+    wh = build_warehouse(raw, stage, staging=staging)
     report_path = f"{run_dir}/mart/quality_report"
     with ThreadPoolExecutor(max_workers=5) as pool:
         # The report is written while the constraints are counted; it is
@@ -270,7 +273,8 @@ def build_per_scope(
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     built = {RAW_TABLE: stage("mock_data", raw)}
-    wh = build_warehouse(built[RAW_TABLE], stage, scope=scope, rejections=rejections)
+    staging = staging_for(spark, [f"{run_dir}/mock_data"], f"{run_dir}/_work")
+    wh = build_warehouse(built[RAW_TABLE], stage, scope=scope, rejections=rejections, staging=staging)
     built.update({f"dw.{name}": df for name, df in wh.items()})
     passed = sorted(
         r[0] for r in rejections.keep(built[RAW_TABLE]).select(scope).distinct().collect()

@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.staging import Staging
 from starloom.plans import dimensions as D
 from starloom.plans.facts import fact_sales
 
@@ -59,6 +60,7 @@ def build_dimensions(
     parallel: int = 4,
     scope: str | None = None,
     rejections: D.Rejections | None = None,
+    staging=None,
 ) -> dict[str, DataFrame]:
     """The seven dimensions that depend on raw rows only, plus products.
 
@@ -71,7 +73,7 @@ def build_dimensions(
     """
 
     def load(name: str) -> DataFrame:
-        return stage(name, INDEPENDENT_LOADS[name](raw, scope, rejections))
+        return stage(name, INDEPENDENT_LOADS[name](raw, scope, rejections, staging))
 
     if parallel > 1:
         with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -82,7 +84,7 @@ def build_dimensions(
     wh["dim_product"] = stage(
         "dim_product",
         D.dim_product(
-            raw, wh["dim_product_category"], wh["dim_pet_category"], wh["dim_supplier"], scope, rejections
+            raw, wh["dim_product_category"], wh["dim_pet_category"], wh["dim_supplier"], scope, rejections, staging
         ),
     )
     return wh
@@ -93,17 +95,18 @@ def build_warehouse(
     stage: Stage = _lazy,
     scope: str | None = None,
     rejections: D.Rejections | None = None,
+    staging=None,
 ) -> dict[str, DataFrame]:
     """All nine warehouse tables from raw rows, in ``TABLE_ORDER``.
 
     Raises ``LoadRejected`` as soon as one load breaks a rule, unless a
     ``rejections`` collector is given for a scoped build.
     """
-    wh = build_dimensions(raw, stage, scope=scope, rejections=rejections)
+    wh = build_dimensions(raw, stage, scope=scope, rejections=rejections, staging=staging)
     wh["fact_sales"] = stage(
         "fact_sales",
         fact_sales(
-            raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"], scope, rejections
+            raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"], scope, rejections, staging
         ),
     )
     return {name: wh[name] for name in TABLE_ORDER}
@@ -123,6 +126,10 @@ def parquet_stage(run_dir: str) -> Stage:
     return stage
 
 
-def stage_warehouse(raw: DataFrame, run_dir: str) -> dict[str, DataFrame]:
-    """Build all nine tables, writing each to ``run_dir`` before its dependants."""
-    return build_warehouse(raw, parquet_stage(run_dir))
+def stage_warehouse(raw: DataFrame, run_dir: str, staging: Staging | None = None) -> dict[str, DataFrame]:
+    """Build all nine tables, writing each to ``run_dir`` before its dependants.
+
+    With ``staging`` the inputs that a load both counts and keys are written
+    once as well (see ``starloom.operators.staging.staging_for``).
+    """
+    return build_warehouse(raw, parquet_stage(run_dir), staging=staging)

@@ -95,3 +95,16 @@ def test_per_folder_tables_are_replaced_by_a_rerun(spark, scratch_dir):
     assert [r.v for r in publish.current_partition_table(spark, scratch_dir, "x").collect()] == [3]
     assert [r.v for r in publish.current_partition_table(spark, scratch_dir, "y").collect()] == [2]
     assert publish.current_partition_table(spark, scratch_dir, "z") is None
+
+
+def test_staged_intermediates_give_the_same_tables(spark, sf_small, scratch_dir):
+    recs = export_records(spark, sf_small)
+    plain = publish.build_and_publish(spark, recs, root=os.path.join(scratch_dir, "plain"), register=False)
+    spark.conf.set("starloom.staging.minBytes", "0")
+    try:
+        staged = publish.build_and_publish(spark, recs, root=os.path.join(scratch_dir, "staged"), register=False)
+    finally:
+        spark.conf.unset("starloom.staging.minBytes")
+    assert os.listdir(os.path.join(staged.run_dir, "_work"))
+    assert not os.path.exists(os.path.join(plain.run_dir, "_work"))
+    assert _tables(spark, staged) == _tables(spark, plain)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""DuckDB SQL stating what each job returns, written independently of the jobs.
 
 Each ``<name>.sql`` holds one query over tables registered as views under
 their own names (``export_rows``, ``wh_fact_sales`` ...). Header comments
@@ -10,7 +10,7 @@ declare what a file builds on:
 * ``-- union-of: a b``: the result is the union of those queries, by check_name.
 
 ``raw`` is always the raw rows of ``raw_rows.sql``. The tests compare every
-job with its reference query.
+job with its DuckDB query.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def _needs(name: str, seen: list[str]) -> None:
 
 
 def names() -> list[str]:
-    """Every job that has a reference query."""
+    """Every job that has a DuckDB query."""
     return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != "raw_rows")
 
 
@@ -85,7 +85,7 @@ def with_tables(tables: list[str]) -> str:
     return "WITH " + ",\n".join(f"{n} AS (\n{sql}\n)" for n, sql in ctes)
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The complete DuckDB query for job ``name``."""
     headers, _ = _read(name)
     ctes = [("raw", _read("raw_rows")[1])]

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference queries."""
+"""Order-insensitive comparison of Spark results with DuckDB queries."""
 
 from __future__ import annotations
 

@@ -44,6 +44,7 @@ def test_counts_cover_every_folder_and_table(spark, sf_small, scratch_dir):
 
 
 def test_failing_folder_is_left_out(spark, scratch_dir):
+    # Two made-up folders: one valid file, and one whose record has 49 fields.
     header = "id," + ",".join(f"c{i}" for i in range(49))
     good = header + "\n" + ",".join(["1"] + ["x"] * 49) + "\n"
     bad = header + "\n" + ",".join(["1"] * 49) + "\n"

@@ -92,6 +92,7 @@ def bucketed_keys(
     restart_cols: Sequence[str] = (),
     positional: bool = False,
     staging=None,
+    unique_order: bool = False,
 ) -> Keyed:
     """Number the rows 1..N in (group_cols, order_cols) order as ``key_col``.
 
@@ -99,7 +100,9 @@ def bucketed_keys(
     ``restart_cols``, a leading part of ``group_cols``, restart the numbering
     at 1 for each of their values (one warehouse per folder, say).
     ``positional`` says that ``order_cols`` is one integer column whose
-    contiguous, unique buckets may be keyed in place. With ``staging`` (a
+    contiguous, unique buckets may be keyed in place; ``unique_order`` says
+    the values are already unique (grouped members), so only contiguity is
+    checked. With ``staging`` (a
     ``starloom.operators.staging.Staging``) the input is written once and
     both the counting job and the keyed result read it back.
     ``extra_aggs`` are evaluated in the counting job and summed over all
@@ -113,10 +116,11 @@ def bucketed_keys(
     shape = []
     if positional:
         (order,) = order_cols
+        distinct = F.count(order) if unique_order else F.count_distinct(order)
         shape = [
             F.min(order).cast("long").alias(_LOW),
             F.max(order).cast("long").alias("__high"),
-            F.count_distinct(order).alias("__distinct"),
+            distinct.alias("__distinct"),
         ]
     counts = (
         with_bucket.groupBy(*groups, _BUCKET)

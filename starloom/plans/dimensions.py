@@ -206,6 +206,7 @@ def _scoped_dimension(
         restart_cols=sc,
         positional=True,
         staging=staging,
+        unique_order=True,
     )
     return reject_if_any(keyed, load, rejections).select(*sc, key_col, "source_file", id_name, *attrs)
 
@@ -429,6 +430,7 @@ def dim_product(
         restart_cols=sc,
         positional=True,
         staging=staging,
+        unique_order=True,
     )
     products = reject_if_any(keyed, "dim_product", rejections)
     on_scope = [(c, c) for c in sc]

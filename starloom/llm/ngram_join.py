@@ -8,8 +8,9 @@ and holds the documents that agree on it.
 
 Within a tile, bitmaps come first. Each set has a bitmap in which every element
 flips one bit; the bits in which two bitmaps differ count at most the elements in
-which the sets do, which bounds their overlap from above. Only pairs that pass
-are compared element by element.
+which the sets do, which bounds their overlap from above. Bitmaps grow with their
+sets, so the bound is as sharp for long documents. Only pairs that pass are
+compared element by element.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from starloom.llm.components import connected_components
 from starloom.llm.texts import mix, shingle_sets, slices
 from starloom.operators.staging import Scratch, Staging
 
-BITMAP_WORDS = 16  # of 64 bits
+
+SHORT_WORDS = 8  # 64-bit words of the bitmap that is compared first
 
 
 def size_band(size: int, percent: int) -> int:
@@ -61,9 +63,10 @@ def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Each shingle flips one of the bits."""
-    flips = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
+def bitmap(shingles: np.ndarray, bits: int = 0) -> np.ndarray:
+    """Each shingle flips one of ``bits``, by default 2 to 4 per shingle; their number is a power of two."""
+    bits = bits or max(64, 1 << (2 * len(shingles)).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -77,15 +80,16 @@ def _signatures(width: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sizes, digests, bitmaps, tiles = [], [], [], []
+            sizes, digests, short, bitmaps, tiles = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                short.append(bitmap(shingles, 64 * SHORT_WORDS))
                 bitmaps.append(bitmap(shingles))
                 tiles.append(tile_keys(shingles, percent) if len(shingles) else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("version"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(bitmaps), _lists(tiles)],
-                ["doc_id", "version", "n_shingles", "digest", "bitmap", "tiles"],
+                [batch.column("doc_id"), batch.column("version"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(short), _lists(bitmaps), _lists(tiles)],
+                ["doc_id", "version", "n_shingles", "digest", "short", "bitmap", "tiles"],
             )
 
     return run
@@ -111,13 +115,12 @@ def _meet_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         order = np.lexsort((row, tile))
         tile, row = tile[order], row[order]
         begins, first = _stars(tile, row)
-        pairs = np.unique(np.stack((first[~begins], row[~begins]), axis=1), axis=0)
-        spread = mix(pairs[:, 1].astype(np.uint64)).view(np.int64)  # pairs are done; they go anywhere
+        others = ~begins
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.concatenate((tile[begins], spread))),
-                pa.array(np.concatenate((row[begins], pairs[:, 0]))),
-                pa.array(np.concatenate((np.full(int(begins.sum()), -1), pairs[:, 1]))),
+                pa.array(np.concatenate((tile[begins], tile[others]))),
+                pa.array(np.concatenate((row[begins], first[others]))),
+                pa.array(np.concatenate((np.full(int(begins.sum()), -1), row[others]))),
             ],
             ["tile", "a", "b"],
         )
@@ -129,15 +132,13 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tile, a, b = (batch.column(c).to_numpy() for c in ("tile", "a", "b"))
         done = b >= 0
-        pairs = [np.stack((a[done], b[done]), axis=1)]
+        found = [np.stack((tile[done], a[done], b[done]))]
         tile, row = np.concatenate((last_tile, tile[~done])), np.concatenate((last_row, a[~done]))
         if len(tile):
             begins, first = _stars(tile, row)
-            pairs.append(np.stack((first[~begins], row[~begins]), axis=1))
+            found.append(np.stack((tile, first, row))[:, ~begins])
             last_tile, last_row = tile[-1:], first[-1:]
-        found = np.unique(np.concatenate(pairs), axis=0)
-        found = found[found[:, 0] != found[:, 1]]
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["tile", "a", "b"])
 
 
 def _sets(width: int):
@@ -154,51 +155,65 @@ def _sets(width: int):
 def _room_for_overlap(percent: int) -> Column:
     """Whether the bits that differ leave room for the overlap asked for.
 
-    The shared elements are half of (sizes - differing) at most, the union half of (sizes + differing) at least.
+    The shared elements are half of (sizes - differing) at most, the union half of (sizes + differing) at least;
+    their ratio reaches t if (1 - t) * sizes >= (1 + t) * differing.
     """
-    differing = F.aggregate(
-        F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
-    )
-    sizes = F.col("size_a") + F.col("size_b")
-    return 100 * (sizes - differing) >= percent * (sizes + differing)
+
+    def as_short_as(bits: Column, other: Column) -> Column:
+        """Sizes in a tile differ by less than half, so one fold makes bitmaps equally long."""
+        half = (F.size(bits) / 2).cast("int")
+        folded = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > F.size(other), folded).otherwise(bits)
+
+    a, b = F.col("bitmap_a"), F.col("bitmap_b")
+    bits = F.zip_with(as_short_as(a, b), as_short_as(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    first = F.lit(0)  # a short bitmap of fixed length settles most pairs in compiled code
+    for word in range(SHORT_WORDS):
+        first = first + F.bit_count(F.get("short_a", F.lit(word)).bitwiseXOR(F.get("short_b", F.lit(word))))
+    # Each count stands once only: Spark would compute a repeated one ahead, for all pairs.
+    room = (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return (room >= (100 + percent) * first) & (room >= (100 + percent) * differing)
 
 
 class _Join:
     """The tables of one run."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int):
-        self.candidates: DataFrame | None = None
         self.staging = Staging(Scratch(docs.sparkSession, name="ngram-join").root)
         self.width, self.percent = width, percent
         self.texts = docs.select("doc_id", "text").withColumn("version", F.xxhash64("text"))
         kind = docs.schema["doc_id"].dataType.simpleString()
         signatures = self.texts.mapInArrow(
             _signatures(width, percent),
-            f"doc_id {kind}, version long, n_shingles long, digest binary, bitmap array<long>, tiles array<long>",
+            f"doc_id {kind}, version long, n_shingles long, digest binary, short array<long>, bitmap array<long>, tiles array<long>",
         )
         self.rows = self.staging.stage(signatures.withColumn("row", F.monotonically_increasing_id()), "signatures")
         # Texts with equal sets are one node, named by its first row.
         first = self.rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
         self.members = self.staging.stage(self.rows.select("doc_id", "version", "n_shingles", "row", "digest").join(first, "digest", "left").drop("digest"), "nodes")
 
-    def nodes_of(self, pairs: DataFrame) -> DataFrame:
-        """Pairs of rows as distinct pairs of different nodes."""
+        self.met = self.staging.stage(self._met(), "met")
+
+    def _met(self) -> DataFrame:
+        """Each tile with two nodes or more: pairs of its nodes that connect them all."""
+        local = self.rows.select("row", "tiles").mapInArrow(_meet_locally, "tile long, a long, b long")
+        # Pairs that are done go anywhere, so that a tile of many rows is no hot key.
+        place = F.when(F.col("b") < 0, F.col("tile")).otherwise(F.xxhash64("b"))
+        met = local.repartition(place).sortWithinPartitions("tile").mapInArrow(_meet, "tile long, a long, b long")
         node = self.members.select("row", "node")
         return (
-            pairs.join(node.toDF("a", "node_a"), "a")
+            met.join(node.toDF("a", "node_a"), "a")
             .join(node.toDF("b", "node_b"), "b")
             .where("node_a <> node_b")
-            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-            .distinct()
+            .select("tile", F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         )
 
     def first_pairs(self) -> DataFrame:
-        """Every row with the first row of each of its tiles."""
-        met = self.rows.select("row", "tiles").mapInArrow(_meet_locally, "tile long, a long, b long")
-        return self.nodes_of(met.repartition("tile").sortWithinPartitions("tile").mapInArrow(_meet, "a long, b long").distinct())
+        return self.met.select("a", "b").distinct()
 
     def bounds(self, side: str) -> DataFrame:
-        return self.rows.select(F.col("row").alias(side), F.col("bitmap").alias(f"bitmap_{side}"), F.col("n_shingles").alias(f"size_{side}"))
+        return self.rows.select(F.col("row").alias(side), F.col("short").alias(f"short_{side}"), F.col("bitmap").alias(f"bitmap_{side}"), F.col("n_shingles").alias(f"size_{side}"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes that are similar, by bitmap and then by their sorted arrays."""
@@ -223,16 +238,14 @@ class _Join:
         leaves apart is compared here, within the tiles that hold several
         components.
         """
-        label = self.members.join(components, "node", "left").where("row = node")
-        met = self.staging.stage(
-            label.select("row", F.coalesce("component", "node").alias("component"))
-            .join(self.candidates, "row", "left_semi")
-            .join(self.rows, "row")
-            .select(F.explode("tiles").alias("tile"), "row", "component"),
-            "tiles",
+        nodes = self.met.select("tile", F.col("a").alias("node")).union(self.met.select("tile", "b")).distinct()
+        labelled = nodes.join(components, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
+        split = (
+            labelled.groupBy("tile")
+            .agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+            .where("n > 2 and x < y")
         )
-        split = met.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("tile")
-        left = self.staging.stage(met.join(split, "tile", "left_semi"), "split-tiles")
+        left = self.staging.stage(labelled.join(split, "tile", "left_semi").select("tile", "node", "component"), "split-tiles")
         a = left.toDF("tile", "a", "component_a").join(self.bounds("a"), "a")
         b = left.toDF("tile", "b", "component_b").join(self.bounds("b"), "b")
         pairs = a.join(b, (a["tile"] == b["tile"]) & (F.col("component_a") < F.col("component_b")) & _room_for_overlap(self.percent))
@@ -242,7 +255,6 @@ class _Join:
 def _labelled(run: _Join) -> DataFrame:
     """All rows with the first row of their component."""
     pairs = run.staging.stage(run.first_pairs(), "pairs")
-    run.candidates = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
     links = run.verified(pairs)
     missed = run.missed_pairs(connected_components(links, run.staging)).join(pairs, ["a", "b"], "left_anti")
     links = links.union(run.verified(run.staging.stage(missed, "missed")))

@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what each job returns, written independently of the jobs.
+"""DuckDB SQL stating what some jobs return; the tests compare those jobs with it.
 
 Each ``<name>.sql`` holds one query over tables registered as views under
 their own names (``export_rows``, ``wh_fact_sales`` ...). Header comments
@@ -6,11 +6,10 @@ declare what a file builds on:
 
 * ``-- needs: a b``: warehouse tables (other files here) it reads, added as CTEs;
 * ``-- over: stored``: dimension and fact names mean the stored ``wh_`` tables;
-* ``-- over: built``: dimension and fact names mean tables built from ``raw``;
 * ``-- union-of: a b``: the result is the union of those queries, by check_name.
 
-``raw`` is always the raw rows of ``raw_rows.sql``. The tests compare every
-job with its DuckDB query.
+``raw`` is always the raw rows of ``raw_rows.sql``. Jobs without a query here are
+tested against rows worked out by hand.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pathlib import Path
 
 _DIR = Path(__file__).parent
 
-BUILT_TABLES = (
+STORED_TABLES = (
     "dim_date",
     "dim_product_category",
     "dim_pet_category",
@@ -59,8 +58,6 @@ def _body(name: str) -> str:
 def _needs(name: str, seen: list[str]) -> None:
     headers, _ = _read(name)
     deps = list(headers.get("needs", []))
-    if headers.get("over") == ["built"]:
-        deps = list(BUILT_TABLES)
     for part in headers.get("union-of", []):
         deps += _read(part)[0].get("needs", [])
     for dep in deps:
@@ -90,7 +87,7 @@ def duckdb_sql(name: str) -> str:
     headers, _ = _read(name)
     ctes = [("raw", _read("raw_rows")[1])]
     if headers.get("over") == ["stored"]:
-        ctes += [(t, f"SELECT * FROM wh_{t}") for t in BUILT_TABLES]
+        ctes += [(t, f"SELECT * FROM wh_{t}") for t in STORED_TABLES]
     else:
         deps: list[str] = []
         _needs(name, deps)

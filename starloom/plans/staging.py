@@ -22,8 +22,8 @@ RAW_ORDER: tuple[str, str] = ("source_file", "source_row_number")
 
 
 def run_timestamp() -> dt.datetime:
-    """The moment a run starts, as a naive UTC timestamp."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The moment a run starts, with its zone, so that it holds whatever zone the machine is in."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def blank_numeric_to_null(df: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that a new one of the same kind ends.
-SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+#: Elements that a new one of the same kind ends; every new block ends a paragraph.
+SELF_CLOSING = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 #: Tags, and words in class and id, that hint at the article.
 CONTENT_HINTS = set("article main content post entry story body text articlebody".split())
 #: Tags, and words in class and id, that hint at what surrounds it.
@@ -67,7 +67,7 @@ class Page(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        for ended in SELF_CLOSING.get(tag, ()):
+        for ended in SELF_CLOSING.get(tag, set()) | ({"p"} if tag in BLOCKS else set()):
             self._end(ended, within={"table", "ul", "ol", "dl", "article", "div", "section", "td"} - {ended})
         tokens = {tag}
         for name, value in attrs:

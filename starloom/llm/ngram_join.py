@@ -4,7 +4,8 @@ Comparing all documents of similar size grows with the square of their number.
 Here documents meet only in tiles. Sets with enough overlap differ in few
 elements. If the elements are dealt to more parts than can differ, two such sets
 agree on a whole part at least. A tile is a size band, a part and its content,
-and holds the documents that agree on it.
+and holds the documents that agree on it. Each document goes to the tiles of its
+fullest parts, which unrelated documents seldom share.
 
 Within a tile, bitmaps come first. Each set has a bitmap in which every element
 flips one bit; the bits in which two bitmaps differ count at most the elements in
@@ -47,19 +48,26 @@ def parts_of_band(band: int, percent: int) -> int:
 
 
 def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The tiles of a set: for its band with the next and with the previous one, a hash per part."""
+    """The tiles of a set: for its band with the next and with the previous one, hashes of its fullest parts.
+
+    Elements are dealt to half as many parts again as are needed. Similar sets then
+    agree on so many parts that both keep one of those, if each keeps the fullest
+    ones. Empty parts, on which unrelated sets agree as well, are left out that way.
+    """
     keys = []
     band = size_band(len(shingles), percent)
     for tile in (band, band - 1):
         if tile < 0:
             continue
-        parts = parts_of_band(tile, percent)
+        needed = parts_of_band(tile, percent)
+        parts = needed + needed // 2
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # ascending, as the shingles are
         edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
         sums = np.zeros(len(shingles) + 1, dtype=np.uint64)
         np.cumsum(mix(shingles), out=sums[1:])
         name = np.arange(parts, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(tile + 1)
-        keys.append(mix((sums[edges[1:]] - sums[edges[:-1]]) + mix(name)))
+        hashes = mix((sums[edges[1:]] - sums[edges[:-1]]) + mix(name))
+        keys.append(hashes[np.lexsort((hashes, -np.diff(edges)))[:needed]])
     return np.concatenate(keys).view(np.int64)
 
 

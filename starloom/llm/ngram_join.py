@@ -250,8 +250,17 @@ class _Join:
         labelled = nodes.join(components, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
         split = (
             labelled.groupBy("tile")
-            .agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+            .agg(
+                F.count("*").alias("n"),
+                F.min("component").alias("x"),
+                F.max("component").alias("y"),
+                F.bit_xor(F.xxhash64("node")).alias("set_hash"),
+                F.bit_xor(F.xxhash64("node", F.lit(1))).alias("other_hash"),
+            )
             .where("n > 2 and x < y")
+            # Near copies share many tiles; those that hold the same nodes are compared once.
+            .groupBy("n", "set_hash", "other_hash")
+            .agg(F.min("tile").alias("tile"))
         )
         left = self.staging.stage(labelled.join(split, "tile", "left_semi").select("tile", "node", "component"), "split-tiles")
         a = left.toDF("tile", "a", "component_a").join(self.bounds("a"), "a")

@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.calibration import calibrate
 from starloom.llm.texts import shingle_sets, slices
+from starloom.operators.staging import Scratch, Staging
 
 LEXICON_DOCUMENTS = 20_000
 LEXICON_SIZE = 2_000
@@ -81,6 +85,7 @@ class Grammar:
         self._stems = {k[:-1]: v for k, v in self.insults.items() if k.endswith("*")}
         self._lengths = sorted({len(s) for s in self._stems}, reverse=True)
         self._known: dict[str, tuple[str, float] | None] = {}
+        self._charged: set[str] = set()
 
     def classify(self, word: str) -> tuple[str, float] | None:
         """The class of a lower-case word and its weight; None for most words."""
@@ -92,14 +97,23 @@ class Grammar:
         name = CLASS_OF.get(word)
         return (name, THREAT_WEIGHT) if name else None
 
+    def charged(self, words: set[str]) -> bool:
+        """Whether there are insults or threats among the words, all of which are known from then on."""
+        if len(self._known) > 500_000:
+            self._known.clear()
+            self._charged.clear()
+        for word in words.difference(self._known):
+            self._known[word] = found = self.classify(word)
+            if found and found[0] in ("insult", THREAT):
+                self._charged.add(word)
+        return not words.isdisjoint(self._charged)
+
     def clause(self, words: list[str]) -> float:
         """The weight of a clause as the transducers read it."""
+        if not self.charged(set(words)):
+            return 0.0  # only insults and threats weigh anything
         state, total, since = "plain", 0.0, 0
         for word in words:
-            if word not in self._known:
-                if len(self._known) > 500_000:
-                    self._known.clear()
-                self._known[word] = self.classify(word)
             found = self._known[word]
             since += 1
             if since > SPAN and state != "reported":
@@ -116,18 +130,29 @@ class Grammar:
         """Clauses' weights added up with falling returns, so that length alone doesn't condemn a text."""
         total = 0.0
         text = text.lower()
+        if not self.charged(set(_WORD.findall(text))):
+            return 0.0
         for part in _CLAUSE_END.split(text):
             total += self.clause(_WORD.findall(part))
         return math.log1p(max(total, 0.0))
 
 
+@lru_cache(maxsize=100_000)
+def _entries_of(word: str) -> tuple[str, ...]:
+    """A word, and its beginnings marked with a star."""
+    return word, *(word[:n] + "*" for n in STEM_LENGTHS if len(word) >= n)
+
+
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each text, and the beginnings of its words marked with a star."""
+    """In how many texts of each label an entry occurs, summed within slices of bounded size."""
     for batch in slices(batches, "text"):
+        counts: dict[int, Counter] = defaultdict(Counter)
         for label, text in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
             words = set(_WORD.findall((text or "").lower()))
-            found = words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) >= n}
-            yield pa.RecordBatch.from_arrays([pa.array([label] * len(found), pa.int64()), pa.array(list(found), pa.string())], ["label", "entry"])
+            counts[label].update(set(chain.from_iterable(map(_entries_of, words))))
+        for label, found in counts.items():
+            columns = [pa.array([label] * len(found), pa.int64()), pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "entry", "texts"])
 
 
 def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +181,9 @@ def learn_insults(texts: DataFrame, size: int = LEXICON_SIZE) -> dict[str, float
     share = toxic / (toxic + clean)
     evidence = bad * F.log(bad / ((bad + good) * share)) + F.when(good > 0, good * F.log(good / ((bad + good) * (1 - share)))).otherwise(0.0)
     found = (
-        texts.mapInArrow(_entries, "label long, entry string")
+        texts.mapInArrow(_entries, "label long, entry string, texts long")
         .groupBy("entry")
-        .agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good"))
+        .agg(F.sum(F.col("label") * F.col("texts")).alias("bad"), F.sum((1 - F.col("label")) * F.col("texts")).alias("good"))
         .where("bad > 0")
         .select("entry", weight.alias("weight"), evidence.alias("evidence"))
         .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE))
@@ -201,6 +226,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: i
         families = families.groupBy(end).agg(F.min(F.struct("doc_id", "low", "high")).alias("kept")).select("kept.*")
     single = F.broadcast(families.select(F.col("doc_id").alias("kept_id")))
     texts = texts.join(single, F.col("doc_id").cast("string") == F.col("kept_id")).select("label", "text")
+    # Read several times below; finding families again each time would cost more than writing the sample.
+    texts = Staging(Scratch(docs.sparkSession, name="toxicity").root).stage(texts, "texts")
     grammar = Grammar(learn_insults(texts))
     weighed = texts.select("label", _weigher(grammar)("text").alias("weight")).collect()
     if weighed:

@@ -284,6 +284,12 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.sales_by_month(wh["fact_sales"], wh["dim_date"])
 
 
+def sales_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales of each store of the stored warehouse."""
+    wh = _stored(spark, folder)
+    return marts.sales_by_store_month(wh["fact_sales"], wh["dim_store"], wh["dim_date"])
+
+
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Category pair totals of the stored warehouse."""
     return _category_mart(_stored(spark, folder))

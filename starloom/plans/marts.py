@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _per_key(fact: DataFrame, key: str) -> DataFrame:
+def _per_key(fact: DataFrame, *keys: str) -> DataFrame:
     return (
-        fact.where(F.col(key).isNotNull())
-        .groupBy(key)
+        fact.dropna(subset=list(keys))
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("sale_quantity").alias("units"),
@@ -52,6 +52,31 @@ def sales_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
+def sales_by_store_month(fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Count, units and amount per store and month, for comparing stores over time.
+
+    A store is a natural key; members that repeat it under other surrogate keys
+    count as one store, named as its lowest surrogate key is. Sales without a
+    stored store or calendar row are left out.
+    """
+    names = dim_store.groupBy("store_natural_key").agg(F.min_by("store_name", "store_key").alias("store_name"))
+    joined = (
+        _per_key(fact, "store_key", "date_key")
+        .join(dim_date.select("date_key", "year", "month"), "date_key")
+        .join(dim_store.select("store_key", "store_natural_key"), "store_key")
+    )
+    out = joined.groupBy("store_natural_key", "year", "month").agg(*_totals())
+    return out.join(names, out["store_natural_key"].eqNullSafe(names["store_natural_key"])).select(
+        out["store_natural_key"],
+        "store_name",
+        F.col("year").cast("smallint").alias("year"),
+        F.col("month").cast("smallint").alias("month"),
+        "sales_count",
+        "units_sold",
+        "total_sales_amount",
+    )
+
+
 def sales_by_category(
     fact: DataFrame,
     dim_product: DataFrame,

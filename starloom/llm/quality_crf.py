@@ -23,14 +23,16 @@ from starloom.llm.texts import slices, string_buffers, word_hashes
 TRAINING_DOCUMENTS = 3000
 TRAINING_LINES = 100  # of each training document
 
-_CLASS = np.zeros((256, 7), dtype=np.float32)
-_CLASS[97:123, 0] = 1  # lower case
-_CLASS[65:91, 1] = 1  # upper case
-_CLASS[48:58, 2] = 1  # digits
-_CLASS[[ord(c) for c in ".,;:'\"-()?"], 3] = 1  # marks of prose
-_CLASS[[ord(c) for c in "!#$%&*+/<=>@[\\]^_`{|}~"], 4] = 1  # other marks
-_CLASS[[0x20, 0x09, 0x0B, 0x0C, 0x0D], 5] = 1  # white space in a line
-_CLASS[128:, 6] = 1  # other scripts and accents
+SCORED_BYTES = 2 << 20  # of text at a time; lines take many times their text's memory
+
+_CLASS = np.zeros((7, 256), dtype=np.uint8)
+_CLASS[0, 97:123] = 1  # lower case
+_CLASS[1, 65:91] = 1  # upper case
+_CLASS[2, 48:58] = 1  # digits
+_CLASS[3, [ord(c) for c in ".,;:'\"-()?"]] = 1  # marks of prose
+_CLASS[4, [ord(c) for c in "!#$%&*+/<=>@[\\]^_`{|}~"]] = 1  # other marks
+_CLASS[5, [0x20, 0x09, 0x0B, 0x0C, 0x0D]] = 1  # white space in a line
+_CLASS[6, 128:] = 1  # other scripts and accents
 
 LINE_FEATURES = 12
 
@@ -49,8 +51,9 @@ def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     length = np.maximum(size, 1)
 
     features = np.zeros((len(begins), LINE_FEATURES))
-    for k in range(_CLASS.shape[1]):
-        sums = np.concatenate(([0], np.cumsum(_CLASS[data, k], dtype=np.int64)))
+    sums = np.zeros(len(data) + 1, dtype=np.int32)
+    for k, members in enumerate(_CLASS):
+        np.cumsum(members[data], dtype=np.int32, out=sums[1:])
         features[:, k] = (sums[ends] - sums[begins]) / length
     words, starts = word_hashes(data, np.concatenate((begins, [len(data)])))
     count = np.diff(starts)
@@ -144,7 +147,7 @@ def fit(features: np.ndarray, first: np.ndarray, good: np.ndarray, steps: int =
 
 
 def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SCORED_BYTES):
         features, _, first = line_features(batch.column("text"))
         features = with_neighbours(features, first)
         rows = [features[a : min(b, a + TRAINING_LINES)].ravel() for a, b in zip(first[:-1], first[1:])]
@@ -193,15 +196,13 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     columns are kept; one named score is replaced. An empty table gives no rows.
     """
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        scores = []
-        for batch in slices(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]), "text"):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [np.zeros(0)]
+        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", SCORED_BYTES):
             features, length, first = line_features(batch.column("text"))
             odds = field.mean_odds(with_neighbours(features, first), length, first)
             scores.append(sigmoid(field.shift + field.scale * odds))
-        return pd.Series(np.concatenate(scores) if scores else np.zeros(0))
+        return pa.array(np.concatenate(scores))
 
     return docs.withColumn("score", score("text"))

@@ -116,14 +116,14 @@ def shingle_sets(column: pa.Array, width: int, fold_case: bool = True) -> Iterat
         yield total[np.concatenate(([True], total[1:] != total[:-1]))] if n else total
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about BATCH_BYTES of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``size`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = string_buffers(batch.column(column))
         begin = 0
         while begin < batch.num_rows:
-            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + BATCH_BYTES, side="right")) - 1)
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end

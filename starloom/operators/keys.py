@@ -5,9 +5,9 @@ task. Instead each row gets a *bucket*: a value that never decreases along
 the order, such as ``id >> 18`` for an integer id or the first characters of
 a string. Then
 
-1. one aggregate job counts the rows per (group, bucket); only those counts,
-   one row per bucket, reach the driver, which turns them into running
-   offsets;
+1. one aggregate job counts the rows per (group, bucket) and writes the counts
+   in key order, range by range; a window within each range gives running
+   offsets, and only the totals per range reach the driver;
 2. the key of a row is its bucket's offset plus its ``row_number`` within
    the bucket, a window partitioned by (group, bucket).
 
@@ -38,18 +38,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.staging import Scratch, Staging
+
 INT_MAX = 2**31 - 1
 
 # Integer ids share a bucket when they agree above their low 18 bits.
 ID_BUCKET_BITS = 18
 
-# The offset table (one row per bucket) is broadcast up to this many rows.
-OFFSET_BROADCAST_ROWS = 200_000
+# The offset table (one row per bucket, about 100 bytes) is broadcast up to this
+# many rows; a larger one is joined by a shuffle.
+OFFSET_BROADCAST_ROWS = 1_000_000
 
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
 _LOW = "__low"
 _DENSE = "__dense"
+_ROWS = "__n"
+_RANGE = "__range"
 
 
 def id_bucket(col: str | Column) -> Column:
@@ -113,62 +118,64 @@ def bucketed_keys(
     if staging is not None:
         with_bucket = staging.stage(with_bucket, key_col)
     extras = dict(extra_aggs or {})
-    shape = []
+    part_keys, restart = [*groups, _BUCKET], list(restart_cols)
+    low, dense = F.lit(None).cast("long"), F.lit(False)
     if positional:
         (order,) = order_cols
         distinct = F.count(order) if unique_order else F.count_distinct(order)
-        shape = [
-            F.min(order).cast("long").alias(_LOW),
-            F.max(order).cast("long").alias("__high"),
-            distinct.alias("__distinct"),
-        ]
-    counts = (
-        with_bucket.groupBy(*groups, _BUCKET)
-        .agg(F.count(F.lit(1)).alias("__n"), *shape, *[agg.alias(name) for name, agg in extras.items()])
+        low = F.min(order).cast("long")
+        span = F.max(order).cast("long") - low + 1
+        dense = F.coalesce((F.count(F.lit(1)) == distinct) & (distinct == span), F.lit(False))
+    counts = with_bucket.groupBy(*part_keys).agg(
+        F.count(F.lit(1)).alias(_ROWS), low.alias(_LOW), dense.alias(_DENSE), *[agg.alias(name) for name, agg in extras.items()]
+    )
+    # Written once, so that every later read sees the same ranges.
+    work = staging or Staging(Scratch(df.sparkSession, name="keys").root)
+    counts = work.stage(counts.repartitionByRange(*part_keys).withColumn(_RANGE, F.spark_partition_id()), f"{key_col}-buckets")
+    ranges = (
+        counts.groupBy(_RANGE, *restart)
+        .agg(
+            F.sum(_ROWS).alias(_ROWS),
+            F.count(F.lit(1)).alias("__buckets"),
+            F.count_if(_DENSE).alias(_DENSE),
+            *[F.sum(name).alias(name) for name in extras],
+        )
         .collect()
     )
-    part_keys = [*groups, _BUCKET]
-    offsets, running, largest = [], 0, 0
+    bases, running = [], {}
     totals = {name: 0 for name in extras}
-    ordered = sorted(counts, key=lambda r: tuple((r[k] is not None, r[k]) for k in part_keys))
-    restart, current = list(restart_cols), None
     scope_totals: dict[tuple, dict[str, int]] = {}
-    for row in ordered:
+    for row in sorted(ranges, key=lambda r: r[_RANGE]):
         scope = tuple(row[k] for k in restart)
-        if scope != current:
-            current, running = scope, 0
-        dense = positional and row[_LOW] is not None and row["__n"] == row["__distinct"] == row["__high"] - row[_LOW] + 1
-        low = row[_LOW] if positional else None
-        offsets.append((*[row[k] for k in part_keys], running, low, bool(dense)))
-        running += int(row["__n"])
-        largest = max(largest, running)
+        bases.append((row[_RANGE], *scope, running.get(scope, 0)))
+        running[scope] = running.get(scope, 0) + row[_ROWS]
         per_scope = scope_totals.setdefault(scope, {name: 0 for name in extras})
         for name in extras:
             totals[name] += int(row[name] or 0)
             per_scope[name] += int(row[name] or 0)
+    largest = max(running.values(), default=0)
     if key_type == "int" and largest > INT_MAX:
         raise OverflowError(f"{largest} rows do not fit an int key {key_col}; use bigint")
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in with_bucket.select(*part_keys).schema.fields]
-        + [
-            T.StructField(_OFFSET, T.LongType(), True),
-            T.StructField(_LOW, T.LongType(), True),
-            T.StructField(_DENSE, T.BooleanType(), True),
-        ]
+    schema = T.StructType([*counts.select(_RANGE, *restart).schema.fields, T.StructField("__base", T.LongType())])
+    before = Window.partitionBy(_RANGE, *restart).orderBy(*part_keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        counts.withColumn("__before", F.coalesce(F.sum(_ROWS).over(before), F.lit(0)))
+        .join(df.sparkSession.createDataFrame(bases, schema), [_RANGE, *restart])
+        .select(*part_keys, (F.col("__base") + F.col("__before")).alias(_OFFSET), _LOW, _DENSE)
     )
-    offset_df = df.sparkSession.createDataFrame(offsets, schema)
-    if len(offsets) <= OFFSET_BROADCAST_ROWS:
-        offset_df = F.broadcast(offset_df)
-    joined = with_bucket.join(offset_df, part_keys, "inner")
+    buckets = sum(r["__buckets"] for r in ranges)
+    if buckets <= OFFSET_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    joined = with_bucket.join(offsets, part_keys, "inner")
     within = Window.partitionBy(*part_keys).orderBy(*order_cols)
     ranked = (F.col(_OFFSET) + F.row_number().over(within)).cast(key_type).alias(key_col)
-    total_rows = sum(int(r["__n"]) for r in counts)
-    dense_rows = [o for o in offsets if o[-1]]
-    if not dense_rows:
+    total_rows = sum(running.values())
+    dense_buckets = sum(r[_DENSE] for r in ranges)
+    if not dense_buckets:
         return Keyed(joined.select(ranked, *df.columns), total_rows, totals, scope_totals)
     (order,) = order_cols
     in_place = (F.col(_OFFSET) + F.col(order).cast("long") - F.col(_LOW) + 1).cast(key_type).alias(key_col)
     keyed = joined.where(F.col(_DENSE)).select(in_place, *df.columns)
-    if len(dense_rows) < len(offsets):
+    if dense_buckets < buckets:
         keyed = keyed.unionByName(joined.where(~F.col(_DENSE)).select(ranked, *df.columns))
     return Keyed(keyed, total_rows, totals, scope_totals)

@@ -45,24 +45,6 @@ class Staging:
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Inputs at least this large (bytes on disk) have their keyed intermediates
-# staged; below it, computing them twice costs less than the extra writes.
-STAGING_MIN_BYTES_CONF = "starloom.staging.minBytes"
-STAGING_MIN_BYTES_DEFAULT = 256 * 1024 * 1024
-
-
-def staging_for(spark: SparkSession, input_paths: list[str], work_root: str) -> Staging | None:
-    """A ``Staging`` under ``work_root`` when the inputs are large enough to pay for it.
-
-    The size comes from the file system, without running a job.
-    """
-    from starloom.sources.filesystem import content_length
-
-    limit = int(spark.conf.get(STAGING_MIN_BYTES_CONF, str(STAGING_MIN_BYTES_DEFAULT)))
-    size = sum(content_length(spark, p) for p in input_paths)
-    return Staging(work_root) if size >= limit else None
-
-
 class Scratch:
     """A fresh folder, unique to one job run; nothing in it is overwritten."""
 

@@ -19,9 +19,9 @@ from starloom.plans import marts, quality, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import dropped_sales_by_reason as _dropped_by_reason
 from starloom.plans.facts import fact_sales as _fact_sales
-from starloom.plans.staging import blank_numeric_to_null, number_raw_rows, raw_rows, run_timestamp, stage_raw
-from starloom.operators.staging import Scratch, staging_for
-from starloom.plans.warehouse import build_dimensions, parquet_stage, stage_warehouse
+from starloom.plans.staging import blank_numeric_to_null, number_raw_rows, raw_rows, run_timestamp
+from starloom.operators.staging import Scratch, Staging
+from starloom.plans.warehouse import INDEPENDENT_LOADS, build_dimensions, parquet_stage, stage_warehouse
 from starloom.plans import publish
 from starloom.sources import csv_text
 from starloom.sources.export import export_blobs, export_files, export_records, stored_warehouse
@@ -38,16 +38,21 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return Scratch(spark, name=name).root
 
 
-def _staging(spark: SparkSession, folder: str, run: str):
-    return staging_for(spark, [f"{folder.rstrip('/')}/export_rows.parquet"], f"{run}/_work")
+def _drop_records(spark: SparkSession, drop: str) -> DataFrame:
+    """The records of a folder of CSV files, parsed once."""
+    return csv_text.read_folder(spark, drop, Staging(_run_dir(spark, "csv-drop")))
 
 
 # --- staging -----------------------------------------------------------------
 
 
-def raw_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table of the export drop: CSV files only, lineage, load order, blanks nulled."""
-    return stage_raw(export_records(spark, folder))
+def raw_stage(spark: SparkSession, drop: str) -> DataFrame:
+    """Stage a folder of CSV files into the raw table: lineage, load order, blanks nulled.
+
+    The table is published under ``<warehouse root>/raw_stage``; each run
+    replaces it. The result is read back from what was written.
+    """
+    return publish.publish_raw(spark, _drop_records(spark, drop), f"{publish.warehouse_root(spark)}/raw_stage")
 
 
 def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +118,27 @@ def folder_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     return publish.scoped_row_counts(built, folders, "folder", rejections)
 
 
+def folder_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fourteen quality checks on each blob folder's own warehouse.
+
+    A folder whose load breaks a rule has no warehouse and so no rows.
+    """
+    blobs = export_blobs(spark, folder)
+    rejections = Rejections("folder")
+    root = f"{publish.warehouse_root(spark)}/folder_warehouses"
+    built = publish.build_per_scope(spark, stage_folder_raw(blobs, rejections=rejections), "folder", root, rejections)
+    wh = {name.removeprefix("dw."): table for name, table in built.items()}
+    folders = rejections.keep(blobs.select("folder").distinct())
+    return quality.quality_report_per_scope(built[publish.RAW_TABLE], wh, folders, "folder")
+
+
+def csv_warehouse_build(spark: SparkSession, drop: str) -> DataFrame:
+    """Build and publish the warehouse from a folder of CSV files; what each file contributed."""
+    done = publish.build_and_publish(spark, _drop_records(spark, drop))
+    raw, facts = (spark.read.parquet(done.tables[name]) for name in (publish.RAW_TABLE, "dw.fact_sales"))
+    return marts.sales_per_file(raw, facts)
+
+
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish the whole warehouse from the export drop; ten row counts."""
     done = publish.build_and_publish(spark, export_records(spark, folder))
@@ -185,25 +211,31 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact of a fresh build."""
     raw = _raw(spark, folder)
     run = _run_dir(spark, "fact-sales")
-    staging = _staging(spark, folder, run)
+    staging = Staging(f"{run}/_work")
     wh = build_dimensions(raw, parquet_stage(run), staging=staging)
     return _fact_sales(
         raw, wh["dim_customer"], wh["dim_seller"], wh["dim_product"], wh["dim_store"], staging=staging
     )
 
 
+def _loaded_products(raw: DataFrame, run: str) -> DataFrame:
+    """The product dimension of a fresh build, with only the tables that it needs."""
+    stage = parquet_stage(run)
+    needed = [stage(name, INDEPENDENT_LOADS[name](raw)) for name in ("dim_product_category", "dim_pet_category", "dim_supplier")]
+    return stage("dim_product", D.dim_product(raw, *needed))
+
+
 def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales the fact load leaves out, with the first reason that applies."""
     raw = _raw(spark, folder)
-    wh = build_dimensions(raw, parquet_stage(_run_dir(spark, "dropped-sales")))
-    return _dropped_sales(number_raw_rows(raw), wh["dim_product"])
+    return _dropped_sales(number_raw_rows(raw), _loaded_products(raw, _run_dir(spark, "dropped-sales")))
 
 
 def dropped_sales_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Per source file and reason, the number of raw sales the fact load leaves out."""
     raw = _raw(spark, folder)
-    wh = build_dimensions(raw, parquet_stage(_run_dir(spark, "dropped-by-reason")))
-    return _dropped_by_reason(_dropped_sales(number_raw_rows(raw), wh["dim_product"]))
+    products = _loaded_products(raw, _run_dir(spark, "dropped-by-reason"))
+    return _dropped_by_reason(_dropped_sales(number_raw_rows(raw), products))
 
 
 # --- marts and reports of a fresh build ---------------------------------------
@@ -212,7 +244,7 @@ def dropped_sales_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 def _built(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     raw = _raw(spark, folder)
     run = _run_dir(spark, name)
-    return raw, stage_warehouse(raw, run, _staging(spark, folder, run))
+    return raw, stage_warehouse(raw, run, Staging(f"{run}/_work"))
 
 
 def _category_mart(wh: dict[str, DataFrame]) -> DataFrame:

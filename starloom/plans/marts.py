@@ -151,3 +151,16 @@ def dimension_sizes(dims: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sales_per_file(raw: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per source file of the raw table: its rows, facts, units and amount; 0 without facts."""
+    rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw_rows"))
+    sold = fact.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("sale_quantity").alias("units_sold"),
+        F.sum("sale_total_amount").cast("decimal(22,2)").alias("total_sales_amount"),
+    )
+    return rows.join(sold, "source_file", "left").na.fill(0, ["fact_rows", "units_sold"]).withColumn(
+        "total_sales_amount", F.coalesce("total_sales_amount", F.lit(0)).cast("decimal(22,2)")
+    )

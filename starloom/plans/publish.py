@@ -34,9 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import LoadRejected
-from starloom.operators.staging import staging_for
+from starloom.operators.staging import Staging
 from starloom.plans import quality, validation
-from starloom.plans.staging import number_raw_rows, raw_rows, run_timestamp
+from starloom.plans.staging import number_raw_rows, raw_rows, run_timestamp, stage_raw
 from starloom.plans.warehouse import build_warehouse
 from starloom.schema import PUBLISHED_TABLES, RAW_COLUMNS, RAW_TABLE
 from starloom.sources.filesystem import create_text, list_names, read_text
@@ -123,6 +123,31 @@ def write_raw(raw: DataFrame, path: str) -> DataFrame:
     return raw.sparkSession.read.parquet(path)
 
 
+def by_date(facts: DataFrame) -> DataFrame:
+    """Facts in files of narrow date ranges, sorted by date and dimension keys within each.
+
+    The ranges also split by customer and product, so a busy day can fill
+    several files. Spark samples its input to find them: pass a written table.
+    """
+    layout = ("date_key", "customer_key", "product_key")
+    return facts.repartitionByRange(*layout).sortWithinPartitions(*layout)
+
+
+def publish_raw(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Replace the raw table published under ``root`` and return what was written.
+
+    The previous table stays current until the new one is complete.
+    """
+    run_id = _new_run_id()
+    run_dir = f"{root}/runs/{run_id}"
+    path = table_path(run_dir, RAW_TABLE)
+    written = write_raw(stage_raw(records), path)
+    published_at = _stamp()
+    doc = {"run_id": run_id, "run_dir": run_dir, "tables": {RAW_TABLE: path}, "published_at": published_at}
+    create_text(spark, f"{root}/manifests/{published_at}-{run_id}.json", json.dumps(doc, indent=2))
+    return written
+
+
 def publish_per_partition(df: DataFrame, root: str, partition_col: str) -> DataFrame:
     """Publish one table per value of ``partition_col`` (one raw table per folder, say).
 
@@ -216,13 +241,14 @@ def build_and_publish(
     notify = on_stage or (lambda name: None)
 
     raw = number_raw_rows(raw_rows(records)).withColumn("imported_at", F.lit(ts).cast("timestamp"))
-    raw_path = table_path(run_dir, RAW_TABLE)
-    raw = write_raw(raw.select(*RAW_COLUMNS), raw_path)
+    raw = write_raw(raw.select(*RAW_COLUMNS), table_path(run_dir, RAW_TABLE))
     notify(RAW_TABLE)
-    staging = staging_for(spark, [raw_path], f"{run_dir}/_work")
+    staging = Staging(f"{run_dir}/_work")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         path = table_path(run_dir, f"dw.{name}")
+        if name == "fact_sales":
+            df = by_date(staging.stage(df, name))
         df.write.mode("errorifexists").parquet(path)
         notify(f"dw.{name}")
         return spark.read.parquet(path)
@@ -273,7 +299,7 @@ def build_per_scope(
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     built = {RAW_TABLE: stage("mock_data", raw)}
-    staging = staging_for(spark, [f"{run_dir}/mock_data"], f"{run_dir}/_work")
+    staging = Staging(f"{run_dir}/_work")
     wh = build_warehouse(built[RAW_TABLE], stage, scope=scope, rejections=rejections, staging=staging)
     built.update({f"dw.{name}": df for name, df in wh.items()})
     passed = sorted(

@@ -115,3 +115,49 @@ def quality_report(raw: DataFrame, wh: Mapping[str, DataFrame]) -> DataFrame:
 def warehouse_audit(wh: Mapping[str, DataFrame]) -> DataFrame:
     """The thirteen structural checks, ordered by check_name."""
     return _report(structural_checks(wh))
+
+
+def quality_report_per_scope(raw: DataFrame, wh: Mapping[str, DataFrame], scopes: DataFrame, scope: str) -> DataFrame:
+    """All fourteen checks for each value of ``scope`` (a folder, say), within its own rows.
+
+    ``scopes`` lists the values to report, also those without rows.
+    """
+    fact = wh["fact_sales"]
+    n = F.count(F.lit(1)).alias("n")
+
+    def repeats(table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        return table.groupBy(scope, *keys).agg(n).where(F.col("n") > 1).groupBy(scope).agg(n)
+
+    def orphans(key: str, dim: str) -> DataFrame:
+        return fact.select(scope, key).join(wh[dim].select(scope, key).distinct(), [scope, key], "left_anti").groupBy(scope).agg(n)
+
+    unlinked = " or ".join(f"{key} is null" for key, _ in FACT_LINKS)
+    counted = [
+        ("fact_business_key_duplicates", "duplicate_keys", repeats(fact, ("source_file", "source_sale_id"))),
+        ("fact_required_links_are_not_null", "bad_rows", fact.where(unlinked).groupBy(scope).agg(n)),
+        ("dim_category_duplicates", "duplicate_keys", repeats(wh["dim_product_category"], ("category_name",))),
+        ("dim_category_duplicates", "duplicate_keys", repeats(wh["dim_pet_category"], ("category_name",))),
+    ]
+    counted += [(f"fact_orphan_{key[:-4]}_keys", "orphans", orphans(key, dim)) for key, dim in FACT_LINKS]
+    counted += [(f"{dim}_business_key_duplicates", "duplicate_keys", repeats(wh[dim], keys)) for dim, keys in BUSINESS_KEYS.items()]
+
+    # A zero for every value and check, so that checks without findings have their row.
+    zeros = F.array(*[F.struct(F.lit(name).alias("check_name"), F.lit(label).alias("label")) for name, label in {c[:2]: 0 for c in counted}])
+    found = scopes.select(scope, F.explode(zeros).alias("check")).select(scope, "check.*", F.lit(0).cast("long").alias("n"))
+    for name, label, part in counted:
+        found = found.unionByName(part.select(scope, F.lit(name).alias("check_name"), F.lit(label).alias("label"), "n"))
+    checks = found.join(scopes, scope, "left_semi").groupBy(scope, "check_name", "label").agg(F.sum("n").alias("n"))
+    bad = checks.select(scope, "check_name", (F.col("n") == 0).alias("passed"), F.format_string("%s=%d", "label", "n").alias("details"))
+
+    rows = scopes.select(scope, F.lit(0).alias("r"), F.lit(0).alias("f"))
+    rows = rows.unionByName(raw.select(scope, F.lit(1).alias("r"), F.lit(0).alias("f")))
+    rows = rows.unionByName(fact.select(scope, F.lit(0).alias("r"), F.lit(1).alias("f")))
+    totals = rows.join(scopes, scope, "left_semi").groupBy(scope).agg(F.sum("r").alias("r"), F.sum("f").alias("f"))
+    equal = totals.select(
+        scope,
+        F.lit("raw_to_fact_row_count").alias("check_name"),
+        (F.col("r") == F.col("f")).alias("passed"),
+        F.format_string("raw=%d, fact=%d", "r", "f").alias("details"),
+    )
+    status = F.when(F.col("passed"), "PASS").otherwise("FAIL").alias("status")
+    return equal.unionByName(bad).select(scope, "check_name", status, "details").orderBy(scope, "check_name")

@@ -130,6 +130,6 @@ def stage_warehouse(raw: DataFrame, run_dir: str, staging: Staging | None = None
     """Build all nine tables, writing each to ``run_dir`` before its dependants.
 
     With ``staging`` the inputs that a load both counts and keys are written
-    once as well (see ``starloom.operators.staging.staging_for``).
+    once as well.
     """
     return build_warehouse(raw, parquet_stage(run_dir), staging=staging)

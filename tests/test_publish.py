@@ -6,9 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.checks import LoadRejected
 from starloom.plans import publish
+from starloom.plans.staging import raw_rows
+from starloom.plans.warehouse import build_warehouse
 from starloom.sources.export import export_files, export_records
 from tests.records import records
 
@@ -97,14 +100,28 @@ def test_per_folder_tables_are_replaced_by_a_rerun(spark, scratch_dir):
     assert publish.current_partition_table(spark, scratch_dir, "z") is None
 
 
-def test_staged_intermediates_give_the_same_tables(spark, sf_small, scratch_dir):
+def test_written_tables_equal_a_build_without_staging(spark, sf_small, scratch_dir):
     recs = export_records(spark, sf_small)
-    plain = publish.build_and_publish(spark, recs, root=os.path.join(scratch_dir, "plain"), register=False)
-    spark.conf.set("starloom.staging.minBytes", "0")
+    done = publish.build_and_publish(spark, recs, root=scratch_dir, register=False)
+    written = _tables(spark, done)
+    for name, df in build_warehouse(raw_rows(recs)).items():
+        assert written[f"dw.{name}"] == sorted(map(tuple, df.collect()), key=lambda r: tuple(map(str, r))), name
+
+
+def test_a_raw_table_is_replaced_by_the_next_run(spark, scratch_dir):
+    publish.publish_raw(spark, records(spark, [dict(file_name="a.csv", record_no=n) for n in (1, 2)]), scratch_dir)
+    again = publish.publish_raw(spark, records(spark, [dict(file_name="b.csv", record_no=1)]), scratch_dir)
+    current = publish.read_published(spark, "raw.mock_data", scratch_dir)
+    assert [r.source_file for r in again.collect()] == [r.source_file for r in current.collect()] == ["b.csv"]
+
+
+def test_fact_files_hold_narrow_date_ranges(spark, scratch_dir):
+    facts = spark.range(4000).selectExpr("id % 400 as date_key", "id % 7 as customer_key", "id % 11 as product_key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        staged = publish.build_and_publish(spark, recs, root=os.path.join(scratch_dir, "staged"), register=False)
+        publish.by_date(facts).write.parquet(f"{scratch_dir}/facts")
     finally:
-        spark.conf.unset("starloom.staging.minBytes")
-    assert os.listdir(os.path.join(staged.run_dir, "_work"))
-    assert not os.path.exists(os.path.join(plain.run_dir, "_work"))
-    assert _tables(spark, staged) == _tables(spark, plain)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(f"{scratch_dir}/facts").groupBy("_metadata.file_name").agg(F.min("date_key").alias("a"), F.max("date_key").alias("b"))
+    ranges = sorted((r.a, r.b) for r in files.collect())
+    assert len(ranges) > 4 and all(low[1] <= high[0] for low, high in zip(ranges, ranges[1:]))

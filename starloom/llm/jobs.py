@@ -67,7 +67,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the passages of several lines that an earlier document has."""
+    """All documents without the passages, of several lines or one long one, that an earlier document has."""
     return line_dedup.dedup_passages(_table(spark, folder, "documents"))
 
 

@@ -1,4 +1,4 @@
-"""Removal of multi-line passages that repeat across a corpus."""
+"""Removal of passages that repeat across a corpus: several lines, or one long line."""
 
 from __future__ import annotations
 
@@ -15,53 +15,52 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def line_chunks(text: Column, mean_lines: int) -> Column:
-    """The text as consecutive arrays of lines.
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-    A chunk ends after a line where the rolling hash over that line's and the
-    previous line's hash is divisible by ``mean_lines``. Borders depend on the
-    neighbouring lines alone, so a passage splits alike wherever it stands, but
-    for its first lines. Joined by line feeds, the chunks give the text back.
-    """
 
-    def is_end(lines: Column, hashes: Column, i: Column) -> Column:
-        rolling = F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
-        return (i == F.size(lines) - 1) | ((i > 0) & (F.pmod(rolling, F.lit(mean_lines)) == 0))
+def _passage(lines: Column, window: Column) -> Column:
+    """The text of the lines that a window covers."""
+    return F.array_join(F.slice(lines, window["start"] + 1, window["length"]), "\n")
 
-    def cut(lines: Column, ends: Column) -> Column:
-        begin = lambda i: F.when(i == 0, 0).otherwise(F.get(ends, i - 1) + 1)
-        return F.transform(ends, lambda end, i: F.slice(lines, begin(i) + 1, end - begin(i) + 1))
 
-    def split(lines: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(lines) - 1)
-        ends = _let(
-            F.transform(lines, lambda line: F.xxhash64(line)),
-            lambda hashes: F.filter(places, lambda i: is_end(lines, hashes, i)),
-        )
-        return _let(ends, lambda ends: cut(lines, ends))
+def line_windows(text: Column, min_lines: int, min_words: int) -> Column:
+    """The shortest passages of a text that count as repeated: start, length in lines and 128-bit hash.
 
-    return _let(F.split(text, "\n", -1), split)
+    There is one window from each line that isn't blank over ``min_lines`` such
+    lines, with the blank ones between, and one for each line of ``min_words``
+    words or more. Windows overlap, so those of any longer passage cover it
+    whole, and they are the same wherever it stands.
+    """
 
+    def window(start: Column, length: Column) -> Column:
+        return F.struct(start.alias("start"), length.alias("length"))
 
-def _long_chunks(rows: DataFrame, mean_lines: int, min_lines: int) -> DataFrame:
-    """One row per chunk with enough lines that aren't blank: id, version, chunk number and text."""
-    filled = F.size(F.filter("chunk", lambda line: F.trim(line) != ""))
-    return (
-        rows.select("id", "version", F.posexplode(line_chunks(F.col("text"), mean_lines)).alias("number", "chunk"))
-        .where(filled >= min_lines)
-        .select("id", "version", "number", F.array_join("chunk", "\n").alias("passage"))
-        .withColumn("hash", F.unhex(F.md5("passage")))
-    )
+    def places(lines: Column, filled: Column) -> Column:
+        runs = F.transform(filled, lambda line, i: window(line, F.get(filled, i + (min_lines - 1)) - line + 1))
+        is_long = lambda i: F.regexp_count(F.get(lines, i), F.lit(r"\S+")) >= min_words
+        single = F.transform(F.filter(filled, is_long), lambda i: window(i, F.lit(1)))
+        return F.concat(F.filter(runs, lambda w: w["length"].isNotNull()), single)
 
+    def hashed(lines: Column) -> Column:
+        filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
+        return F.transform(
+            _let(filled, lambda filled: places(lines, filled)),
+            lambda w: F.struct(w["start"].alias("start"), w["length"].alias("length"), F.unhex(F.md5(_passage(lines, w))).alias("hash")),
+        )
+
+    return _let(_lines(text), hashed)
 
-def dedup_passages(docs: DataFrame, mean_lines: int = 3, min_lines: int = 2) -> DataFrame:
-    """Remove every repetition of a passage of several lines, keeping its first occurrence.
 
-    Passages are content-defined chunks of lines (see ``line_chunks``) with
-    ``min_lines`` lines or more that aren't blank. Of a passage that occurs
+def dedup_passages(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
+    """Remove every repetition of a passage, keeping its first occurrence.
+
+    A passage is ``min_lines`` consecutive lines or more, not counting blank ones,
+    or a single line of ``min_words`` words or more. Of a passage that occurs
     anywhere else in the table, the occurrence in the document with the smallest
-    doc_id stays. Passages are found by 128-bit hash and removed only if all
-    texts with that hash have the same bytes.
+    doc_id stays, and the others go line by line, also where passages overlap; so
+    of each line removed an earlier copy is left. Passages are found by 128-bit
+    hash and removed only if all texts with that hash have the same bytes.
 
     Returns the rows and columns of ``docs`` with the shortened ``text`` and
     ``removed_lines`` (long; replaces a column of that name). No row is dropped:
@@ -72,39 +71,57 @@ def dedup_passages(docs: DataFrame, mean_lines: int = 3, min_lines: int = 2) ->
     """
     staging = Staging(Scratch(docs.sparkSession, name="line-dedup").root)
     rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text").where("text is not null")
-    found = staging.stage(_long_chunks(rows, mean_lines, min_lines).drop("passage"), "passages")
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "version", "number")
+    found = staging.stage(rows.select("id", "version", F.inline(line_windows(F.col("text"), min_lines, min_words))), "windows")
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "version", "start")
+    first = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    # Lines of a window that belong to the first occurrence stay: all of them there, some where a repetition overlaps it.
+    same_document = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    kept = F.when(same_document, F.greatest(F.lit(0), F.col("first.start") + F.col("length") - F.col("start"))).otherwise(0)
     repeated = staging.stage(
-        found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"), "repeated"
+        found.join(first, "hash")
+        .groupBy(F.col("id").alias("found_id"), F.col("version").alias("found_version"))
+        .agg(F.collect_set(F.struct("start", "length", "hash", kept.alias("kept"))).alias("windows")),
+        "repeated",
     )
-    same_bytes = (
-        _long_chunks(rows, mean_lines, min_lines)
-        .join(repeated, "hash", "left_semi")
-        .groupBy("hash", "passage")
-        .count()
+
+    def is_found(id: Column, version: Column) -> Column:
+        return id.eqNullSafe(F.col("found_id")) & (version == F.col("found_version"))
+
+    passages = _let(
+        _lines(F.col("text")),
+        lambda lines: F.transform("windows", lambda w: F.struct(w["hash"].alias("hash"), _passage(lines, w).alias("passage"))),
+    )
+    clashes = staging.stage(
+        rows.join(repeated, is_found(F.col("id"), F.col("version")))
+        .select(F.inline(passages))
+        .distinct()
         .groupBy("hash")
-        .agg(F.count("*").alias("texts"))
-        .where("texts = 1")
+        .count()
+        .where("count > 1")
+        .agg(F.collect_set("hash").alias("clashes")),
+        "clashes",
     )
-    removed = (
-        found.join(repeated.join(same_bytes, "hash"), "hash")
-        .where(~place.eqNullSafe(F.col("first")))
-        .groupBy(F.col("id").alias("removed_id"), F.col("version").alias("removed_version"))
-        .agg(F.collect_set("number").alias("numbers"))
+    removed = F.flatten(
+        F.transform(
+            F.filter("windows", lambda w: (w["kept"] < w["length"]) & ~F.array_contains("clashes", w["hash"])),
+            lambda w: F.sequence(w["start"] + w["kept"], w["start"] + w["length"] - 1),
+        )
     )
+    repeated = repeated.crossJoin(F.broadcast(clashes)).select("found_id", "found_version", removed.alias("numbers")).where(F.size("numbers") > 0)
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"), "text")
-    joined = whole.join(
-        removed, F.col("id").eqNullSafe(F.col("removed_id")) & (F.xxhash64("text") == F.col("removed_version")), "left"
-    )
-    kept = F.flatten(F.filter(line_chunks(F.col("text"), mean_lines), lambda chunk, i: ~F.array_contains("numbers", i)))
+    joined = whole.join(repeated, is_found(F.col("id"), F.xxhash64("text")), "left")
+
+    def left(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers"), lambda i: F.get(lines, i))
+
     cut = joined.withColumn(
         "cut",
         F.when(
             F.col("numbers").isNotNull(),
-            _let(kept, lambda lines: F.struct(F.array_join(lines, "\n").alias("text"), F.size(lines).alias("lines"))),
+            _let(_let(_lines(F.col("text")), left), lambda lines: F.struct(F.array_join(lines, "\n").alias("text"), F.size(lines).alias("lines"))),
         ),
     )
     text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
-    count = F.when(F.col("numbers").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1)) - F.col("cut.lines"))
+    count = F.when(F.col("numbers").isNull(), 0).otherwise(F.size(_lines(F.col("text"))) - F.col("cut.lines"))
     columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"]
     return cut.select(*columns, count.cast("long").alias("removed_lines"))

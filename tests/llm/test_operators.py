@@ -120,6 +120,26 @@ def test_passages_stay_once(spark, empty):
     assert line_dedup.dedup_passages(empty).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    a, b, c, long = prose(1, 9), prose(2, 9), prose(3, 9), prose(4, 50)
+    texts = [
+        ["x1", a, "", b, c, "x2", long, "x3"],
+        ["y1", a, "", b, "y2"],
+        ["y3", long, b, "y4", a],
+        ["z1", b, c, "z2", prose(5, 49)],
+        ["z3", prose(5, 49), "z4", "r", "r", "r", "r"],
+    ]
+    rows = [(d, "\n".join(lines), "s", "r", 1) for d, lines in enumerate(texts)]
+    found = {r.doc_id: (r.text.split("\n"), r.removed_lines) for r in line_dedup.dedup_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {
+        0: (texts[0], 0),
+        1: (["y1", "y2"], 3),
+        2: (["y3", b, "y4", a], 1),
+        3: (["z1", "z2", prose(5, 49)], 2),
+        4: (["z3", prose(5, 49), "z4", "r", "r"], 2),
+    }
+
+
 def test_token_counts_equal_the_library(docs, empty):
     import sentencepiece
 

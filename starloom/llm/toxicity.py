@@ -4,10 +4,13 @@ Small transducers read a clause word by word. The first gives words a class: an
 insult with its weight, a threat, someone addressed, a negation or a verb of
 reporting. The second composes classes into readings: an insult aimed at someone
 weighs more, one that is negated or that someone is reported to have said weighs
-less, and a threat counts only with its target. Clauses are scored, not words.
+less, and a threat counts only with its target, before or after it. Clauses are
+scored, not words.
 
 Which words insult, and how much, is learned from labels. Insults are inflected,
-so the lexicon holds beginnings of words as well as whole ones.
+so the lexicon holds beginnings of words as well as whole ones. Threats are rare in
+labels and aren't learned: one with its target weighs so much that a text with
+nothing else gets the score ``THREAT_SCORE``.
 """
 
 from __future__ import annotations
@@ -45,6 +48,8 @@ WORDS = {
     NEGATION: "not no never isn't aren't don't nobody nicht kein keine nie niemand pas jamais aucun nunca jamás ningún nadie",
     REPORT: "said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió",
 }
+#: Targets that are always objects: before a threat they are whom it is made to, while others may be who acts.
+OBJECTS = {"dich", "euch", "te", "vous"}
 CLASS_OF = {word: name for name, words in WORDS.items() for word in words.split()}
 
 #: (state, class) -> (next state, factor on insults and threats read there). A clause starts plain.
@@ -59,14 +64,12 @@ READINGS = {
     ("aimed", "insult"): ("aimed", 1.5),
     ("negated", "insult"): ("plain", 0.4),
     ("reported", "insult"): ("reported", 0.5),
-    ("aimed", THREAT): ("threatened", 0.5),
-    ("plain", THREAT): ("threatens", 0.0),
-    ("threatens", TARGET): ("aimed", 1.0),
-    ("threatened", TARGET): ("aimed", 1.0),
-    ("threatened", "insult"): ("aimed", 1.5),
-    ("threatens", "insult"): ("plain", 1.0),
+    ("plain", THREAT): ("plain", 1.0),
+    ("aimed", THREAT): ("aimed", 1.0),
+    ("negated", THREAT): ("negated", 0.1),
+    ("reported", THREAT): ("reported", 0.25),
 }
-THREAT_WEIGHT = 1.0
+THREAT_SCORE = 0.75
 SPAN = 4  # words after which a negation or a target no longer applies
 
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -84,6 +87,8 @@ class Grammar:
     def __post_init__(self):
         self._stems = {k[:-1]: v for k, v in self.insults.items() if k.endswith("*")}
         self._lengths = sorted({len(s) for s in self._stems}, reverse=True)
+        odds = math.log(THREAT_SCORE / (1 - THREAT_SCORE))
+        self._threat = math.expm1(min(max(odds - self.shift, 0.0) / max(self.scale, 1e-3), 50.0))
         self._known: dict[str, tuple[str, float] | None] = {}
         self._charged: set[str] = set()
 
@@ -95,7 +100,7 @@ class Grammar:
             if len(word) >= n and word[:n] in self._stems:
                 return "insult", self._stems[word[:n]]
         name = CLASS_OF.get(word)
-        return (name, THREAT_WEIGHT) if name else None
+        return (name, self._threat) if name else None
 
     def charged(self, words: set[str]) -> bool:
         """Whether there are insults or threats among the words, all of which are known from then on."""
@@ -113,17 +118,25 @@ class Grammar:
         if not self.charged(set(words)):
             return 0.0  # only insults and threats weigh anything
         state, total, since = "plain", 0.0, 0
+        held, named = 0.0, 0.0  # weight of threats that still lack a target; how surely one was named before
         for word in words:
             found = self._known[word]
             since += 1
-            if since > SPAN and state != "reported":
-                state = "plain"
+            if since > SPAN:
+                held = named = 0.0
+                state = state if state == "reported" else "plain"
             if found is None:
                 continue
             state, factor = READINGS.get((state, found[0]), (state, 1.0))
             since = 0
-            if found[0] in ("insult", THREAT):
+            if found[0] == "insult":
                 total += factor * found[1]
+            elif found[0] == THREAT:
+                total += named * factor * found[1]
+                held += (1 - named) * factor * found[1]
+            elif found[0] == TARGET:
+                total += held
+                held, named = 0.0, 1.0 if word in OBJECTS else max(named, 0.5)
         return total
 
     def weight(self, text: str) -> float:
@@ -233,16 +246,16 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: i
     if weighed:
         weighed.sort()
         x, y = np.array(weighed, dtype=float).T[::-1]
-        grammar.shift, grammar.scale = calibrate(x, y, start=(grammar.shift, grammar.scale))
+        grammar = Grammar(grammar.insults, *calibrate(x, y, start=(grammar.shift, grammar.scale)))
     return grammar
 
 
 def _weigher(grammar: Grammar):
-    insults = grammar.insults
+    learned = grammar.insults, grammar.shift, grammar.scale
 
     @F.pandas_udf("double")
     def weigh(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        reader = Grammar(insults)
+        reader = Grammar(*learned)
         for part in texts:
             yield part.map(lambda text: reader.weight(text or ""))
 

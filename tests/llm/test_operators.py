@@ -232,6 +232,17 @@ def test_grammar_reads_clauses():
     assert grammar.clause(["hello"]) == 0
 
 
+# Threats made up for the test.
+@pytest.mark.parametrize("shift,scale", [(-2.0, 1.0), (-5.4, 2.8)])
+def test_threats_count_with_their_target(shift, scale):
+    grammar = toxicity.Grammar({}, shift, scale)
+    score = lambda text: 1 / (1 + np.exp(-shift - scale * grammar.weight(text)))
+    for text in ("I will kill you.", "They will kill you.", "Ich werde dich töten.", "Je vais te tuer.", "Te voy a matar."):
+        assert score(text) == pytest.approx(toxicity.THREAT_SCORE), text
+    assert score("I would never hurt you.") < score("He said I will hurt you.") < 0.5
+    assert grammar.weight("We beat the eggs.") == grammar.weight("I would never.") == 0
+
+
 # Invented pages: menus, notices, forms and comments around an article.
 PAGE = """<html><head><title>T</title><script>"</p>"</script></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice"><p>We use cookies on this site, as others do.</p></div><div class="content"><h2>Big &amp; small</h2>

@@ -21,7 +21,6 @@ from starloom.llm.calibration import calibrate, sigmoid
 from starloom.llm.texts import slices, string_buffers, word_hashes
 
 TRAINING_DOCUMENTS = 3000
-TRAINING_LINES = 100  # of each training document
 
 SCORED_BYTES = 2 << 20  # of text at a time; lines take many times their text's memory
 
@@ -150,15 +149,15 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in slices(batches, "text", SCORED_BYTES):
         features, _, first = line_features(batch.column("text"))
         features = with_neighbours(features, first)
-        rows = [features[a : min(b, a + TRAINING_LINES)].ravel() for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.list_(pa.float64()))], ["label", "lines"])
+        rows = [features[a:b].astype(float).tobytes() for a, b in zip(first[:-1], first[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "lines"])
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", documents: int = TRAINING_DOCUMENTS) -> LineField:
     """Fit the field on up to ``documents`` labelled texts, chosen by a hash of their id.
 
     ``labels`` has doc_id and the column ``label`` (1 good, 0 bad, null unknown).
-    All lines of a text, up to 100, carry its label. Without labelled texts every
+    All lines of a text carry its label. Without labelled texts every
     line is as likely good as bad.
     """
     chosen = (
@@ -172,14 +171,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", documents:
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("label", "text")
-        .mapInArrow(_training_lines, "label long, lines array<double>")
+        .mapInArrow(_training_lines, "label long, lines binary")
         .collect()
     )
     width = 3 * LINE_FEATURES
     if not rows:
         return LineField(np.zeros(width), 0.0)
     rows.sort(key=lambda r: (r.label, r.lines))  # the same model whatever order tasks end in
-    texts = [np.array(r.lines).reshape(-1, width) for r in rows]
+    texts = [np.frombuffer(r.lines).reshape(-1, width) for r in rows]
     first = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
     good = np.repeat([r.label for r in rows], np.diff(first)).astype(float)
     lines = np.concatenate(texts)

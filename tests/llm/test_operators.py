@@ -224,6 +224,17 @@ def test_classifiers_on_held_out_labels(spark, sf_medium, docs, empty, label, mo
     assert score(empty, module.train(empty, labels)).count() == 0
 
 
+def test_quality_is_learned_from_late_lines(spark):
+    # Made-up texts that begin alike: only what follows line 120 tells good from bad.
+    begin = [prose(i, 9) for i in range(120)]
+    end = {1: lambda i: prose(i, 12), 0: lambda i: "$$ 1234 ## !! 99 %% 7"}
+    rows = [(d, "\n".join(begin + [end[d % 2](200 * d + i) for i in range(120)]), "s", "r", 1) for d in range(24)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    field = quality_crf.train(table, spark.createDataFrame([(d, d % 2) for d in range(24)], "doc_id long, quality long"))
+    scores = {r.doc_id: r.score for r in quality_crf.score_quality(table, field).collect()}
+    assert min(scores[d] for d in scores if d % 2) > 0.5 > max(scores[d] for d in scores if d % 2 == 0)
+
+
 def test_grammar_reads_clauses():
     grammar = toxicity.Grammar({"foolish*": 2.0})  # a mild word stands in for insults
     plain, aimed = grammar.clause(["how", "foolish"]), grammar.clause(["you", "foolishly"])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
+    divergence,
     exact_dedup,
     fingerprints,
     html_extraction,
@@ -14,9 +15,11 @@ from starloom.llm import (
     ngram_join,
     packing,
     quality_crf,
+    token_files,
     tokens,
     toxicity,
 )
+from starloom.operators.staging import Scratch
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +88,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of every document's token ids, from files written for the corpus."""
+    path = f"{Scratch(spark, name='token-ids').root}/ids"
+    token_files.write_token_ids(_table(spark, folder, "documents"), path)
+    return token_files.token_checksums(token_files.read_token_ids(spark, path))

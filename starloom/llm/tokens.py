@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ _RUN = re.compile(r"\s\s")
 
 CACHED_UNITS = 400_000
 FREQUENT_UNITS = 1 << 16
-SAMPLED_TEXTS = 2000
+#: Units that each task hands on when the frequent ones are looked for.
+TASK_UNITS = 1 << 14
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -65,15 +67,27 @@ def split_units(text: str) -> list[str]:
     return text.split(" ")
 
 
-def frequent_units(docs: DataFrame, texts: int = SAMPLED_TEXTS, units: int = FREQUENT_UNITS) -> list[str]:
-    """The most frequent units of ``texts`` documents, ``units`` of them at most.
+def frequent_units(docs: DataFrame, units: int = FREQUENT_UNITS) -> list[str]:
+    """About the most frequent units of all documents, ``units`` of them at most.
 
-    They only decide what the shared table holds, never a result, so a bounded
-    sample will do. Units over 64 characters are left to the workers' caches.
+    Every task counts its own units in a table of bounded size and hands on the
+    most frequent ones. They only decide what the shared table holds, never a
+    result, so the rare units that a task forgets do no harm. Units over 64
+    characters are left to the workers' caches.
     """
-    words = docs.select("text").where("text is not null").limit(texts).select(F.explode(F.split("text", " ")).alias("unit"))
-    rows = words.where("length(unit) <= 64").groupBy("unit").count().where("count > 1").orderBy(F.desc("count"), "unit").limit(units)
-    return [r.unit for r in rows.collect()]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in slices(batches, "text"):
+            for text in batch.column("text").to_pylist():
+                counts.update(split_units(text) if text else ())
+            if len(counts) > CACHED_UNITS:
+                counts = Counter(dict(counts.most_common(FREQUENT_UNITS)))
+        top = [(u, n) for u, n in counts.most_common(TASK_UNITS) if n > 1 and len(u) <= 64]
+        yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["unit", "n"])
+
+    counted = docs.select("text").mapInArrow(tally, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
+    return [r.unit for r in counted.orderBy(F.desc("n"), "unit").limit(units).collect()]
 
 
 def count_tokens(docs: DataFrame, model: str = "piece_bpe_32k.model", folder: str | None = None, limit: int = 4096) -> DataFrame:

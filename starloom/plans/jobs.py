@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import dimensions as D
 from starloom.plans.dimensions import Rejections
-from starloom.plans import marts, quality, validation
+from starloom.plans import incremental, marts, quality, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import dropped_sales_by_reason as _dropped_by_reason
 from starloom.plans.facts import fact_sales as _fact_sales
@@ -163,6 +163,16 @@ def nightly_full_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime |
     return publish.published_row_counts(spark, done)
 
 
+def warehouse_incremental_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the drop's files day by day as they were received; every sale published so far.
+
+    ``root`` names the warehouse to add to; by default a new one is begun.
+    """
+    root = root or f"{publish.warehouse_root(spark)}/incremental/{publish.new_run_id()}"
+    done = incremental.load_new_files(spark, export_records(spark, folder), export_files(spark, folder), root)
+    return incremental.described_sales(spark, done)
+
+
 # --- dimensions and facts ----------------------------------------------------
 
 

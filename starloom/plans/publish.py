@@ -28,7 +28,7 @@ import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +88,18 @@ class Published:
 
     run_id: str
     run_dir: str
-    tables: dict[str, str]
+    tables: dict[str, str | list[str]]  # one folder, or one for each load that added rows
     published_at: str
 
+    def paths(self, table: str) -> list[str]:
+        """The folders that hold a table."""
+        found = self.tables[table]
+        return [found] if isinstance(found, str) else found
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """One of the run's tables."""
+        return spark.read.parquet(*self.paths(table))
+
 
 def latest_published(spark: SparkSession, root: str | None = None) -> Published | None:
     """The most recently published run, or None before the first publish."""
@@ -107,7 +116,14 @@ def read_published(spark: SparkSession, table: str, root: str | None = None) ->
     current = latest_published(spark, root)
     if current is None:
         raise LookupError("no warehouse has been published yet")
-    return spark.read.parquet(current.tables[table])
+    return current.read(spark, table)
+
+
+def write_manifest(spark: SparkSession, root: str, run_id: str, run_dir: str, tables: dict[str, str | list[str]]) -> Published:
+    """Make ``tables`` the published ones, all at once."""
+    done = Published(run_id, run_dir, dict(tables), _stamp())
+    create_text(spark, f"{root}/manifests/{done.published_at}-{run_id}.json", json.dumps(asdict(done), indent=2))
+    return done
 
 
 def write_raw(raw: DataFrame, path: str) -> DataFrame:
@@ -138,13 +154,11 @@ def publish_raw(spark: SparkSession, records: DataFrame, root: str) -> DataFrame
 
     The previous table stays current until the new one is complete.
     """
-    run_id = _new_run_id()
+    run_id = new_run_id()
     run_dir = f"{root}/runs/{run_id}"
     path = table_path(run_dir, RAW_TABLE)
     written = write_raw(stage_raw(records), path)
-    published_at = _stamp()
-    doc = {"run_id": run_id, "run_dir": run_dir, "tables": {RAW_TABLE: path}, "published_at": published_at}
-    create_text(spark, f"{root}/manifests/{published_at}-{run_id}.json", json.dumps(doc, indent=2))
+    write_manifest(spark, root, run_id, run_dir, {RAW_TABLE: path})
     return written
 
 
@@ -158,7 +172,7 @@ def publish_per_partition(df: DataFrame, root: str, partition_col: str) -> DataF
     Returns the written rows read back, columns in the input order.
     """
     spark = df.sparkSession
-    run_id = _new_run_id()
+    run_id = new_run_id()
     run_dir = f"{root}/runs/{run_id}"
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(run_dir)
     back = spark.read.schema(df.schema).parquet(run_dir).select(*df.columns)
@@ -178,7 +192,8 @@ def current_partition_table(spark: SparkSession, root: str, value: str) -> DataF
     return None
 
 
-def _new_run_id() -> str:
+def new_run_id() -> str:
+    """A name for a run's folder: when it began, and a random part."""
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
@@ -186,22 +201,26 @@ def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def _constraint_violations(tables: dict[str, DataFrame], pool: ThreadPoolExecutor) -> dict[str, int]:
+def constraint_violations(rows: dict[str, DataFrame], whole: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Non-zero counters of the not-null, unique, range and foreign-key jobs.
 
-    The four jobs only read written tables, so they run side by side.
+    ``rows`` are the rows to check and ``whole`` the tables that they belong to, if
+    those hold more: keys must be unique and references found in them. The four
+    jobs only read written tables, so they run side by side.
     """
+    whole = whole or rows
     checks = (
-        (validation.validate_not_null(tables), ("table_name", "column_name")),
-        (validation.validate_unique(tables), ("table_name", "key_columns")),
-        (validation.validate_check(tables), ("table_name", "column_name")),
-        (validation.validate_foreign_key(tables), ("child_table", "child_column")),
+        (validation.validate_not_null(rows), ("table_name", "column_name")),
+        (validation.validate_unique(whole), ("table_name", "key_columns")),
+        (validation.validate_check(rows), ("table_name", "column_name")),
+        (validation.validate_foreign_key(whole), ("child_table", "child_column")),
     )
-    futures = [(pool.submit(df.where(F.col("violations") > 0).collect), labels) for df, labels in checks]
     found: dict[str, int] = {}
-    for future, labels in futures:
-        for row in future.result():
-            found[".".join(str(row[c]) for c in labels)] = int(row["violations"])
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        futures = [(pool.submit(df.where(F.col("violations") > 0).collect), labels) for df, labels in checks]
+        for future, labels in futures:
+            for row in future.result():
+                found[".".join(str(row[c]) for c in labels)] = int(row["violations"])
     return found
 
 
@@ -235,7 +254,7 @@ def build_and_publish(
     published run stays current.
     """
     root = root or warehouse_root(spark)
-    run_id = _new_run_id()
+    run_id = new_run_id()
     run_dir = f"{root}/runs/{run_id}"
     ts = imported_at or run_timestamp()
     notify = on_stage or (lambda name: None)
@@ -255,11 +274,11 @@ def build_and_publish(
 
     wh = build_warehouse(raw, stage, staging=staging)
     report_path = f"{run_dir}/mart/quality_report"
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with ThreadPoolExecutor(max_workers=1) as pool:
         # The report is written while the constraints are counted; it is
         # published only if they all hold.
         report = pool.submit(quality.quality_report(raw, wh).coalesce(1).write.mode("errorifexists").parquet, report_path)
-        broken = _constraint_violations(wh, pool)
+        broken = constraint_violations(wh)
         report.result()
     if broken:
         raise LoadRejected("warehouse constraints", broken)
@@ -267,13 +286,11 @@ def build_and_publish(
 
     tables = {name: table_path(run_dir, name) for name in PUBLISHED_TABLES}
     tables["mart.quality_report"] = report_path
-    published_at = _stamp()
-    doc = {"run_id": run_id, "run_dir": run_dir, "tables": tables, "published_at": published_at}
-    create_text(spark, f"{root}/manifests/{published_at}-{run_id}.json", json.dumps(doc, indent=2))
+    done = write_manifest(spark, root, run_id, run_dir, tables)
     notify("published")
     if register:
         _register(spark, tables)
-    return Published(run_id, run_dir, tables, published_at)
+    return done
 
 
 def build_per_scope(
@@ -290,7 +307,7 @@ def build_per_scope(
     names the run for every scope value that passed all its loads; values
     recorded in ``rejections`` are left out of the manifest.
     """
-    run_id = _new_run_id()
+    run_id = new_run_id()
     run_dir = f"{root}/runs/{run_id}"
 
     def stage(name: str, df: DataFrame) -> DataFrame:

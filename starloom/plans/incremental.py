@@ -29,7 +29,7 @@ from starloom.plans import publish
 from starloom.plans.dimensions import Rejections
 from starloom.plans.staging import number_raw_rows, raw_rows, run_timestamp
 from starloom.plans.warehouse import build_warehouse
-from starloom.schema import PUBLISHED_TABLES, RAW_COLUMNS, RAW_TABLE
+from starloom.schema import RAW_COLUMNS, RAW_TABLE
 from starloom.sources.filesystem import list_names
 
 LEDGER = "etl.loaded_files"
@@ -90,12 +90,19 @@ def _continue_keys(rows: DataFrame, key: str, sizes: DataFrame, last: int) -> Da
 class _Fitting:
     """Fits the tables of one pass to the published warehouse, as the loads produce them."""
 
-    def __init__(self, spark: SparkSession, current: publish.Published | None, staging: Staging):
+    def __init__(self, spark: SparkSession, current: publish.Published | None, run_dir: str):
         self.spark = spark
         self.current = current
-        self.staging = staging
+        self.run_dir = run_dir
+        self.staging = Staging(f"{run_dir}/_work")
         self.new: dict[str, DataFrame] = {}
 
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write the new rows of a table, one folder per day; they count once a manifest names their folder."""
+        path = publish.table_path(self.run_dir, table)
+        rows.write.mode("errorifexists").partitionBy(DAY).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def published(self, table: str) -> DataFrame | None:
         if self.current is None or table not in self.current.tables:
             return None
@@ -115,15 +122,15 @@ class _Fitting:
             sizes = built.groupBy(DAY).agg(F.max(key).alias("size"))
             numbered = _continue_keys(built, key, sizes, self.last_key(f"dw.{name}", key))
         if name not in SHARED:
-            self.new[name] = numbered = self.staging.stage(numbered.select(built.columns), f"{name}-new")
-            return numbered
+            rows = numbered.select(built.columns)
+            self.new[name] = self.write(f"dw.{name}", publish.by_date(rows) if name == "fact_sales" else rows)
+            return self.new[name]
         identity = SHARED[name]
         known = self.published(f"dw.{name}")
         unknown = numbered if known is None else numbered.join(known.select(identity), identity, "left_anti")
         others = {c: c for c in built.columns if c not in (DAY, identity)}
         # The first day that brings a member decides its key and values.
-        new = first_per_key(unknown, [identity], DAY, others).select(built.columns)
-        self.new[name] = new = self.staging.stage(new, f"{name}-new")
+        self.new[name] = new = self.write(f"dw.{name}", first_per_key(unknown, [identity], DAY, others).select(built.columns))
         if not key:
             return built
         members = new.select(identity, key)
@@ -152,58 +159,59 @@ def load_new_files(
     files: DataFrame,
     root: str,
     imported_at: dt.datetime | None = None,
-) -> publish.Published | None:
+) -> publish.Published:
     """Load every file that isn't in the warehouse under ``root`` yet, one load per day of arrival.
 
     ``records`` has the export records and ``files`` the listing (file_name,
     received_at); records of files that it doesn't list are left alone. Days are
     published in order. The first day that breaks a rule of the loads raises
     ``LoadRejected`` once the days before it are published; it and later days add
-    nothing and are tried again next time. Returns what is published now.
+    nothing and are tried again next time. Returns what is published now; the first
+    call begins the warehouse.
     """
     current = publish.latest_published(spark, root)
     run_id = publish.new_run_id()
     run_dir = f"{root}/runs/{run_id}"
-    staging = Staging(f"{run_dir}/_work")
     if current is not None and LEDGER not in current.tables:
         current = _with_ledger(spark, current, run_dir)
-    waiting = staging.stage(waiting_files(spark, files, current), "waiting")
-    if waiting.isEmpty():
+    fitting = _Fitting(spark, current, run_dir)
+    waiting = fitting.staging.stage(waiting_files(spark, files, current), "waiting")
+    if current is not None and waiting.isEmpty():
         return current
 
-    fitting = _Fitting(spark, current, staging)
     rejections = Rejections(DAY)
     rows = raw_rows(records).join(waiting.select("source_file", DAY), "source_file")
     sizes = rows.groupBy(DAY).agg(F.count("*").alias("size"))
     raw = _continue_keys(number_raw_rows(rows, group_col=DAY), "raw_row_id", sizes, fitting.last_key(RAW_TABLE, "raw_row_id"))
     raw = raw.withColumn("imported_at", F.lit(imported_at or run_timestamp()).cast("timestamp")).select(*RAW_COLUMNS, DAY)
 
-    def write(table: str, new: DataFrame) -> DataFrame:
-        path = publish.table_path(run_dir, table)
-        new.write.mode("errorifexists").partitionBy(DAY).parquet(path)
-        return spark.read.schema(new.schema).parquet(path)
-
-    raw = write(RAW_TABLE, raw.sortWithinPartitions("source_file", "source_row_number"))
-    build_warehouse(raw, fitting.stage, scope=DAY, rejections=rejections, staging=staging)
+    raw = fitting.write(RAW_TABLE, raw.sortWithinPartitions("source_file", "source_row_number"))
+    build_warehouse(raw, fitting.stage, scope=DAY, rejections=rejections, staging=fitting.staging)
     failed = min(rejections.failed, default=None)
     if failed is not None:
         fitting.new = {name: rows.where(F.col(DAY) < F.lit(failed)) for name, rows in fitting.new.items()}
     broken = _broken_rules(fitting)
     if broken:
         raise LoadRejected("warehouse constraints", broken)
-    for name, new in fitting.new.items():
-        write(f"dw.{name}", publish.by_date(new) if name == "fact_sales" else new)
     counts = raw.groupBy("source_file").agg(F.count("*").alias("records"))
-    write(LEDGER, waiting.join(counts, "source_file", "left").select("source_file", "received_at", F.coalesce("records", F.lit(0)).alias("records"), DAY))
-
-    parts = {table: set(list_names(spark, publish.table_path(run_dir, table))) for table in (*PUBLISHED_TABLES, LEDGER)}
-    tables = {} if current is None else {t: current.paths(t) for t in current.tables if t in parts}
+    ledger = waiting.join(counts, "source_file", "left").select("source_file", "received_at", F.coalesce("records", F.lit(0)).alias("records"), DAY)
+    written = {RAW_TABLE: raw, LEDGER: fitting.write(LEDGER, ledger)} | {f"dw.{name}": rows for name, rows in fitting.new.items()}
+
+    parts = {table: set(list_names(spark, publish.table_path(run_dir, table))) for table in written}
+    if current is None:
+        # Tables to add to, so that each exists even if no file brings it a row.
+        begun = {}
+        for table, rows in written.items():
+            begun[table] = [f"{run_dir}/begun/{table}"]
+            rows.drop(DAY).limit(0).write.mode("errorifexists").parquet(*begun[table])
+        current = publish.write_manifest(spark, root, run_id, run_dir, begun)
+    tables = {table: current.paths(table) for table in written}
     for day in sorted(name for name in parts[LEDGER] if name.startswith(f"{DAY}=")):
         if failed is not None and day >= f"{DAY}={failed}":
             break
         for table, names in parts.items():
             if day in names:
-                tables[table] = [*tables.get(table, []), f"{publish.table_path(run_dir, table)}/{day}"]
+                tables[table] = [*tables[table], f"{publish.table_path(run_dir, table)}/{day}"]
         current = publish.write_manifest(spark, root, run_id, run_dir, tables)
     if failed is not None:
         raise LoadRejected(f"files received on {failed}", rejections.failed[failed])

@@ -91,7 +91,7 @@ def test_a_load_that_stops_part_way_is_not_published(spark, scratch_dir, monkeyp
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(publish, "by_date", stop)
         incremental.load_new_files(spark, drop(spark), files, scratch_dir)
-    assert publish.latest_published(spark, scratch_dir) is None
+    assert publish.latest_published(spark, scratch_dir) is None  # nothing half done
     assert len(sales(spark, incremental.load_new_files(spark, drop(spark), files, scratch_dir))) == 3
 
 
@@ -102,3 +102,9 @@ def test_files_are_added_to_a_warehouse_built_in_one_go(spark, scratch_dir, full
     assert sales(spark, done) == sales(spark, full)
     assert table(spark, built, "dw.dim_store") <= table(spark, done, "dw.dim_store")
     assert incremental.load_new_files(spark, drop(spark), files, scratch_dir) == done
+
+
+def test_files_without_sales_begin_a_warehouse(spark, scratch_dir):
+    done = incremental.load_new_files(spark, drop(spark), listing(spark, {"empty.csv": 0}), scratch_dir)
+    assert sales(spark, done) == [] and done.read(spark, incremental.LEDGER).count() == 1
+    assert len(sales(spark, incremental.load_new_files(spark, drop(spark), listing(spark, {"empty.csv": 0, "b.csv": 0}), scratch_dir))) == 2

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import dimensions as D
 from starloom.plans.dimensions import Rejections
-from starloom.plans import incremental, marts, quality, validation
+from starloom.plans import incremental, marts, quality, repair, resent, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import dropped_sales_by_reason as _dropped_by_reason
 from starloom.plans.facts import fact_sales as _fact_sales
@@ -173,6 +173,18 @@ def warehouse_incremental_load(spark: SparkSession, folder: str, root: str | Non
     return incremental.described_sales(spark, done)
 
 
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that were sent again under another name, with the file that came first."""
+    staging = Staging(_run_dir(spark, "resent-files"))
+    return resent.resent_files(export_records(spark, folder), export_files(spark, folder), staging)
+
+
+def warehouse_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the stored warehouse into new tables under ``<warehouse root>/repaired``; the sales that stay."""
+    root = f"{publish.warehouse_root(spark)}/repaired/{publish.new_run_id()}"
+    return repair.repair_warehouse(stored_warehouse(spark, folder), root).tables["fact_sales"]
+
+
 # --- dimensions and facts ----------------------------------------------------
 
 

@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.id_ranges import id_ranges
 from starloom.llm.texts import BATCH_BYTES, shingle_sets
-from starloom.operators.staging import Scratch, Staging
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
@@ -117,50 +117,20 @@ def _compare(ids: list, texts: list[str], id_type: pa.DataType, k: int) -> pa.Re
 
 
 def _in_order(id_type: pa.DataType, k: int):
-    """Compare each text of a sorted partition with the next.
-
-    The first and the last text of the partition come again as they are, marked
-    as edges: the last one's successor is in another partition.
-    """
+    """Compare each text of a sorted partition with the next; the first one marked ``ahead`` only follows the last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size, started = [], [], 0, False
-
-        def inner() -> pa.RecordBatch:
-            batch = _compare(ids, texts, id_type, k)
-            nothing = pa.nulls(batch.num_rows, pa.string())
-            return batch.append_column("edge", nothing).append_column("text", nothing)
-
-        def edge(name: str, i, text: str) -> pa.RecordBatch:
-            values = [pa.array([i], id_type), *[pa.nulls(1, c.type) for c in _compare([], [], id_type, k).columns[1:]]]
-            return pa.RecordBatch.from_arrays([*values, pa.array([name]), pa.array([text])], ["doc_id", *_COLUMNS, "edge", "text"])
-
+        ids, texts, size = [], [], 0
         for batch in batches:
-            for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                if not started:
-                    yield edge("first", i, text)
-                    started = True
+            for i, text, ahead in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "ahead"))):
+                if ids is None:  # further copies of the one ahead
+                    continue
                 ids.append(i)
                 texts.append(text)
                 size += len(text)
-                if size > BATCH_BYTES // 2 and len(ids) > 1:
-                    yield inner()
-                    ids, texts, size = ids[-1:], texts[-1:], len(texts[-1])
-        if len(ids) > 1:
-            yield inner()
-        if ids:
-            yield edge("last", ids[-1], texts[-1])
-
-    return run
-
-
-def _pairs(id_type: pa.DataType, k: int):
-    """Compare the text of each row with the one in its column ``following``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text, following in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "following"))):
-                yield _compare([i, None], [text, following], id_type, k)
+                if ahead or (size > BATCH_BYTES // 2 and len(ids) > 1):
+                    yield _compare(ids, texts, id_type, k)
+                    ids, texts, size = (None if ahead else ids[-1:]), texts[-1:], len(text)
 
     return run
 
@@ -174,31 +144,32 @@ def compare_with_edits(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next and
     next_estimate (distinct shingles of the next document).
 
-    Texts are sorted across partitions, not in one. Only the first and last text
-    of each partition meet again, to join the partitions' ends. Null
-    counts as empty; two texts without words are alike. An only document follows
-    itself. An empty table gives no rows. Other columns are ignored.
+    The order is cut into ranges of ids. Each range also gets the document that
+    begins the next one, so a task can compare all of its own. Null counts as
+    empty; two texts without words are alike. An only document follows itself. An
+    empty table gives no rows. Other columns are ignored.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
     spark = docs.sparkSession
-    staging = Staging(Scratch(spark, name="fingerprints").root)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = docs.schema["doc_id"].dataType
-    id_type = to_arrow_type(kind)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.desc_nulls_last("doc_id"), F.asc("text")]
-    compared = staging.stage(
-        texts.repartitionByRange(partitions, F.desc_nulls_last("doc_id"))
-        .sortWithinPartitions(*order)
-        .mapInArrow(_in_order(id_type, k), f"doc_id {kind.simpleString()}, {_TYPES}, edge string, text string")
-        .withColumn("part", F.spark_partition_id()),
-        "compared",
+    ranges, nulls = id_ranges(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lows, highs = [low for low, _ in ranges], [high for _, high in ranges]
+    count = max(1, len(ranges) + nulls)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Ranges in reading order: from the highest ids down, null ids last.
+    place, begins = F.lit(count - 1), F.lit(True)
+    if ranges:
+        values = lambda ends: F.array(*[F.lit(e) for e in ends]).cast(f"array<{kind.simpleString()}>")
+        begun = F.size(F.filter(values(lows), lambda low: low <= F.col("doc_id")))
+        place = F.when(F.col("doc_id").isNull(), count - 1).otherwise(len(ranges) - begun)
+        begins = F.col("doc_id").isNull() | F.array_contains(values(highs), F.col("doc_id"))
+    own = F.struct(place.cast("int").alias("range"), F.lit(False).alias("ahead"))
+    before = F.struct(F.pmod(place - 1, F.lit(count)).cast("int").alias("range"), F.lit(True).alias("ahead"))
+    dealt = texts.select("doc_id", "text", F.inline(F.when(begins, F.array(own, before)).otherwise(F.array(own))))
+    return (
+        dealt.repartitionById(count, F.col("range"))
+        .sortWithinPartitions("ahead", F.desc_nulls_last("doc_id"), "text")
+        .select("doc_id", "text", "ahead")
+        .mapInArrow(_in_order(to_arrow_type(kind), k), f"doc_id {kind.simpleString()}, {_TYPES}")
     )
-    line = Window.orderBy("part")  # over one row per partition
-    first = compared.where("edge = 'first'").select("part", F.col("text").alias("head"))
-    last = compared.where("edge = 'last'").select("part", "doc_id", "text")
-    start = F.first("head").over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    seams = last.join(first, "part").select("doc_id", "text", F.coalesce(F.lead("head").over(line), start).alias("following"))
-    joined = seams.mapInArrow(_pairs(id_type, k), f"doc_id {kind.simpleString()}, {_TYPES}")
-    return compared.where("edge is null").select("doc_id", *_COLUMNS).union(joined)

@@ -76,7 +76,7 @@ def plan_bins(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[
 
 
 def tokenised_pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int) -> DataFrame:
-    """Each document's ids and an end id, cut into pieces of ``capacity``: place, length and checksum."""
+    """Each document's ids and an end id, cut into pieces of ``capacity``, the first of what is over: place, length and checksum."""
     encode_path = ranks
     common = frequent_units(docs)
     encode = byte_encoder(encode_path, SPECIAL)
@@ -88,23 +88,25 @@ def tokenised_pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int) ->
         table = UnitTable(lambda units: encode([" " + u for u in units]), shared.value)
         end = end_id.to_bytes(4, "little")
         for batch in slices(batches, "text"):
-            rows, pieces, lengths, sums = [], [], [], []
+            rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 first, *others = split_units(text) if text else [""]
                 ids = b"".join([*encode([first]), *table.values(others), end])
-                for piece, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at : at + width]
+                lead = (len(ids) - 4) % width + 4
+                for piece, at in enumerate(range(lead - width, len(ids), width)):
+                    part = ids[max(at, 0) : at + width]
                     rows.append(row)
                     pieces.append(piece)
+                    starts.append(max(at, 0) // 4)
                     lengths.append(len(part) // 4)
                     sums.append(zlib.crc32(part))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "piece", "length", "ids_crc32"],
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, length long, ids_crc32 long")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_documents(
@@ -117,7 +119,7 @@ def pack_documents(
     """Pack all documents into sequences of at most ``capacity`` tokens by minimum bin slack.
 
     Texts are tokenised by a byte-level BPE, followed by ``end_id``; longer ones
-    are cut into pieces of ``capacity``. Returns one row per piece: doc_id,
+    are cut into pieces of ``capacity``, of which only the first may be shorter. Returns one row per piece: doc_id,
     piece (from 0), start (tokens of the document before it), length, ids_crc32
     (of its ids as little-endian unsigned 32-bit numbers), sequence_id and offset
     (its place there; a sequence has no gaps).
@@ -161,7 +163,7 @@ def pack_documents(
     return placed.select(
         "doc_id",
         "piece",
-        (F.col("piece").cast("long") * capacity).alias("start"),
+        "start",
         "length",
         "ids_crc32",
         (F.col("first_sequence") + F.floor(nth / F.col("each"))).cast("long").alias("sequence_id"),

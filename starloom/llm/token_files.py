@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.id_ranges import id_ranges
 from starloom.llm.texts import slices
 from starloom.llm.tokens import UnitTable, byte_encoder, frequent_units, split_units, tokenizer_folder
 
@@ -37,16 +38,6 @@ LAYOUT = {
 }
 
 
-def shard_starts(docs: DataFrame, shards: int) -> list:
-    """The smallest doc_id of up to ``shards`` ranges with about as many rows each; nulls are left out.
-
-    Only ids are moved, and one value per range reaches the driver.
-    """
-    ids = docs.select("doc_id").where("doc_id is not null").repartitionByRange(shards, "doc_id")
-    starts = ids.groupBy(F.spark_partition_id().alias("shard")).agg(F.min("doc_id").alias("start")).collect()
-    return sorted(r.start for r in starts)
-
-
 def write_token_ids(
     docs: DataFrame,
     path: str,
@@ -68,7 +59,8 @@ def write_token_ids(
     """
     ranks_path = os.path.join(tokenizer_folder(folder), ranks)
     spark = docs.sparkSession
-    starts = shard_starts(docs, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges, _ = id_ranges(docs, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    starts = [low for low, _ in ranges]
     common = frequent_units(docs)
     encode = byte_encoder(ranks_path, SPECIAL)
     shared = spark.sparkContext.broadcast(dict(zip(common, encode([" " + u for u in common]))))

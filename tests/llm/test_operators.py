@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import texts as texts_module
 from starloom.llm import exact_dedup, fingerprints, html_extraction, line_dedup, mixing, ngram_join, packing, quality_crf, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, source string, row string, size long"  # the last two clash with names used inside
@@ -153,15 +154,18 @@ def test_packing_keeps_every_token(docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
-    pieces, bins = defaultdict(dict), defaultdict(list)
-    for r in rows:
-        pieces[r.doc_id][r.start] = (r.length, r.ids_crc32)
+    pieces, bins = defaultdict(list), defaultdict(list)
+    for r in packing.pack_documents(docs).collect():
+        pieces[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
         bins[r.sequence_id].append((r.offset, r.length))
-    for i, text in enumerate(texts()):
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
-        cut = {s: ids[s : s + 1024] for s in range(0, len(ids), 1024)}
-        assert pieces[i] == {s: (len(part), zlib.crc32(part.tobytes())) for s, part in cut.items()}
+    expected = defaultdict(list)
+    for r in docs.collect():
+        ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2], dtype="<u4")
+        ends = sorted(range(len(ids), 0, -1024))  # only the first piece may be shorter
+        for k, (a, b) in enumerate(zip([0, *ends], ends)):
+            assert b - a == 1024 or k == 0
+            expected[r.doc_id].append((k, a, b - a, zlib.crc32(ids[a:b].tobytes())))
+    assert {i: sorted(p) for i, p in pieces.items()} == {i: sorted(p) for i, p in expected.items()}
     for places in bins.values():
         assert [o for o, _ in sorted(places)] == [sum(n for _, n in sorted(places)[:k]) for k in range(len(places))]
         assert sum(n for _, n in places) <= 1024
@@ -181,16 +185,25 @@ def test_fullest_bin_equals_trying_all_combinations():
 
 
 def test_fingerprints_estimate_and_merge(docs, empty):
-    rows = sorted(docs.where("doc_id is not null").dropDuplicates(["doc_id"]).collect(), key=lambda r: -r.doc_id)
-    found = {r.doc_id: r for r in fingerprints.compare_with_edits(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
+    rows = sorted(docs.collect(), key=lambda r: (r.doc_id is None, -(r.doc_id or 0), r.text or ""))
+    compared = fingerprints.compare_with_edits(docs)
+    found, expected = {r.doc_id: r for r in compared.collect()}, []
     for r, following in zip(rows, rows[1:] + rows[:1]):
         text, after = r.text or "", following.text or ""
         changed = text[: len(text) - len(text) // 2] + after[: len(text) // 2]
-        a, b = shingles(text, 5), shingles(changed, 5)
-        assert found[r.doc_id].edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
-        assert found[r.doc_id].near_edited == pytest.approx(len(a & b) / len(a | b) if a | b else 1, abs=0.2)
+        expected.append((r.doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest()))
+        if r.doc_id != 7:  # twice there
+            a, b = shingles(text, 5), shingles(changed, 5)
+            assert found[r.doc_id].near_edited == pytest.approx(len(a & b) / len(a | b) if a | b else 1, abs=0.2)
+    assert sorted(map(tuple, compared.select("doc_id", "n_chars", "edited_sha256").collect()), key=str) == sorted(expected, key=str)
+    one = fingerprints.compare_with_edits(docs.where("doc_id = 11")).first()
+    assert one.near_next == 1.0 and one.n_chars == len(texts()[11])
     assert found[7].fingerprint == found[8].fingerprint
     a, b = np.arange(0, 900, dtype=np.uint64), np.arange(600, 1500, dtype=np.uint64)
+    spread = texts_module.mix(np.arange(1, 3001, dtype=np.uint64))
+    inner, outer = np.sort(spread[:1000]), np.sort(spread)
+    assert fingerprints.containment(fingerprints.sketch(inner), fingerprints.sketch(outer)) == pytest.approx(1, abs=0.3)
+    assert fingerprints.containment(fingerprints.sketch(outer), fingerprints.sketch(inner)) == pytest.approx(1 / 3, abs=0.15)
     assert (fingerprints.merge(fingerprints.sketch(a), fingerprints.sketch(b)) == fingerprints.sketch(np.union1d(a, b))).all()
     assert fingerprints.fingerprints(docs).columns == [*docs.columns, "fingerprint", "shingles_estimate"]
     assert fingerprints.compare_with_edits(empty).count() == 0

@@ -148,7 +148,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     staging = Staging(Scratch(docs.sparkSession, name="divergence").root)
     rows = docs.select("text", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")])
     counted = staging.stage(
-        count_words(rows, UNICODE_WORDS, ("lang", "source")).groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")),
+        count_words(rows, UNICODE_WORDS, ("lang", "source"), count_docs=True).groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")),
         "counts",
     )
     terms = staging.stage(

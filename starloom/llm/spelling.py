@@ -1,26 +1,30 @@
 """Grouping words with their likely misspellings.
 
-All words form a trie held as a table of nodes, each with the letters that lead on
-from it. States (word, position, node, edits) walk it side by side: one join with
-the nodes takes every state one letter further, either along the same letter or,
-once, along another one or past a letter that the trie lacks. A state that ends on
-another word after one edit makes the two neighbours.
+All words, read forwards and backwards, form a trie held as a table of nodes, each
+with the letters that lead on from it. States (word, position, node, edits) walk it
+side by side: one join with the nodes takes every state one letter further, either
+along the same letter or, once, along another one or past a letter that the trie
+lacks. A state that ends on another word after one edit makes the two neighbours.
+
+One edit leaves half of a word as it is. So a word sets out in the middle, from the
+node of its first half, and backwards from that of its last: the crowded top of the
+trie, where nearly every letter leads on, is never searched.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.word_counts import LATIN_WORDS, count_words
 from starloom.operators.staging import Scratch, Staging
 
-#: Words up to this length walk the trie; for longer ones, equal halves are found first.
+#: Words up to this length walk the trie; for longer ones, equal halves are looked up whole.
 TRIE_LENGTH = 24
 #: Joins between two writes of the states.
 WRITTEN_STEPS = 6
-#: Nodes above this depth are few whatever the corpus: their words begin with the same letter or two.
-SHALLOW = 2
 
 
 def _node(prefix: Column) -> Column:
@@ -28,44 +32,56 @@ def _node(prefix: Column) -> Column:
     return F.xxhash64(prefix)
 
 
-def _trie(words: DataFrame, staging: Staging) -> DataFrame:
-    """node, depth and next: the letters that go on from each inner node."""
-    steps = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("depth"))
-    prefix = F.substring("word", F.lit(1), F.col("depth"))
-    edges = steps.select(_node(prefix).alias("node"), "depth", F.struct(
-        F.substring("word", F.col("depth") + 1, F.lit(1)).alias("letter"),
-        _node(F.substring("word", F.lit(1), F.col("depth") + 1)).alias("child"),
-    ).alias("edge"))
-    return staging.stage(edges.groupBy("node", "depth").agg(F.collect_set("edge").alias("next")), "trie")
+def _read_both_ways(words: DataFrame) -> DataFrame:
+    """word, text (a sign for the direction and the letters) and start, where the half to be searched begins."""
+    length = F.length("word")
+    forwards = F.struct(F.concat(F.lit(">"), "word").alias("text"), (F.floor(length / 2) + 1).cast("int").alias("start"))
+    backwards = F.struct(F.concat(F.lit("<"), F.reverse("word")).alias("text"), (length - F.floor(length / 2) + 1).cast("int").alias("start"))
+    return words.select("word", F.inline(F.array(forwards, backwards)))
+
+
+def _write_trie(texts: DataFrame, first: int, path: str) -> DataFrame:
+    """node, next and depth of all nodes from depth ``first``: next holds the letters that go on and where they lead."""
+    steps = texts.select("text", F.explode(F.sequence(F.lit(first), F.greatest(F.length("text") - 1, F.lit(first)))).alias("depth"))
+    edge = F.struct(
+        F.substring("text", F.col("depth") + 1, F.lit(1)).alias("letter"), _node(F.substring("text", F.lit(1), F.col("depth") + 1)).alias("child")
+    )
+    edges = steps.where(F.length("text") > F.col("depth")).select("depth", _node(F.substring("text", F.lit(1), F.col("depth"))).alias("node"), edge.alias("edge"))
+    edges.groupBy("depth", "node").agg(F.collect_set("edge").alias("next")).write.mode("errorifexists").partitionBy("depth").parquet(path)
+    return texts.sparkSession.read.schema("node long, next array<struct<letter:string,child:long>>, depth int").parquet(path)
 
 
 def _one_letter_on(states: DataFrame, trie: DataFrame, position: int) -> DataFrame:
-    """All states after the letter at ``position`` of their word; words that have ended stay where they are."""
-    nodes = trie.select(F.col("node").alias("at"), "next", "depth")
-    # The root and its children lie on the way of most words: a few thousand nodes at most, so each task gets them all.
-    nodes = F.broadcast(nodes.where(F.col("depth") <= SHALLOW)) if position <= SHALLOW else nodes.where(F.col("depth").between(position - 1, position))
+    """All states after the letter at ``position`` of their text; texts that have ended stay where they are."""
+    nodes = trie.where(F.col("depth").between(position - 1, position)).select(F.col("node").alias("at"), "next")
     state = lambda node, edits: F.struct(node.alias("node"), edits.alias("edits"))
-    letter = F.substring("word", position + 1, 1)
+    letter = F.substring("text", position + 1, 1)
     clean = F.col("edits") == 0
     none = F.array().cast("array<struct<node:long,edits:int>>")
     same = F.filter("next", lambda e: (e["letter"] == letter) | clean)
     walked = F.transform(same, lambda e: state(e["child"], F.when(e["letter"] == letter, F.col("edits")).otherwise(1)))
     dropped = F.when(clean, F.array(state(F.col("node"), F.lit(1)))).otherwise(none)
-    onward = F.when(F.length("word") <= position, F.array(state(F.col("node"), F.col("edits")))).otherwise(F.concat(F.coalesce(walked, none), dropped))
-    return states.join(nodes, F.col("node") == F.col("at"), "left").select("word", F.inline(onward))
+    onward = F.when(F.length("text") <= position, F.array(state(F.col("node"), F.col("edits")))).otherwise(F.concat(F.coalesce(walked, none), dropped))
+    return states.join(nodes, F.col("node") == F.col("at"), "left").select("word", "text", F.inline(onward))
 
 
 def _trie_neighbours(words: DataFrame, staging: Staging) -> DataFrame:
     """Pairs (word, other): the words that each word becomes by dropping or replacing a letter."""
-    trie = _trie(words, staging)
-    states = words.select("word", _node(F.lit("")).alias("node"), F.lit(0).alias("edits"))
-    longest = words.agg(F.max(F.length("word"))).first()[0] or 0
-    for position in range(longest):
-        states = _one_letter_on(states, trie, position)
-        if position % WRITTEN_STEPS == WRITTEN_STEPS - 1:
-            states = staging.stage(states, "states")
-    ends = words.select(F.col("word").alias("other"), _node(F.col("word")).alias("end"))
-    return states.where("edits = 1").join(ends, F.col("node") == F.col("end")).select("word", "other")
+    texts = staging.stage(_read_both_ways(words), "texts")
+    first, last = texts.agg(F.min("start"), F.max(F.length("text"))).first()
+    if first is None:
+        return words.select("word", F.col("word").alias("other"))
+    trie = _write_trie(texts, first, f"{staging.root}/trie")
+    ended, states = [], None
+    for position in range(first, last):
+        begun = texts.where(F.col("start") == position).select("word", "text", _node(F.substring("text", 1, position)).alias("node"), F.lit(0).alias("edits"))
+        states = _one_letter_on(begun if states is None else states.union(begun), trie, position)
+        if (position - first) % WRITTEN_STEPS == WRITTEN_STEPS - 1 or position == last - 1:
+            written = staging.stage(states, "states")
+            ended.append(written.where((F.length("text") <= position + 1) & (F.col("edits") == 1)))
+            states = written.where(F.length("text") > position + 1)
+    ends = texts.select(F.col("word").alias("other"), _node(F.col("text")).alias("end"))
+    return reduce(DataFrame.union, ended).join(ends, F.col("node") == F.col("end")).select("word", "other")
 
 
 def _half_neighbours(words: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def segments(text: bytes) -> Iterator[list[bytes]]:
         begin = end
 
 
-def count_words(docs: DataFrame, words: WordClass, keys: Sequence[str] = ()) -> DataFrame:
-    """Per value of ``keys`` and word: n, its occurrences, and docs, the rows that have it.
+def count_words(docs: DataFrame, words: WordClass, keys: Sequence[str] = (), count_docs: bool = False) -> DataFrame:
+    """Per value of ``keys`` and word: n, its occurrences, and docs, the rows that have it (0 unless asked for).
 
     The counts are partial: several rows may hold the same word, to be summed by
     the caller. A null text has no words.
@@ -80,7 +80,8 @@ def count_words(docs: DataFrame, words: WordClass, keys: Sequence[str] = ()) ->
                 seen: set[bytes] = set()
                 for part in segments(text.encode(words.encoding, "replace").translate(table)):
                     occurrences.update(part)
-                    seen.update(part)
+                    if count_docs:
+                        seen.update(part)
                 rows.update(seen)
             if sum(len(occurrences) for occurrences, _ in held.values()) > HELD_WORDS:
                 yield from emit()

@@ -40,9 +40,14 @@ SELF_CLOSING = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr
 CONTENT_HINTS = set("article main content post entry story body text articlebody".split())
 #: Tags, and words in class and id, that hint at what surrounds it.
 OTHER_HINTS = set(
-    "nav menu header footer aside sidebar side ad ads advert advertisement banner promo sponsor sponsored cookie consent notice alert "
-    "popup modal form newsletter subscribe signup login search share social related recommended comment comments reply replies discussion "
-    "breadcrumb breadcrumbs pagination pager copyright legal widget toolbar skip".split()
+    "nav menu header footer aside sidebar ad ads advert advertisement banner promo sponsor sponsored cookie consent notice "
+    "popup modal form newsletter subscribe signup login search share social related comment comments reply replies "
+    "breadcrumb breadcrumbs pagination pager widget toolbar skip".split()
+)
+#: Words that say nothing of what an element holds, so that "comment-list" hints as "comment" does and "social-history" not at all.
+PLAIN_WORDS = set(
+    "area bar block bottom box button buttons container content group inner item items left link links list main outer page panel "
+    "posts right section site slot top unit wrap wrapper".split()
 )
 _TOKEN = re.compile(r"[a-z]+")
 
@@ -69,11 +74,12 @@ class Page(HTMLParser):
             return
         for ended in SELF_CLOSING.get(tag, set()) | ({"p"} if tag in BLOCKS else set()):
             self._end(ended, within={"table", "ul", "ol", "dl", "article", "div", "section", "td"} - {ended})
-        tokens = {tag}
+        names = [{tag}]
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                tokens.update(_TOKEN.findall(value.lower()))
-        hint = -1 if tokens & OTHER_HINTS else 1 if tokens & CONTENT_HINTS else 0
+                names += [set(_TOKEN.findall(part)) for part in value.lower().split()]
+        other = any(words & OTHER_HINTS and words <= OTHER_HINTS | PLAIN_WORDS for words in names)
+        hint = -1 if other else 1 if any(words & CONTENT_HINTS for words in names) else 0
         self.open.append(len(self.tags))
         self.parents.append(self.open[-2])
         self.tags.append(tag)
@@ -105,16 +111,24 @@ class Page(HTMLParser):
             self.pieces.append((self.open[-1], self.block, data))
 
 
+def part_of_block(page: Page) -> np.ndarray:
+    """Elements inside a line of text, such as links, that aren't judged by themselves but go with what they stand in."""
+    return np.array([i > 0 and tag not in BLOCKS and hint == 0 for i, (tag, hint) in enumerate(zip(page.tags, page.hints))])
+
+
 FEATURES = 13
 _HINTS = [0, 1]  # the features that hold the nearest hint above and an element's own
 
 
-def element_features(page: Page) -> np.ndarray:
-    """One row per element of a page."""
+def element_features(page: Page, linked: frozenset[int] = frozenset()) -> np.ndarray:
+    """One row per element of a page, as if all text of the elements ``linked`` were links."""
     n = len(page.tags)
+    holder = list(range(n))
+    for i in np.flatnonzero(part_of_block(page)).tolist():
+        holder[i] = holder[page.parents[i]]
     parents = page.parents
     text, links, marks, below = [0] * n, [0] * n, [0] * n, [1] * n
-    near, depth, inside_link = list(page.hints), [0] * n, [t == "a" for t in page.tags]
+    near, depth, inside_link = list(page.hints), [0] * n, [t == "a" or i in linked for i, t in enumerate(page.tags)]
     children, order = [0] * n, [0] * n
     for i in range(1, n):
         up = parents[i]
@@ -125,9 +139,9 @@ def element_features(page: Page) -> np.ndarray:
         children[up] += 1
     for i, _, data in page.pieces:
         size = len(data.strip())
-        text[i] += size
-        links[i] += size * inside_link[i]
-        marks[i] += data.count(",") + data.count(".")
+        text[holder[i]] += size
+        links[holder[i]] += size * inside_link[i]
+        marks[holder[i]] += data.count(",") + data.count(".")
     own = text.copy()
     for i in range(n - 1, 0, -1):
         up = parents[i]
@@ -213,7 +227,7 @@ def main_elements(page: Page, odds: np.ndarray) -> list[bool]:
     """The most likely consistent choice of elements.
 
     The article may begin anywhere. Once inside it, an element is either part of
-    it or cut off with everything below.
+    it or cut off with everything below. Elements with odds of 0 go with their parent.
     """
     n = len(page.tags)
     inside, outside = odds.tolist(), [0.0] * n
@@ -225,7 +239,7 @@ def main_elements(page: Page, odds: np.ndarray) -> list[bool]:
     chosen[0] = inside[0] > outside[0]
     for i in range(1, n):
         up = page.parents[i]
-        cut[i] = cut[up] or (chosen[up] and inside[i] <= 0)
+        cut[i] = cut[up] or (chosen[up] and inside[i] < 0)
         chosen[i] = not cut[i] and (chosen[up] or inside[i] > outside[i])
     return chosen
 
@@ -255,8 +269,13 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html in batch.column("html").to_pylist():
             page = Page(html or "")
             inside = _marked_article(page)
-            if inside is not None:
-                rows.append(np.concatenate((inside[:, None], element_features(page)), axis=1)[:2000].ravel())
+            if inside is None:
+                continue
+            # Again with every third paragraph of the article as a link: in an article that is no reason to drop it.
+            paragraphs = [i for i, tag in enumerate(page.tags) if tag == "p" and inside[i]]
+            for linked in (frozenset(), frozenset(paragraphs[::3])):
+                judged = np.concatenate((inside[:, None], element_features(page, linked)), axis=1)[~part_of_block(page)]
+                rows.append(judged.ravel())
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["elements"])
 
 
@@ -301,6 +320,7 @@ def extract_text(pages: DataFrame, trees: Trees) -> DataFrame:
             parsed = [Page(html or "") for html in htmls.iloc[begin : begin + 500]]
             features = [element_features(page) for page in parsed]
             odds = trees.odds(np.concatenate(features)) * (0.5 + np.concatenate(features)[:, 2])
+            odds[np.concatenate([part_of_block(page) for page in parsed])] = 0
             ends = np.cumsum([len(f) for f in features])[:-1]
             texts += [text_of(page, main_elements(page, part)) for page, part in zip(parsed, np.split(odds, ends))]
         return pd.Series(texts, dtype=object)

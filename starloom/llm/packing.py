@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.texts import slices
-from starloom.llm.tokens import UnitTable, byte_encoder, frequent_units, split_units, tokenizer_folder
+from starloom.llm.tokens import UnitTable, byte_encoder, split_units, tokenizer_folder
 from starloom.operators.staging import Scratch, Staging
 
 SPECIAL = {"<|endoftext|>": 50256}
@@ -77,15 +77,11 @@ def plan_bins(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[
 
 def tokenised_pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids and an end id, cut into pieces of ``capacity``, the first of what is over: place, length and checksum."""
-    encode_path = ranks
-    common = frequent_units(docs)
-    encode = byte_encoder(encode_path, SPECIAL)
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(common, encode([" " + u for u in common]))))
     width = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoder(encode_path, SPECIAL)
-        table = UnitTable(lambda units: encode([" " + u for u in units]), shared.value)
+        encode = byte_encoder(ranks, SPECIAL)
+        table = UnitTable(lambda units: encode([" " + u for u in units]))
         end = end_id.to_bytes(4, "little")
         for batch in slices(batches, "text"):
             rows, pieces, starts, lengths, sums = [], [], [], [], []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.id_ranges import id_ranges
 from starloom.llm.texts import slices
-from starloom.llm.tokens import UnitTable, byte_encoder, frequent_units, split_units, tokenizer_folder
+from starloom.llm.tokens import UnitTable, byte_encoder, split_units, tokenizer_folder
 
 SPECIAL = {"<|endoftext|>": 50256}
 
@@ -61,13 +61,10 @@ def write_token_ids(
     spark = docs.sparkSession
     ranges, _ = id_ranges(docs, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
     starts = [low for low, _ in ranges]
-    common = frequent_units(docs)
-    encode = byte_encoder(ranks_path, SPECIAL)
-    shared = spark.sparkContext.broadcast(dict(zip(common, encode([" " + u for u in common]))))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_encoder(ranks_path, SPECIAL)
-        table = UnitTable(lambda units: encode([" " + u for u in units]), shared.value)
+        table = UnitTable(lambda units: encode([" " + u for u in units]))
         end = end_id.to_bytes(4, "little")
         for batch in slices(batches, "text"):
             ids = []
@@ -122,7 +119,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # over one row per shard
     sizes = files.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     bases = sizes.select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
-    return files.join(bases, "shard").select("doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "tokens")
+    return files.join(F.broadcast(bases), "shard").select("doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "tokens")
 
 
 def token_checksums(documents: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Byte-level and piece BPE never merge across a space between two words: the space
 belongs to the word after it. So a text's tokens are those of its units, and
-units repeat. A broadcast table holds the frequent ones; each Python worker keeps
-the others that it meets in a cache of bounded size. No unit is ever shuffled.
+units repeat. For counting, a broadcast table holds the frequent ones; each Python
+worker keeps the others that it meets in a cache of bounded size.
 """
 
 from __future__ import annotations

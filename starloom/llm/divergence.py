@@ -3,8 +3,9 @@
 Counts form a matrix of groups (language and source) by terms, most of it zero.
 It is cut into bands of terms; each band becomes a tree that halves rows and
 columns until a quadrant is all zero or a single cell. Two groups are compared by
-descending both their quadrants at once: where both are all zero, every term has
-the same price, so the quadrant is priced by its width.
+descending both their quadrants at once, as long as neither is all zero. Where one
+is, its terms all have the same share, so the price follows from how often the
+other has which share, and where both are, from the number of terms.
 """
 
 from __future__ import annotations
@@ -60,43 +61,43 @@ def pair_sums(rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, zero: n
     group g have the share ``zero[g]``. Cells are distinct.
     """
     groups = len(zero)
-    sums = np.zeros((groups, groups), dtype=np.int64)
+    order = np.argsort(rows << 32 | columns)
+    rows, columns, shares = rows[order], columns[order], shares[order]
     height = max(groups - 1, width - 1, 1).bit_length()
     tree = tree_levels(rows, columns, height)
-    order = np.argsort(rows << 32 | columns)
-    shares = shares[order]
-    empty = [np.zeros((((groups - 1) >> level) + 1,) * 2, dtype=np.int64) for level in range(height + 1)]
+
+    # As if the other group had none of the terms.
+    filled = np.bincount(rows, minlength=groups)
+    sums = (width - filled[:, None] - filled[None, :]) * _surprise(zero[:, None], zero[None, :])
+    for g, own in enumerate(np.split(shares, np.cumsum(filled)[:-1])):
+        share, times = np.unique(own, return_counts=True)
+        sums[g] += (times[:, None] * _surprise(share[:, None], zero[None, :])).sum(axis=0)
+        sums[:, g] += (times[:, None] * _surprise(zero[None, :], share[:, None])).sum(axis=0)
+
+    # What changes where both have the term.
+    def gain(p, q, p_zero, q_zero):
+        return _surprise(p, q) - _surprise(p, q_zero) - _surprise(p_zero, q) + _surprise(p_zero, q_zero)
+
     origin = np.zeros(1, dtype=np.int64)
-    if len(rows):
-        waiting = [(height, origin, origin, origin)]
-    else:
-        waiting = []
-        empty[height][0, 0] = width
+    waiting = [(height, origin, origin, origin)] if len(rows) else []
+    step = FRONTIER // 8
     while waiting:
         level, i, j, c = waiting.pop()
         level -= 1
         i, j, c = (np.concatenate([2 * x + (part >> bit & 1) for part in range(8)]) for bit, x in enumerate((i, j, c)))
-        inside = (i <= j) & (j << level < groups) & (c << level < width)
-        if not level:
-            inside &= i < j
-        i, j, c = i[inside], j[inside], c[inside]
+        ahead = i <= j if level else i < j
+        i, j, c = i[ahead], j[ahead], c[ahead]
         (has_i, at_i), (has_j, at_j) = _has(tree[level], i, c), _has(tree[level], j, c)
-        none = ~(has_i | has_j)
-        np.add.at(empty[level], (i[none], j[none]), np.minimum(width, (c[none] + 1) << level) - (c[none] << level))
-        some = ~none
-        i, j = i[some], j[some]
+        both = has_i & has_j
+        i, j, c = i[both], j[both], c[both]
         if level:
-            c = c[some]
-            waiting += [(level, i[k : k + FRONTIER // 8], j[k : k + FRONTIER // 8], c[k : k + FRONTIER // 8]) for k in range(0, len(i), FRONTIER // 8)]
+            waiting += [(level, i[k : k + step], j[k : k + step], c[k : k + step]) for k in range(0, len(i), step)]
         else:
-            p = np.where(has_i[some], shares[at_i[some]], zero[i])
-            q = np.where(has_j[some], shares[at_j[some]], zero[j])
-            np.add.at(sums, (i, j), _surprise(p, q))
-            np.add.at(sums, (j, i), _surprise(q, p))
-    place = np.arange(groups)
-    common = sum(block[np.ix_(place >> level, place >> level)] for level, block in enumerate(empty))
-    common = np.triu(common, 1)
-    return sums + (common + common.T) * _surprise(zero[:, None], zero[None, :])
+            p, q = shares[at_i[both]], shares[at_j[both]]
+            np.add.at(sums, (i, j), gain(p, q, zero[i], zero[j]))
+            np.add.at(sums, (j, i), gain(q, p, zero[j], zero[i]))
+    np.fill_diagonal(sums, 0)
+    return sums
 
 
 def _price_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,6 +194,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     )
     pairs = (
         by_lang.join(bands, "lang", "left")
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "lang", "band")  # few bytes, but much to compute
         .select("lang", "groups", "band_terms")
         .mapInArrow(_price_bands, "lang string, source string, item string, value long")
         .groupBy("lang", "source", "item")

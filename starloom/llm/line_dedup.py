@@ -1,4 +1,10 @@
-"""Removal of passages that repeat across a corpus: several lines, or one long line."""
+"""Removal of passages that repeat across a corpus.
+
+Lines are first joined to chunks whose borders follow from the lines beside them, so
+that a passage is cut alike wherever it stands, and whole chunks are compared. What
+is left at the ends of a passage, beyond its last shared border, is then found by
+overlapping windows of lines.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.staging import Scratch, Staging
 
+LINES_PER_CHUNK = 4  # on average
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once per row however often the body names it."""
@@ -19,48 +27,88 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _passage(lines: Column, window: Column) -> Column:
-    """The text of the lines that a window covers."""
-    return F.array_join(F.slice(lines, window["start"] + 1, window["length"]), "\n")
+def _passage(lines: Column, run: Column) -> Column:
+    """The text of a run of lines."""
+    return F.array_join(F.slice(lines, run["start"] + 1, run["length"]), "\n")
 
 
-def line_windows(text: Column, min_lines: int, min_words: int) -> Column:
-    """The shortest passages of a text that count as repeated: start, length in lines and 128-bit hash.
+def _run(first: Column, last: Column) -> Column:
+    """A run of lines as one number, which arrays of them compare fast."""
+    return F.shiftleft(first.cast("long"), 32) + last
 
-    There is one window from each line that isn't blank over ``min_lines`` such
-    lines, with the blank ones between, and one for each line of ``min_words``
-    words or more. Windows overlap, so those of any longer passage cover it
-    whole, and they are the same wherever it stands.
-    """
 
-    def window(start: Column, length: Column) -> Column:
-        return F.struct(start.alias("start"), length.alias("length"))
+def line_runs(text: Column, min_words: int) -> Column:
+    """The runs of lines by which a text is compared: ``chunks`` and ``windows``.
 
-    def places(lines: Column, filled: Column) -> Column:
-        runs = F.transform(filled, lambda line, i: window(line, F.get(filled, i + (min_lines - 1)) - line + 1))
-        is_long = lambda i: F.regexp_count(F.get(lines, i), F.lit(r"\S+")) >= min_words
-        single = F.transform(F.filter(filled, is_long), lambda i: window(i, F.lit(1)))
-        return F.concat(F.filter(runs, lambda w: w["length"].isNotNull()), single)
+    Both are arrays of start, length in lines and 128-bit hash, and every run has
+    ``min_words`` words or more. A chunk begins where a hash rolled over the hashes of
+    two lines says so. Windows are the shortest runs from each line on and up to each
+    line: those within a longer run cover it whole. Blank lines begin and end no run.
+    """
 
-    def hashed(lines: Column) -> Column:
-        filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
-        return F.transform(
-            _let(filled, lambda filled: places(lines, filled)),
-            lambda w: F.struct(w["start"].alias("start"), w["length"].alias("length"), F.unhex(F.md5(_passage(lines, w))).alias("hash")),
+    def runs(hashes: Column, line_of: Column, starts: Column) -> Column:
+        words = F.size(line_of)
+        line = lambda word: F.get(line_of, word)
+        onward = F.transform(F.filter(starts, lambda w: w + min_words <= words), lambda w: _run(line(w), line(w + (min_words - 1))))
+        back = F.transform(F.filter(starts, lambda w: w >= min_words), lambda w: _run(line(w - min_words), line(w - 1)))
+        # Between long lines, blank ones would belong to no window.
+        is_gap = lambda w, i: (i > 0) & (w - F.get(starts, i - 1) >= min_words) & (line(w) - line(w - 1) > 1)
+        gaps = F.transform(F.filter(starts, is_gap), lambda w: _run(line(w - 1), line(w)))
+
+        def is_border(word: Column, i: Column) -> Column:
+            rolled = F.xxhash64(F.get(hashes, line(F.get(starts, i - 1))), F.get(hashes, line(word)))
+            return (word == 0) | (word == words) | (F.pmod(rolled, F.lit(LINES_PER_CHUNK)) == 0)
+
+        def between(borders: Column) -> Column:
+            ends = F.transform(borders, lambda w, i: F.struct(w.alias("first"), F.get(borders, i + 1).alias("next")))
+            return F.transform(F.filter(ends, lambda e: e["next"] - e["first"] >= min_words), lambda e: _run(line(e["first"]), line(e["next"] - 1)))
+
+        def hashed(run: Column) -> Column:
+            start, length = F.shiftright(run, 32).cast("int"), (run.bitwiseAND(F.lit(0xFFFFFFFF)) - F.shiftright(run, 32) + 1).cast("int")
+            key = F.unhex(F.md5(F.array_join(F.slice(hashes, start + 1, length), "")))
+            return F.struct(start.alias("start"), length.alias("length"), key.alias("hash"))
+
+        return F.struct(
+            F.transform(_let(F.filter(starts, is_border), between), hashed).alias("chunks"),
+            F.transform(F.array_distinct(F.concat(onward, back, gaps)), hashed).alias("windows"),
         )
 
-    return _let(_lines(text), hashed)
+    def of_lines(lines: Column) -> Column:
+        line_of = F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(r"\S+")))))
+
+        def of_words(line_of: Column) -> Column:
+            # The first word of each line that isn't blank, and the end of the text.
+            begins = lambda w: (w == 0) | (w == F.size(line_of)) | (F.get(line_of, w) != F.get(line_of, w - 1))
+            starts = F.filter(F.sequence(F.lit(0), F.size(line_of)), begins)
+            return _let(F.transform(lines, F.md5), lambda hashes: _let(starts, lambda starts: runs(hashes, line_of, starts)))
+
+        return _let(line_of, of_words)
+
+    return _let(_lines(text), of_lines)
 
 
-def dedup_passages(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
+def _repetitions(found: DataFrame) -> DataFrame:
+    """For each document the runs that occur more than once, with how many of their lines belong to the first occurrence."""
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "version", "start")
+    first = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    same_document = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    kept = F.when(same_document, F.greatest(F.lit(0), F.col("first.start") + F.col("length") - F.col("start"))).otherwise(0)
+    return (
+        found.join(first, "hash")
+        .groupBy(F.col("id").alias("found_id"), F.col("version").alias("found_version"))
+        .agg(F.collect_set(F.struct("start", "length", "hash", kept.alias("kept"))).alias("runs"))
+    )
+
+
+def dedup_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Remove every repetition of a passage, keeping its first occurrence.
 
-    A passage is ``min_lines`` consecutive lines or more, not counting blank ones,
-    or a single line of ``min_words`` words or more. Of a passage that occurs
-    anywhere else in the table, the occurrence in the document with the smallest
-    doc_id stays, and the others go line by line, also where passages overlap; so
-    of each line removed an earlier copy is left. Passages are found by 128-bit
-    hash and removed only if all texts with that hash have the same bytes.
+    A passage is a run of whole lines with ``min_words`` words or more in all. Of one
+    that occurs anywhere else in the table, the occurrence in the document with the
+    smallest doc_id stays, and the others go line by line, also where passages overlap;
+    so of each line removed an earlier copy is left. Shorter runs always stay, however
+    often they occur. Passages are found by 128-bit hash and removed only if
+    all texts with that hash have the same bytes.
 
     Returns the rows and columns of ``docs`` with the shortened ``text`` and
     ``removed_lines`` (long; replaces a column of that name). No row is dropped:
@@ -71,22 +119,20 @@ def dedup_passages(docs: DataFrame, min_lines: int = 2, min_words: int = 50) ->
     """
     staging = Staging(Scratch(docs.sparkSession, name="line-dedup").root)
     rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text").where("text is not null")
-    found = staging.stage(rows.select("id", "version", F.inline(line_windows(F.col("text"), min_lines, min_words))), "windows")
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "version", "start")
-    first = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    # Lines of a window that belong to the first occurrence stay: all of them there, some where a repetition overlaps it.
-    same_document = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
-    kept = F.when(same_document, F.greatest(F.lit(0), F.col("first.start") + F.col("length") - F.col("start"))).otherwise(0)
-    repeated = staging.stage(
-        found.join(first, "hash")
-        .groupBy(F.col("id").alias("found_id"), F.col("version").alias("found_version"))
-        .agg(F.collect_set(F.struct("start", "length", "hash", kept.alias("kept"))).alias("windows")),
-        "repeated",
-    )
 
     def is_found(id: Column, version: Column) -> Column:
         return id.eqNullSafe(F.col("found_id")) & (version == F.col("found_version"))
 
+    places = staging.stage(rows.select("id", "version", line_runs(F.col("text"), min_words).alias("of")).select("id", "version", "of.*"), "places")
+    chunks = staging.stage(_repetitions(places.select("id", "version", F.inline("chunks"))), "chunks")
+    # A window within a repeated chunk has nothing to add.
+    within = lambda w: F.exists("runs", lambda c: (w["start"] >= c["start"] + c["kept"]) & (w["start"] + w["length"] <= c["start"] + c["length"]))
+    others = F.when(F.col("runs").isNull(), F.col("windows")).otherwise(F.filter("windows", lambda w: ~within(w)))
+    windows = _repetitions(places.join(chunks, is_found(F.col("id"), F.col("version")), "left").select("id", "version", F.inline(others)))
+    repeated = staging.stage(
+        chunks.union(windows).groupBy("found_id", "found_version").agg(F.flatten(F.collect_list("runs")).alias("windows")), "repeated"
+    )
+
     passages = _let(
         _lines(F.col("text")),
         lambda lines: F.transform("windows", lambda w: F.struct(w["hash"].alias("hash"), _passage(lines, w).alias("passage"))),

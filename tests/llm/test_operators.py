@@ -121,24 +121,35 @@ def test_passages_stay_once(spark, empty):
     assert line_dedup.dedup_passages(empty).count() == 0
 
 
-def test_repeated_passages_go_whole(spark):
-    a, b, c, long = prose(1, 9), prose(2, 9), prose(3, 9), prose(4, 50)
-    texts = [
-        ["x1", a, "", b, c, "x2", long, "x3"],
-        ["y1", a, "", b, "y2"],
-        ["y3", long, b, "y4", a],
-        ["z1", b, c, "z2", prose(5, 49)],
-        ["z3", prose(5, 49), "z4", "r", "r", "r", "r"],
-    ]
+def without_repeated_runs(texts: list[list[str]], min_words: int) -> list[list[str]]:
+    """What is left of texts if every run of lines is compared with all runs before it."""
+    first, removed = {}, [set() for _ in texts]
+    for d, lines in enumerate(texts):
+        for a, b in ((a, b) for a in range(len(lines)) for b in range(a, len(lines)) if lines[a].strip() and lines[b].strip()):
+            if sum(len(x.split()) for x in lines[a : b + 1]) >= min_words:
+                where, start = first.setdefault(tuple(lines[a : b + 1]), (d, a))
+                removed[d].update(range(a if where != d else max(a, start + b - a + 1), b + 1) if (where, start) != (d, a) else ())
+    return [[x for i, x in enumerate(lines) if i not in gone] for lines, gone in zip(texts, removed)]
+
+
+@pytest.mark.parametrize("min_words", [1, 20])
+def test_repeated_passages_equal_a_plain_search(spark, min_words):
+    rng = random.Random(min_words)
+    common = ["", "Yes.", "No.", *[prose(i, rng.choice([1, 2, 5, 9, 30, 60])) for i in range(12)]]
+    shared = [[rng.choice(common) for _ in range(rng.randrange(2, 9))] for _ in range(6)]
+    texts = []
+    for d in range(60):
+        parts = [rng.choice(shared) if rng.random() < 0.5 else [rng.choice(common), prose(100 + 9 * d + i, 4)] for i in range(rng.randrange(1, 7))]
+        texts.append([line for part in parts for line in part])
     rows = [(d, "\n".join(lines), "s", "r", 1) for d, lines in enumerate(texts)]
-    found = {r.doc_id: (r.text.split("\n"), r.removed_lines) for r in line_dedup.dedup_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {
-        0: (texts[0], 0),
-        1: (["y1", "y2"], 3),
-        2: (["y3", b, "y4", a], 1),
-        3: (["z1", "z2", prose(5, 49)], 2),
-        4: (["z3", prose(5, 49), "z4", "r", "r"], 2),
-    }
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_passages(spark.createDataFrame(rows, SCHEMA), min_words).collect()}
+    for d, left in enumerate(without_repeated_runs(texts, min_words)):
+        assert found[d] == ("\n".join(left), len(texts[d]) - len(left))
+
+
+def test_short_lines_stay_however_often_they_repeat(spark):
+    rows = [(d, f"Yes.\nNo.\n{prose(d, 60)}\nYes.\nNo.", "s", "r", 1) for d in range(5)]
+    assert {r.removed_lines for r in line_dedup.dedup_passages(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
 
 
 def test_token_counts_equal_the_library(docs, empty):

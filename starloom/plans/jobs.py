@@ -9,13 +9,14 @@ the shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import dimensions as D
 from starloom.plans.dimensions import Rejections
-from starloom.plans import incremental, marts, quality, repair, resent, validation
+from starloom.plans import history, incremental, marts, quality, repair, resent, validation
 from starloom.plans.facts import dropped_sales as _dropped_sales
 from starloom.plans.facts import dropped_sales_by_reason as _dropped_by_reason
 from starloom.plans.facts import fact_sales as _fact_sales
@@ -139,26 +140,23 @@ def csv_warehouse_build(spark: SparkSession, drop: str) -> DataFrame:
     return marts.sales_per_file(raw, facts)
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and publish the whole warehouse from the export drop; ten row counts."""
-    done = publish.build_and_publish(spark, export_records(spark, folder))
-    return publish.published_row_counts(spark, done)
-
-
-def warehouse_build_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Rerun the warehouse build after a stop: a fresh run, published only when complete.
+def warehouse_build(spark: SparkSession, drop: str, on_stage: Callable[[str], None] | None = None) -> DataFrame:
+    """Build and publish the whole warehouse from a folder of CSV files; ten row counts.
 
-    Folders of stopped runs are never named by a manifest, so they are
-    ignored; the new run ends with the tables of an uninterrupted build.
+    A run that stopped is simply started again: its folder is named by no manifest, so
+    readers keep the previous tables until the new run is complete. ``on_stage`` is
+    told the name of each table once it is written.
     """
-    done = publish.build_and_publish(spark, export_records(spark, folder))
+    done = publish.build_and_publish(spark, _drop_records(spark, drop), on_stage=on_stage)
     return publish.published_row_counts(spark, done)
 
 
-def nightly_full_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the warehouse from every file received up to ``cutoff`` (default: now)."""
-    when = cutoff or run_timestamp()
-    records = publish.records_received_by(export_records(spark, folder), export_files(spark, folder), when)
+def nightly_full_refresh(spark: SparkSession, drop: str, files: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Rebuild the warehouse from every CSV file received up to ``cutoff`` (default: now).
+
+    ``files`` lists file_name and received_at; files that it lacks are left out.
+    """
+    records = publish.records_received_by(_drop_records(spark, drop), files, cutoff or run_timestamp())
     done = publish.build_and_publish(spark, records)
     return publish.published_row_counts(spark, done)
 
@@ -185,6 +183,15 @@ def warehouse_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair.repair_warehouse(stored_warehouse(spark, folder), root).tables["fact_sales"]
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's details with its dates and sales.
+
+    Written under ``<warehouse root>/customer_history``, with all sales linked to their versions.
+    """
+    root = f"{publish.warehouse_root(spark)}/customer_history/{publish.new_run_id()}"
+    return history.write_customer_history(_raw(spark, folder), root)["customer_versions"]
+
+
 # --- dimensions and facts ----------------------------------------------------
 
 

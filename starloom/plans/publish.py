@@ -278,7 +278,8 @@ def build_and_publish(
         # The report is written while the constraints are counted; it is
         # published only if they all hold.
         report = pool.submit(quality.quality_report(raw, wh).coalesce(1).write.mode("errorifexists").parquet, report_path)
-        broken = constraint_violations(wh)
+        broken = {f"{RAW_TABLE}.{r.column_name}": r.violations for r in validation.validate_raw(raw).where("violations > 0").collect()}
+        broken |= constraint_violations(wh)
         report.result()
     if broken:
         raise LoadRejected("warehouse constraints", broken)

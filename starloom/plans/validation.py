@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.casts import bad_date, bad_decimal, bad_int
 from starloom.operators.checks import count_if_all, unpivot_counts
-from starloom.schema import DATE_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS
+from starloom.schema import DATE_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, LINEAGE_COLUMNS
 
 # Business-key and source columns that are required wherever they occur.
 _REQUIRED_NAMES = (
@@ -98,6 +98,20 @@ def validate_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def validate_raw(raw: DataFrame) -> DataFrame:
+    """(column_name, violations): NULLs in the raw table's lineage columns, and rows that repeat a raw_row_id.
+
+    Distinct ids are counted as bits of one bitmap per range of ids, which each task
+    fills for its own rows first: no row is moved.
+    """
+    counts = count_if_all(raw, [(f"c{i}", F.col(c).isNull()) for i, c in enumerate(LINEAGE_COLUMNS)])
+    nulls = unpivot_counts(counts, [(c,) for c in LINEAGE_COLUMNS], ["column_name"], "violations")
+    ids = raw.where("raw_row_id is not null").groupBy(F.bitmap_bucket_number("raw_row_id"))
+    ranges = ids.agg(F.count("*").alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("raw_row_id"))).alias("ids"))
+    repeated = ranges.agg(F.coalesce(F.sum(F.col("n") - F.col("ids")), F.lit(0)).cast("long").alias("violations"))
+    return nulls.unionByName(repeated.select(F.lit("raw_row_id (repeated)").alias("column_name"), "violations"))
+
+
 # Range rules: table suffix -> (column, predicate that a non-NULL value must meet).
 RANGE_RULES = {
     "dim_date": (

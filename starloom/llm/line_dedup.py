@@ -78,7 +78,7 @@ def line_runs(text: Column, min_words: int) -> Column:
 
         def of_words(line_of: Column) -> Column:
             # The first word of each line that isn't blank, and the end of the text.
-            begins = lambda w: (w == 0) | (w == F.size(line_of)) | (F.get(line_of, w) != F.get(line_of, w - 1))
+            begins = lambda w: ~F.get(line_of, w).eqNullSafe(F.get(line_of, w - 1))
             starts = F.filter(F.sequence(F.lit(0), F.size(line_of)), begins)
             return _let(F.transform(lines, F.md5), lambda hashes: _let(starts, lambda starts: runs(hashes, line_of, starts)))
 

@@ -1,11 +1,10 @@
 """Toxicity from a weighted finite-state grammar over clauses.
 
-Small transducers read a clause word by word. The first gives words a class: an
-insult with its weight, a threat, someone addressed, a negation or a verb of
-reporting. The second composes classes into readings: an insult aimed at someone
-weighs more, one that is negated or that someone is reported to have said weighs
-less, and a threat counts only with its target, before or after it. Clauses are
-scored, not words.
+Small transducers read a clause, each what the one before it writes. The first finds
+threats, which take an intent, a verb and a target in one of several orders. The others
+weigh insults more when aimed at someone, and insults and threats less when negated or
+when someone is reported to have said them. They are composed to one transducer, so
+that a clause is read once. Clauses are scored, not words.
 
 Which words insult, and how much, is learned from labels. Insults are inflected,
 so the lexicon holds beginnings of words as well as whole ones. Threats are rare in
@@ -39,38 +38,101 @@ LEAST_EVIDENCE = 10.0  # log likelihood ratio of an entry's share of toxic texts
 LEAST_WEIGHT = 1.5  # log ratio of its frequencies in toxic and other texts
 STEM_LENGTHS = range(4, 9)
 
-THREAT, TARGET, NEGATION, REPORT = "threat", "target", "negation", "report"
-
-#: Words of the grammar in English, German, French and Spanish.
+#: Words of the grammar in English, German, French and Spanish, by class.
 WORDS = {
-    THREAT: "kill hurt destroy beat shoot stab strangle töten umbringen schlagen erschießen tuer frapper détruire matar golpear destruir",
-    TARGET: "you your yourself u he she they him her them du dich ihr euch er sie tu toi vous te il elle ils tú usted ustedes él ella ellos",
-    NEGATION: "not no never isn't aren't don't nobody nicht kein keine nie niemand pas jamais aucun nunca jamás ningún nadie",
-    REPORT: "said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió",
-}
-#: Targets that are always objects: before a threat they are whom it is made to, while others may be who acts.
-OBJECTS = {"dich", "euch", "te", "vous"}
-CLASS_OF = {word: name for name, words in WORDS.items() for word in words.split()}
-
-#: (state, class) -> (next state, factor on insults and threats read there). A clause starts plain.
-READINGS = {
-    ("plain", NEGATION): ("negated", 1.0),
-    ("plain", TARGET): ("aimed", 1.0),
-    ("plain", REPORT): ("reported", 1.0),
-    ("aimed", NEGATION): ("negated", 1.0),
-    ("aimed", REPORT): ("reported", 1.0),
-    ("negated", REPORT): ("reported", 1.0),
-    ("plain", "insult"): ("plain", 1.0),
-    ("aimed", "insult"): ("aimed", 1.5),
-    ("negated", "insult"): ("plain", 0.4),
-    ("reported", "insult"): ("reported", 0.5),
-    ("plain", THREAT): ("plain", 1.0),
-    ("aimed", THREAT): ("aimed", 1.0),
-    ("negated", THREAT): ("negated", 0.1),
-    ("reported", THREAT): ("reported", 0.25),
+    "you": "you u du ihr tu toi tú usted ustedes",
+    "object": "yourself dich euch te vous os",  # whom something is done to, also before the verb
+    "other": "he she they him her them er sie ihn il elle ils él ella ellos",
+    "intent": "will shall would going gonna want i'll we'll they'll he'll she'll werde werden will wird vais va vont allons voy va vamos quiero",
+    "kill": "kill murder strangle stab behead töten umbringen erschießen erwürgen tuer tuerai égorger matar mataré",
+    "harm": "hurt destroy beat shoot hit smash schlagen verprügeln zerstören frapper frapperai détruire golpear golpearé destruir",
+    "threat": "matarte golpearte",  # verb and target in one word
+    "become": "get be",
+    "killed": "killed murdered strangled stabbed beheaded beaten shot hurt destroyed",
+    "split": "bringe bringen stech steche knall knalle",  # verbs whose last part ends the clause: "Ich bringe dich um."
+    "particle": "um ab",
+    "negation": "not no never isn't aren't don't won't nobody nicht kein keine nie niemand pas jamais aucun nunca jamás ningún nadie",
+    "report": "said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió",
 }
+CLASS_OF = {word: name for name, words in reversed(WORDS.items()) for word in words.split()}
+VERBS = {"kill", "harm", "threat", "killed", "split"}
+
+WORD, GAP, END = "word", "gap", "end"  # any other word, several of them in a row, the end of a clause
+SYMBOLS = (*WORDS, "insult", WORD, GAP, END)
+SPAN = 4  # words that make a gap, beyond which a negation or a target no longer applies
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Reads symbols and writes one for each: (state, symbol) -> (next state, symbol written, factor).
+
+    Where there is no arc the state stays and the symbol is passed on as it is.
+    """
+
+    start: object
+    arcs: dict
+
+    def step(self, state, symbol: str) -> tuple[object, str, float]:
+        return self.arcs.get((state, symbol), (state, symbol, 1.0))
+
+    def then(self, other: Transducer) -> Transducer:
+        """The transducer that gives what this one writes to another: all pairs of states that can be reached."""
+        start = (self.start, other.start)
+        arcs, waiting, seen = {}, [start], {start}
+        while waiting:
+            pair = waiting.pop()
+            for symbol in SYMBOLS:
+                first, passed, factor = self.step(pair[0], symbol)
+                second, written, other_factor = other.step(pair[1], passed)
+                arcs[pair, symbol] = (first, second), written, factor * other_factor
+                if (first, second) not in seen:
+                    seen.add((first, second))
+                    waiting.append((first, second))
+        return Transducer(start, arcs)
+
+
+def _paths(*paths: str) -> dict:
+    """Arcs that write "threat" in place of the last symbol of each path; other words may stand between most."""
+    arcs = {}
+    for path in paths:
+        *before, last = path.split()
+        for n, symbol in enumerate(before):
+            arcs[" ".join(before[:n]), symbol] = " ".join(before[: n + 1]), symbol, 1.0
+        arcs[" ".join(before), last] = "", "threat", 1.0
+    for state in {state for state, _ in arcs if state}:
+        # A verb's target follows at once, and a particle ends the clause.
+        breaks = {"kill": [WORD], "harm": [WORD], "particle": [s for s in SYMBOLS if s != END]}.get(state.split()[-1], [])
+        arcs.update({(state, symbol): ("", symbol, 1.0) for symbol in (*breaks, GAP)})
+    return arcs
+
+
+#: A threat needs an intent, a verb and its target. Verbs that are also used of games need "you" as target.
+THREATS = Transducer(
+    "",
+    _paths(
+        *[f"intent {verb} {target}" for verb in ("kill", "harm") for target in ("you", "object")],
+        "intent kill other",
+        *[f"{order} {verb}" for order in ("intent object", "object intent") for verb in ("kill", "harm")],
+        "you intent become killed",
+        "you intent become harm",  # "hurt" has one form for both
+        *[f"split {target} particle end" for target in ("you", "object", "other")],
+    ),
+)
+AIM = Transducer("", {("", person): ("aimed", person, 1.0) for person in ("you", "object", "other")} | {("aimed", "insult"): ("aimed", "insult", 1.5), ("aimed", GAP): ("", GAP, 1.0)})
+NEGATIONS = Transducer(
+    "",
+    {
+        ("", "negation"): ("negated", "negation", 1.0),
+        ("negated", "insult"): ("", "insult", 0.25),
+        ("negated", "threat"): ("negated", "threat", 0.1),
+        ("negated", GAP): ("", GAP, 1.0),
+    },
+)
+SPEECH = Transducer(
+    "", {("", "report"): ("reported", "report", 1.0), ("reported", "insult"): ("reported", "insult", 0.5), ("reported", "threat"): ("reported", "threat", 0.25)}
+)
+CLAUSE = THREATS.then(AIM).then(NEGATIONS).then(SPEECH)
 THREAT_SCORE = 0.75
-SPAN = 4  # words after which a negation or a target no longer applies
 
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
@@ -100,7 +162,7 @@ class Grammar:
             if len(word) >= n and word[:n] in self._stems:
                 return "insult", self._stems[word[:n]]
         name = CLASS_OF.get(word)
-        return (name, self._threat) if name else None
+        return (name, 0.0) if name else None
 
     def charged(self, words: set[str]) -> bool:
         """Whether there are insults or threats among the words, all of which are known from then on."""
@@ -109,7 +171,7 @@ class Grammar:
             self._charged.clear()
         for word in words.difference(self._known):
             self._known[word] = found = self.classify(word)
-            if found and found[0] in ("insult", THREAT):
+            if found and (found[0] == "insult" or found[0] in VERBS):
                 self._charged.add(word)
         return not words.isdisjoint(self._charged)
 
@@ -117,26 +179,15 @@ class Grammar:
         """The weight of a clause as the transducers read it."""
         if not self.charged(set(words)):
             return 0.0  # only insults and threats weigh anything
-        state, total, since = "plain", 0.0, 0
-        held, named = 0.0, 0.0  # weight of threats that still lack a target; how surely one was named before
-        for word in words:
-            found = self._known[word]
-            since += 1
-            if since > SPAN:
-                held = named = 0.0
-                state = state if state == "reported" else "plain"
-            if found is None:
-                continue
-            state, factor = READINGS.get((state, found[0]), (state, 1.0))
-            since = 0
-            if found[0] == "insult":
-                total += factor * found[1]
-            elif found[0] == THREAT:
-                total += named * factor * found[1]
-                held += (1 - named) * factor * found[1]
-            elif found[0] == TARGET:
-                total += held
-                held, named = 0.0, 1.0 if word in OBJECTS else max(named, 0.5)
+        state, total, others = CLAUSE.start, 0.0, 0
+        for word in (*words, None):
+            symbol, insult = (self._known[word] or (WORD, 0.0)) if word is not None else (END, 0.0)
+            others = others + 1 if symbol == WORD else 0
+            state, written, factor = CLAUSE.arcs[state, GAP if others == SPAN else symbol]
+            if written == "threat":
+                total += factor * self._threat
+            elif written == "insult":
+                total += factor * insult
         return total
 
     def weight(self, text: str) -> float:

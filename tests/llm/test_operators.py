@@ -278,6 +278,37 @@ def test_threats_count_with_their_target(shift, scale):
     assert grammar.weight("We beat the eggs.") == grammar.weight("I would never.") == 0
 
 
+# Sentences made up for the test.
+def test_threats_need_intent_verb_and_target():
+    grammar = toxicity.Grammar()
+    for text in ("You are going to get killed.", "Ich bringe dich um.", "I'll kill you!", "He said nothing. We will kill them."):
+        assert grammar.weight(text) > 1, text
+    for text in (
+        "Our team will beat them on Sunday.", "You beat the eggs until they are stiff.", "Ich bringe dich um acht Uhr nach Hause.",
+        "Too much of it could kill you.", "I will shoot the film where you live.",
+    ):
+        assert grammar.weight(text) == 0, text
+
+
+def test_composed_transducer_equals_its_parts_in_turn():
+    rng = random.Random(3)
+    for _ in range(20_000):
+        symbols = rng.choices(toxicity.SYMBOLS, k=rng.randrange(1, 8))
+        state, composed = toxicity.CLAUSE.start, []
+        for symbol in symbols:
+            state, written, factor = toxicity.CLAUSE.arcs[state, symbol]
+            composed.append((written, pytest.approx(factor)))
+        written, factors = symbols, [1.0] * len(symbols)
+        for part in (toxicity.THREATS, toxicity.AIM, toxicity.NEGATIONS, toxicity.SPEECH):
+            state, passed = part.start, []
+            for i, symbol in enumerate(written):
+                state, out, factor = part.step(state, symbol)
+                passed.append(out)
+                factors[i] *= factor
+            written = passed
+        assert list(zip(written, factors)) == composed
+
+
 # Invented pages: menus, notices, forms and comments around an article.
 PAGE = """<html><head><title>T</title><script>"</p>"</script></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice"><p>We use cookies on this site, as others do.</p></div><div class="content"><h2>Big &amp; small</h2>

@@ -233,7 +233,8 @@ def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Products: first raw row with both categories per file-scoped product id."""
     raw = _raw(spark, folder)
-    return D.dim_product(raw, D.dim_product_category(raw), D.dim_pet_category(raw), D.dim_supplier(raw))
+    run = _run_dir(spark, "dim-product")
+    return D.dim_product(raw, *_product_lookups(raw, run), staging=Staging(f"{run}/_work"))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,11 +248,18 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _product_lookups(raw: DataFrame, run: str) -> list[DataFrame]:
+    """The three dimensions that products refer to, written, so that Spark knows how small they are.
+
+    Raw rows would otherwise be dealt out by their category, of which there are few.
+    """
+    stage = parquet_stage(run)
+    return [stage(name, INDEPENDENT_LOADS[name](raw)) for name in ("dim_product_category", "dim_pet_category", "dim_supplier")]
+
+
 def _loaded_products(raw: DataFrame, run: str) -> DataFrame:
     """The product dimension of a fresh build, with only the tables that it needs."""
-    stage = parquet_stage(run)
-    needed = [stage(name, INDEPENDENT_LOADS[name](raw)) for name in ("dim_product_category", "dim_pet_category", "dim_supplier")]
-    return stage("dim_product", D.dim_product(raw, *needed))
+    return parquet_stage(run)("dim_product", D.dim_product(raw, *_product_lookups(raw, run)))
 
 
 def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _continue_keys(rows: DataFrame, key: str, sizes: DataFrame, last: int) -> Da
     earlier = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)  # over one row per day
     bases = sizes.select(DAY, (F.coalesce(F.sum("size").over(earlier), F.lit(0)) + last).alias("__base"))
     kind = rows.schema[key].dataType
-    return rows.join(bases, DAY).withColumn(key, (F.col(key) + F.col("__base")).cast(kind)).drop("__base")
+    return rows.join(F.broadcast(bases), DAY).withColumn(key, (F.col(key) + F.col("__base")).cast(kind)).drop("__base")
 
 
 class _Fitting:
@@ -100,7 +100,7 @@ class _Fitting:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the new rows of a table, one folder per day; they count once a manifest names their folder."""
         path = publish.table_path(self.run_dir, table)
-        rows.write.mode("errorifexists").partitionBy(DAY).parquet(path)
+        rows.write.mode("errorifexists").option("compression", "zstd").partitionBy(DAY).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def published(self, table: str) -> DataFrame | None:
@@ -185,7 +185,7 @@ def load_new_files(
     raw = _continue_keys(number_raw_rows(rows, group_col=DAY), "raw_row_id", sizes, fitting.last_key(RAW_TABLE, "raw_row_id"))
     raw = raw.withColumn("imported_at", F.lit(imported_at or run_timestamp()).cast("timestamp")).select(*RAW_COLUMNS, DAY)
 
-    raw = fitting.write(RAW_TABLE, raw.sortWithinPartitions("source_file", "source_row_number"))
+    raw = fitting.write(RAW_TABLE, raw.sortWithinPartitions(DAY, "source_file", "source_row_number"))
     build_warehouse(raw, fitting.stage, scope=DAY, rejections=rejections, staging=fitting.staging)
     failed = min(rejections.failed, default=None)
     if failed is not None:

@@ -19,3 +19,20 @@ def plan(df) -> str:
 
 def test_products_are_not_dealt_out_by_category(spark, sf_small):
     assert "hashpartitioning(product_category" not in plan(jobs.dim_product(spark, sf_small))
+
+
+@pytest.fixture
+def no_size_known(spark):
+    """Spark broadcasts only what it is told to."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_days_rows_are_not_gathered_to_number_them(spark, no_size_known):
+    rows = spark.createDataFrame([("d1", 1), ("d1", 2), ("d2", 1)], f"{incremental.DAY} string, k int")
+    sizes = rows.groupBy(incremental.DAY).agg({"k": "max"}).withColumnRenamed("max(k)", "size")
+    numbered = incremental._continue_keys(rows, "k", sizes, 10)
+    assert "BroadcastHashJoin" in plan(numbered)
+    assert sorted(r.k for r in numbered.collect()) == [11, 12, 13]

@@ -36,3 +36,11 @@ def test_a_days_rows_are_not_gathered_to_number_them(spark, no_size_known):
     numbered = incremental._continue_keys(rows, "k", sizes, 10)
     assert "BroadcastHashJoin" in plan(numbered)
     assert sorted(r.k for r in numbered.collect()) == [11, 12, 13]
+
+
+def test_records_are_numbered_where_they_are_read(spark, no_size_known):
+    columns = ", ".join(f"'v' as {c}" for c in EXPORT_COLUMNS)
+    scanned = spark.sql(f"select file_name, null as received_at, {csv_files.SCAN_POSITION}, {columns} from values ('a', 5L), ('a', 6L), ('b', 7L) as t(file_name, {csv_files.SCAN_POSITION})")
+    numbered = csv_files.number_records(scanned)
+    assert "BroadcastHashJoin" in plan(numbered)
+    assert sorted((r.file_name, r.record_no) for r in numbered.collect()) == [("a", 1), ("a", 2), ("b", 1)]

@@ -17,6 +17,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_small_files_are_parsed_where_they_are_read(spark):
+    folder, work = tempfile.mkdtemp(prefix="starloom-drop-"), tempfile.mkdtemp(prefix="starloom-work-")
+    # A made-up record with a line break inside quotes; the last line ends in a carriage return alone.
+    with open(os.path.join(folder, "a b.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write(",".join(EXPORT_COLUMNS) + '\r\n1,"x\r\n""y""",""' + "," * 47 + "z\r")
+    (row,) = csv_text.read_folder(spark, folder, Staging(work)).collect()
+    assert tuple(row) == ("a b.csv", 1, "1", 'x\r\n"y"', "", *[None] * 46, "z")
+    assert [name.partition("-")[0] for name in os.listdir(work)] == ["records"]
+
+
 def test_products_are_not_dealt_out_by_category(spark, sf_small):
     assert "hashpartitioning(product_category" not in plan(jobs.dim_product(spark, sf_small))
 

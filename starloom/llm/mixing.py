@@ -61,13 +61,14 @@ def _bucket(level: int) -> Column:
     return F.shiftrightunsigned("position", 64 - BUCKET_BITS * (level + 1)).bitwiseAND((1 << BUCKET_BITS) - 1)
 
 
-def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def hash_thresholds(sizes: DataFrame, targets: DataFrame, staging: Staging) -> DataFrame:
     """Per source the whole copies of every document and the threshold for one more.
 
     Each level sums words by bucket, keeps the buckets that fit the budget left
     and passes the first one that doesn't to the next level. After the last
     level the bucket holds a few documents at most; it is taken if that brings
-    the source nearer to its target.
+    the source nearer to its target. Every level's result, a row per source, is
+    written, so that no plan holds the levels before it.
     """
     state = targets.select(
         "source",
@@ -104,6 +105,7 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             (F.col("left") - F.coalesce("edge.before", F.lit(0))).alias("left"),
             F.coalesce("edge.words", F.lit(0)).alias("edge_words"),
         )
+        state = staging.stage(state, f"level-{level}")
     last = 64 - BUCKET_BITS * LEVELS
     take_edge = 2 * F.col("left") >= F.col("edge_words")
     return state.withColumn(
@@ -125,7 +127,7 @@ def _plan(docs: DataFrame, weights: Sequence[float], share: float, most: float)
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _position().alias("position")), "sizes"
     )
     targets = staging.stage(source_targets(sizes, weights, share, most), "targets")
-    marks = hash_thresholds(sizes, targets).select(
+    marks = hash_thresholds(sizes, targets, staging).select(
         F.col("source").alias("mark_source"), "source_size", "target", F.col("copies").alias("whole_copies"), "threshold"
     )
     return sizes, staging.stage(marks, "thresholds")

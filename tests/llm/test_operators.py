@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import texts as texts_module
 from starloom.llm import exact_dedup, fingerprints, html_extraction, line_dedup, mixing, ngram_join, packing, quality_crf, tokens, toxicity
+from starloom.operators.staging import Staging
 
 SCHEMA = "doc_id long, text string, source string, row string, size long"  # the last two clash with names used inside
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -328,3 +329,11 @@ def test_main_text_of_pages(spark, sf_medium):
     marked = [(r.text, r.html.split("<article>")[1].split("</article>")[0]) for r in texts if "</article>" in r.html]
     assert all(WORD.findall(text) == WORD.findall(unescape(re.sub("<[^>]*>", " ", html))) for text, html in marked)
     assert html_extraction.extract_text(odd.limit(0), html_extraction.train(odd.limit(0))).count() == 0
+
+
+def test_thresholds_of_a_mix_are_planned_level_by_level(spark, tmp_path):
+    rows = [(i, "ab"[i % 2], 1 + i % 7, i << 50) for i in range(200)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long, position long")
+    marks = mixing.hash_thresholds(sizes, mixing.source_targets(sizes, (5, 2), 1.5, 2.0), Staging(str(tmp_path)))
+    assert "Join" not in marks._jdf.queryExecution().executedPlan().toString()
+    assert marks.count() == 2

@@ -84,7 +84,8 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def stage_folder_raw(blobs: DataFrame, imported_at=None, rejections=None) -> DataFrame:
     """Raw rows of each blob folder: numbering restarts per folder, blanks nulled."""
     ts = imported_at or run_timestamp()
-    rows = blank_numeric_to_null(csv_text.scan(blobs, rejections=rejections))
+    staging = Staging(_run_dir(blobs.sparkSession, "folder-csv"))
+    rows = blank_numeric_to_null(csv_text.scan(blobs, rejections=rejections, staging=staging))
     numbered = number_raw_rows(rows, group_col="folder")
     return numbered.withColumn("imported_at", F.lit(ts).cast("timestamp")).select("folder", *RAW_COLUMNS)
 

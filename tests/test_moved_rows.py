@@ -54,3 +54,12 @@ def test_records_are_numbered_where_they_are_read(spark, no_size_known):
     numbered = csv_files.number_records(scanned)
     assert "BroadcastHashJoin" in plan(numbered)
     assert sorted((r.file_name, r.record_no) for r in numbered.collect()) == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_files_held_as_text_are_parsed_once(spark):
+    # A made-up file of one record.
+    body = ",".join(EXPORT_COLUMNS) + "\n7" + "," * 49 + "\n"
+    blobs = spark.createDataFrame([(1, "f", "a.csv", body)], "blob_id long, folder string, file_name string, body string")
+    staged = jobs.stage_folder_raw(blobs)
+    assert "regexp_extract_all" not in plan(staged)
+    assert [(r.folder, r.raw_row_id, r.id) for r in staged.collect()] == [("f", 1, "7")]

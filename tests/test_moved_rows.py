@@ -8,9 +8,12 @@ import tempfile
 import pytest
 
 from starloom.operators.staging import Staging
-from starloom.plans import incremental, jobs
+from starloom.plans import incremental, jobs, publish
+from starloom.plans.dimensions import dim_customer
+from starloom.plans.staging import raw_rows
 from starloom.schema import EXPORT_COLUMNS
 from starloom.sources import csv_files, csv_text
+from tests.records import records
 
 
 def plan(df) -> str:
@@ -63,3 +66,16 @@ def test_files_held_as_text_are_parsed_once(spark):
     staged = jobs.stage_folder_raw(blobs)
     assert "regexp_extract_all" not in plan(staged)
     assert [(r.folder, r.raw_row_id, r.id) for r in staged.collect()] == [("f", 1, "7")]
+
+
+def test_members_are_numbered_without_their_details(spark):
+    raw = raw_rows(records(spark, [dict(file_name="a.csv", record_no=n, sale_customer_id=str(9 * n)) for n in (1, 2)]))
+    built = dim_customer(raw)
+    numbering = [line for line in plan(built).splitlines() if "_we0" in line]
+    assert numbering and not any("last_name" in line for line in numbering)
+    assert sorted((r.customer_key, r.source_customer_id) for r in built.collect()) == [(1, 9), (2, 18)]
+
+
+def test_raw_records_are_not_sorted_to_be_written(spark, scratch_dir):
+    rows = spark.createDataFrame([("b", 1), ("a", 1)], "source_file string, source_row_number int").coalesce(1)
+    assert [r.source_file for r in publish.write_raw(rows, f"{scratch_dir}/raw").collect()] == ["b", "a"]

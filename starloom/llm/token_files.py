@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.id_ranges import id_ranges
 from starloom.llm.texts import slices
-from starloom.llm.tokens import UnitTable, byte_encoder, split_units, tokenizer_folder
+from starloom.llm.tokens import byte_encoder, tokenizer_folder
 
 SPECIAL = {"<|endoftext|>": 50256}
 
@@ -64,13 +64,10 @@ def write_token_ids(
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_encoder(ranks_path, SPECIAL)
-        table = UnitTable(lambda units: encode([" " + u for u in units]))
         end = end_id.to_bytes(4, "little")
         for batch in slices(batches, "text"):
-            ids = []
-            for text in batch.column("text").to_pylist():
-                first, *others = split_units(text) if text else [""]
-                ids.append(b"".join([*encode([first]), *table.values(others), end]))
+            # Whole texts: looking up their words costs more, as most distinct words are rare.
+            ids = [found + end for found in encode([text or "" for text in batch.column("text").to_pylist()])]
             keys = batch.column("doc_id").to_pylist()
             shard = [len(starts) if k is None else max(0, bisect.bisect_right(starts, k) - 1) for k in keys]
             yield pa.RecordBatch.from_arrays(

@@ -312,7 +312,8 @@ def build_per_scope(
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         path = f"{run_dir}/{name}"
-        df.write.mode("errorifexists").partitionBy(scope).parquet(path)
+        # Rows of a scope value are brought together, or each task would write a file for each value.
+        df.hint("rebalance", F.col(scope)).write.mode("errorifexists").partitionBy(scope).parquet(path)
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     built = {RAW_TABLE: stage("mock_data", raw)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 
 from starloom.operators.staging import Staging
 from starloom.plans import incremental, jobs, publish
-from starloom.plans.dimensions import dim_customer
+from starloom.plans.dimensions import Rejections, dim_customer
 from starloom.plans.staging import raw_rows
 from starloom.schema import EXPORT_COLUMNS
 from starloom.sources import csv_files, csv_text
@@ -79,3 +80,10 @@ def test_members_are_numbered_without_their_details(spark):
 def test_raw_records_are_not_sorted_to_be_written(spark, scratch_dir):
     rows = spark.createDataFrame([("b", 1), ("a", 1)], "source_file string, source_row_number int").coalesce(1)
     assert [r.source_file for r in publish.write_raw(rows, f"{scratch_dir}/raw").collect()] == ["b", "a"]
+
+
+def test_a_folders_rows_are_written_together(spark, scratch_dir):
+    rows = raw_rows(records(spark, [dict(file_name="a.csv", record_no=n, id=str(n)) for n in range(1, 9)]))
+    raw = rows.selectExpr("'f' as folder", "*").repartition(4)
+    publish.build_per_scope(spark, raw, "folder", scratch_dir, Rejections("folder"))
+    assert len(glob.glob(f"{scratch_dir}/runs/*/mock_data/folder=f/*.parquet")) == 1

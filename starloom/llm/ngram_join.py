@@ -31,6 +31,8 @@ from starloom.operators.staging import Scratch, Staging
 
 
 SHORT_WORDS = 8  # 64-bit words of the bitmap that is compared first
+PAIRS_PER_NODE = 16  # so many are compared at once in the tiles that hold several components
+LEAST_LINKED = 0.1  # share of the pairs with one node of a tile that must be links for another turn
 
 
 def size_band(size: int, percent: int) -> int:
@@ -239,13 +241,8 @@ class _Join:
             "links",
         )
 
-    def missed_pairs(self, components: DataFrame) -> DataFrame:
-        """Pairs that share a tile, are in different components so far and may be similar.
-
-        The first round compares a tile's rows with its first one only. What it
-        leaves apart is compared here, within the tiles that hold several
-        components.
-        """
+    def split_tiles(self, components: DataFrame) -> DataFrame:
+        """The nodes of the tiles that hold several components so far, and may hide links between them."""
         nodes = self.met.select("tile", F.col("a").alias("node")).union(self.met.select("tile", "b")).distinct()
         labelled = nodes.join(components, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
         split = (
@@ -262,19 +259,63 @@ class _Join:
             .groupBy("n", "set_hash", "other_hash")
             .agg(F.min("tile").alias("tile"))
         )
-        left = self.staging.stage(labelled.join(split, "tile", "left_semi").select("tile", "node", "component"), "split-tiles")
-        a = left.toDF("tile", "a", "component_a").join(self.bounds("a"), "a")
-        b = left.toDF("tile", "b", "component_b").join(self.bounds("b"), "b")
-        pairs = a.join(b, (a["tile"] == b["tile"]) & (F.col("component_a") < F.col("component_b")) & _room_for_overlap(self.percent))
-        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return self.staging.stage(labelled.join(split, "tile", "left_semi").select("tile", "node", "component"), "split-tiles")
+
+    def star_pairs(self, split: DataFrame, turn: int) -> DataFrame:
+        """One node of each tile, another one each turn, with the tile's nodes of other components."""
+        pivot = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot")
+        stars = split.join(split.groupBy("tile").agg(pivot), "tile").where("component <> pivot.component")
+        return stars.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+
+    def missed_pairs(self, split: DataFrame) -> DataFrame:
+        """Pairs that share a tile, are in different components so far and may be similar.
+
+        A pair is compared in the first tile that it shares only.
+        """
+        tiles = split.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
+        nodes = split.join(tiles, "node").select("tile", "node", "component", "tiles")
+        a = nodes.toDF("tile", "a", "component_a", "tiles_a").join(self.bounds("a"), "a")
+        b = nodes.toDF("tile", "b", "component_b", "tiles_b").join(self.bounds("b"), "b")
+        is_first = F.array_min(F.array_intersect("tiles_a", "tiles_b")) == a["tile"]
+        pairs = a.join(b, (a["tile"] == b["tile"]) & (F.col("component_a") < F.col("component_b")) & _room_for_overlap(self.percent) & is_first)
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _is_crowded(split: DataFrame) -> bool:
+    """Whether tiles hold many more pairs of nodes from different components than nodes."""
+    sizes = split.groupBy("tile", "component").agg(F.count("*").cast("double").alias("n"))
+    tiles = sizes.groupBy("tile").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    return bool(tiles.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2) > PAIRS_PER_NODE * F.sum("n")).first()[0])
+
+
+def _links(run: _Join) -> DataFrame:
+    """Links that connect all similar nodes.
+
+    Comparing all pairs of a tile grows with the square of its nodes. So a tile's
+    nodes are first compared with one of them, then those still apart with another
+    one, as long as that links many. Only what this leaves apart is compared in pairs.
+    """
+    compared = run.staging.stage(run.first_pairs(), "pairs")
+    links = run.verified(compared)
+    split = run.split_tiles(connected_components(links, run.staging))
+    turn = 0
+    while _is_crowded(split):
+        turn += 1
+        stars = run.staging.stage(run.star_pairs(split, turn).join(compared, ["a", "b"], "left_anti"), "stars")
+        found = run.verified(stars)
+        compared, links = compared.union(stars), links.union(found)
+        n_found = found.count()
+        if n_found:
+            split = run.split_tiles(connected_components(links, run.staging))
+        if LEAST_LINKED * stars.count() >= n_found:
+            break
+    missed = run.missed_pairs(split).join(compared, ["a", "b"], "left_anti")
+    return links.union(run.verified(run.staging.stage(missed, "missed")))
 
 
 def _labelled(run: _Join) -> DataFrame:
     """All rows with the first row of their component."""
-    pairs = run.staging.stage(run.first_pairs(), "pairs")
-    links = run.verified(pairs)
-    missed = run.missed_pairs(connected_components(links, run.staging)).join(pairs, ["a", "b"], "left_anti")
-    links = links.union(run.verified(run.staging.stage(missed, "missed")))
+    links = _links(run)
     labels = connected_components(links, run.staging)
 
     labelled = run.members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node", "row"))

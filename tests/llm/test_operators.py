@@ -96,6 +96,21 @@ def test_similar_documents_equal_all_pairs(docs, empty, width, percent):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_a_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
+    # Made-up texts: copies of one, a word replaced in each. The first ten differ in three words, so that they link with none.
+    rng, rows = random.Random(3), []
+    for n in range(400):
+        words = [f"w{i}" for i in range(150)]
+        for place in rng.sample(range(5, 145, 5), 3 if n < 10 else 1):
+            words[place] = f"x{n}"
+        rows.append((n, " ".join(words)))
+    compared, verified = [], ngram_join._Join.verified
+    monkeypatch.setattr(ngram_join._Join, "verified", lambda run, pairs: compared.append(pairs.count()) or verified(run, pairs))
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert {r.component_id for r in found.collect()} == set(range(11))
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_exact_duplicates(docs, empty):
     rows = exact_dedup.exact_duplicates(docs).collect()
     groups = defaultdict(list)

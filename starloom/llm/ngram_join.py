@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.texts import mix, shingle_sets, slices
+from starloom.operators.lookups import likely_matches
 from starloom.operators.staging import Scratch, Staging
 
 
@@ -222,17 +223,25 @@ class _Join:
     def first_pairs(self) -> DataFrame:
         return self.met.select("a", "b").distinct()
 
-    def bounds(self, side: str) -> DataFrame:
-        return self.rows.select(F.col("row").alias(side), F.col("short").alias(f"short_{side}"), F.col("bitmap").alias(f"bitmap_{side}"), F.col("n_shingles").alias(f"size_{side}"))
+    def bounds(self, side: str, rows: DataFrame | None = None) -> DataFrame:
+        rows = self.rows if rows is None else rows
+        return rows.select(F.col("row").alias(side), F.col("short").alias(f"short_{side}"), F.col("bitmap").alias(f"bitmap_{side}"), F.col("n_shingles").alias(f"size_{side}"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes that are similar, by bitmap and then by their sorted arrays."""
+        """The pairs of nodes that are similar, by bitmap and then by their sorted arrays.
+
+        Most documents are in no pair; their bitmaps and texts stay where they are.
+        """
+        paired = self.staging.stage(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), "paired")
+        rows = likely_matches(self.rows, paired, ["row"])
         close = self.staging.stage(
-            pairs.join(self.bounds("a"), "a").join(self.bounds("b"), "b").where(_room_for_overlap(self.percent)).select("a", "b"), "close"
+            pairs.join(self.bounds("a", rows), "a").join(self.bounds("b", rows), "b").where(_room_for_overlap(self.percent)).select("a", "b"), "close"
         )
         wanted = close.select(F.col("a").alias("row")).union(close.select("b")).distinct().join(self.rows, "row")
-        wanted = wanted.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), F.col("version").alias("v"))
-        texts = self.texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v"))).dropDuplicates(["node"])
+        wanted = self.staging.stage(wanted.select(F.col("row").alias("node"), "doc_id", "version"), "wanted")
+        texts = likely_matches(self.texts, wanted, ["doc_id", "version"])
+        wanted = wanted.withColumnsRenamed({"doc_id": "id", "version": "v"})
+        texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v"))).dropDuplicates(["node"])
         sets = self.staging.stage(texts.select("node", "text").mapInArrow(_sets(self.width), "node long, shingles array<long>"), "sets")
         shared = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - shared

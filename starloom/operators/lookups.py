@@ -1,4 +1,4 @@
-"""Key lookups: attach a dimension's surrogate key to rows by an equi-join."""
+"""Key lookups: attach a dimension's surrogate key to rows by an equi-join, or leave out rows without a match."""
 
 from __future__ import annotations
 
@@ -35,3 +35,22 @@ def lookup_key(
         c = left == side[n]
         cond = c if cond is None else cond & c
     return rows.join(side, cond, how).drop(*names)
+
+
+BITS_PER_KEY = 32  # so that about one row in 32 without a match stays
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` equal none in ``wanted``; those that do all stay.
+
+    For use before a join that takes few of many wide rows: it would shuffle all of
+    them. Here each wanted key is a bit at the place of its hash, and only these bits,
+    four bytes a key, are broadcast. ``wanted`` is read twice.
+    """
+    size = BITS_PER_KEY * max(wanted.count(), 1)
+    place = F.pmod(F.xxhash64(*keys), F.lit(size)) + 1
+    bucket, position = F.bitmap_bucket_number("__place"), F.bitmap_bit_position("__place")
+    bits = wanted.select(place.alias("__place")).groupBy(bucket.alias("__bucket")).agg(F.bitmap_construct_agg(position).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("__place", place).join(F.broadcast(bits), bucket == F.col("__bucket"))
+    return found.where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*rows.columns)

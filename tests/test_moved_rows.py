@@ -8,6 +8,8 @@ import tempfile
 
 import pytest
 
+from starloom.llm import ngram_join
+from starloom.operators.lookups import likely_matches
 from starloom.operators.staging import Staging
 from starloom.plans import incremental, jobs, publish
 from starloom.plans.dimensions import Rejections, dim_customer
@@ -87,3 +89,24 @@ def test_a_folders_rows_are_written_together(spark, scratch_dir):
     raw = rows.selectExpr("'f' as folder", "*").repartition(4)
     publish.build_per_scope(spark, raw, "folder", scratch_dir, Rejections("folder"))
     assert len(glob.glob(f"{scratch_dir}/runs/*/mock_data/folder=f/*.parquet")) == 1
+
+
+def test_rows_without_a_match_are_left_out_unmoved(spark, no_size_known):
+    rows = spark.sql("select if(id = 7, null, id) as k, id % 3 as v, 'wide' as t from range(20000)")
+    wanted = rows.where("k % 100 = 5 or k is null").select("k", "v")
+    found = likely_matches(rows, wanted, ["k", "v"])
+    assert "hashpartitioning(k" not in plan(found) and found.columns == rows.columns
+    kept = {(r.k, r.v) for r in found.collect()}
+    assert {(r.k, r.v) for r in wanted.collect()} <= kept and len(kept) < 2000
+    assert likely_matches(rows, wanted.limit(0), ["k", "v"]).isEmpty()
+
+
+def test_texts_in_no_pair_are_not_shuffled(spark, no_size_known, monkeypatch):
+    # Made-up texts; only the first two are alike.
+    words = " ".join(f"w{n}" for n in range(80))
+    docs = spark.createDataFrame([(1, words), (2, words + " end"), (3, "something else")], "doc_id long, text string")
+    plans, stage = {}, Staging.stage
+    monkeypatch.setattr(Staging, "stage", lambda staging, df, label: plans.setdefault(label, plan(df)) and stage(staging, df, label))
+    found = ngram_join.similar_documents(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 3)]
+    assert "BroadcastHashJoin" in plans["sets"]
